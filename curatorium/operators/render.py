@@ -56,3 +56,38 @@ def photo_description(categories: str = "categories") -> Column:
     cats = F.coalesce(F.col(categories), F.array().cast("array<string>"))
     return F.concat_ws("\n", info, location, F.lit("\n== {{int:license-header}} =="), F.col("template"),
                        category_lines(drop_subsumed(cats)))
+
+
+def grouped(n) -> Column:
+    """A whole number with thousands separators, e.g. 1,234."""
+    return F.format_number(col(n), 0)
+
+
+def assemble(lines: DataFrame, keys: list[str], header: Column | None = None, footer: str | None = None,
+             sep: str = "\n") -> DataFrame:
+    """``(*keys, text, n_rows)``: the ``line`` column of each group joined in ``order`` order.
+
+    Report inputs are already cut to their top k rows, so every group is small.
+    """
+    agg = (lines.groupBy(*keys)
+           .agg(F.sort_array(F.collect_list(F.struct("order", "line"))).alias("_l"), F.count(F.lit(1)).alias("n_rows")))
+    body = F.array_join(F.transform("_l", lambda x: x["line"]), sep)
+    parts = [c for c in (header, body, F.lit(footer) if footer is not None else None) if c is not None]
+    return agg.select(*keys, F.concat_ws(sep, *parts).alias("text"), "n_rows")
+
+
+def gallery_line(title, caption) -> Column:
+    return F.concat(F.lit("File:"), col(title), F.lit("|"), caption)
+
+
+def category_names(text) -> Column:
+    """Category names linked in a wiki text, in either spelling, as underscored titles."""
+    names = F.regexp_extract_all(F.coalesce(col(text), F.lit("")), F.lit(r"\[\[Category:([^\]|]+)"), 1)
+    return F.array_distinct(F.transform(names, lambda c: F.replace(F.trim(c), F.lit(" "), F.lit("_"))))
+
+
+def carry_over_categories(new_text, old_text) -> Column:
+    """New text plus the old text's categories it lacks, compared by whole name."""
+    missing = F.array_except(category_names(old_text), category_names(new_text))
+    return F.when(F.size(missing) > 0, F.concat_ws("\n", col(new_text), category_lines(missing))) \
+        .otherwise(col(new_text))

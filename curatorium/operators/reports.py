@@ -60,10 +60,12 @@ def popular_categories(members: DataFrame, categorylinks: DataFrame, scope: Data
             .select("project", "rank", "category", "total"))
 
 
-def contributor_counts(members: DataFrame, revision: DataFrame, bot_pattern: str = BOT_PATTERN) -> DataFrame:
-    """``(project, user, edits)``: distinct revisions per non-bot user on the project's files."""
+def contributor_counts(members: DataFrame, revision: DataFrame, bot_pattern: str = BOT_PATTERN,
+                       files: bool = True) -> DataFrame:
+    """``(project, user, edits)``: distinct revisions per non-bot user on the project's files
+    (or on all its pages when ``files`` is false)."""
     per_page = edits_per_page_user(revision, bot_pattern)
-    files = files_only(members).select("project", F.col("page_id").alias("rev_page"))
+    files = (files_only(members) if files else members).select("project", F.col("page_id").alias("rev_page"))
     return (per_page.join(files, "rev_page")
             .groupBy("project", "user").agg(F.sum("edits").alias("edits")))
 
@@ -164,11 +166,13 @@ def least_categorized(members: DataFrame, categorylinks: DataFrame, k: int = 10)
             .select("project", "page_title", "n_categories"))
 
 
-def most_edited(members: DataFrame, revision: DataFrame, k: int = 24) -> DataFrame:
-    """``(project, rank, page_title, edits)``: files with the most distinct revisions, bots included."""
+def most_edited(members: DataFrame, revision: DataFrame, k: int = 24, files: bool = True) -> DataFrame:
+    """``(project, rank, page_title, edits)``: files (or all pages) with the most distinct revisions,
+    bots included."""
     per_page = (distinct_revisions(revision).groupBy(F.col("rev_page").alias("page_id"))
                 .agg(F.count(F.lit(1)).alias("edits")))
-    files = files_only(members).select("project", "page_id", "page_title").join(per_page, "page_id")
+    files = (files_only(members) if files else members).select("project", "page_id", "page_title") \
+        .join(per_page, "page_id")
     return (top_k_per(files, ["project"], [F.col("edits").desc(), F.col("page_title").asc()], k)
             .select("project", "rank", "page_title", "edits"))
 

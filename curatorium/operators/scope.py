@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from ..sources.catalog import NS_CATEGORY
 
 MAX_DEPTH = 6
@@ -31,27 +34,40 @@ def category_edges(wiki_page: DataFrame, categorylinks: DataFrame) -> DataFrame:
 
 
 def expand_project_scope(projects: DataFrame, wiki_page: DataFrame, categorylinks: DataFrame,
-                         max_depth: int = MAX_DEPTH) -> DataFrame:
+                         max_depth: int = MAX_DEPTH, materialize: bool = True) -> DataFrame:
     """``(project, category, depth)``: each seed and every category within its requested depth.
 
-    A breadth-first walk of at most ``max_depth`` rounds. Each round joins the previous
-    round's distinct frontier to the edge table, so cycles and diamonds only re-visit a
-    bounded set and the plan grows linearly with depth; the fewest steps wins at the end.
+    A breadth-first walk. Each round joins only the categories first reached in the previous
+    round (the frontier) to the edge table and removes those already visited, so a cycle or
+    diamond never re-expands a category and depth is the fewest steps by construction. With
+    ``materialize`` (the default) the edge table and every round are reliably checkpointed to
+    the shared checkpoint folder, which keeps each round's plan one join deep, and the walk
+    stops early once no project has a new category; without it the whole walk is one lazy plan.
     """
+    spark = projects.sparkSession
     edges = category_edges(wiki_page, categorylinks)
-    frontier = projects.select("project", F.col("category"),
-                               requested_depth(F.col("recursion"), max_depth).alias("_max"))
-    levels = [frontier.select("project", "category", F.lit(0).alias("depth"))]
+    requests = projects.select("project", "category", requested_depth(F.col("recursion"), max_depth).alias("_max"))
+    if materialize:
+        checkpoint_root(spark)
+        edges = edges.checkpoint()
+        requests = requests.checkpoint()
+    levels = [requests.select("project", "category", F.lit(0).alias("depth"))]
+    frontier = requests.select("project", "category", "_max")
     for step in range(1, max_depth + 1):
-        frontier = (frontier.where(F.col("_max") >= step)
-                    .join(edges, F.col("category") == F.col("parent"))
-                    .select("project", F.col("child").alias("category"), "_max")
-                    .distinct())
-        levels.append(frontier.select("project", "category", F.lit(step).alias("depth")))
-    reached = levels[0]
-    for level in levels[1:]:
-        reached = reached.unionByName(level)
-    return reached.groupBy("project", "category").agg(F.min("depth").cast("int").alias("depth"))
+        visited = reduce(DataFrame.unionByName, levels).select("project", "category")
+        reached = (frontier.where(F.col("_max") >= step)
+                   .join(edges, F.col("category") == F.col("parent"))
+                   .select("project", F.col("child").alias("category"), "_max")
+                   .dropDuplicates(["project", "category"])
+                   .join(visited, ["project", "category"], "left_anti"))
+        if materialize:
+            reached = reached.checkpoint()
+            if reached.isEmpty():
+                break
+        levels.append(reached.select("project", "category", F.lit(step).alias("depth")))
+        frontier = reached
+    visited = reduce(DataFrame.unionByName, levels)
+    return visited.select("project", "category", F.col("depth").cast("int").alias("depth"))
 
 
 def scope_members(scope: DataFrame, wiki_page: DataFrame, categorylinks: DataFrame) -> DataFrame:

@@ -15,9 +15,13 @@ from ..sources import payloads
 from ..sources.catalog import Catalog
 
 
-def _scope(cat: Catalog) -> tuple[DataFrame, DataFrame]:
+def _scope(cat: Catalog, shared: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The expanded scope and its member pages. With ``shared``, both are checkpointed once so
+    that the many reports built from them read the result instead of recomputing it."""
     expanded = scope.expand_project_scope(cat.projects, cat.wiki_page, cat.categorylinks)
     members = scope.scope_members(expanded, cat.wiki_page, cat.categorylinks)
+    if shared:
+        expanded, members = expanded.checkpoint(), members.checkpoint()
     return expanded, members
 
 
@@ -163,7 +167,7 @@ def render_reports(spark: SparkSession, base: str) -> DataFrame:
     ``n_rows`` counts content lines (frames excluded), the measure publishing checks.
     """
     cat = Catalog(spark, base)
-    expanded, members = _scope(cat)
+    expanded, members = _scope(cat, shared=True)
     lines = report_lines(cat, expanded, members)
     content = lines.where(~F.col("order.k").isin("", "￿"))
     counts = content.groupBy("project", "report").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -10,6 +10,7 @@ combine map-side, instead of windows over a possibly huge group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -228,3 +229,32 @@ def exclude_known_ids(records: DataFrame, mentions: DataFrame, key: str, max_hit
 def run_summary(outcomes: DataFrame, outcome: str = "outcome") -> DataFrame:
     """``(outcome, n)``: records per outcome ('accepted' or a reject reason)."""
     return outcomes.groupBy(outcome).agg(F.count(F.lit(1)).alias("n"))
+
+
+def triage_failures(attempts: DataFrame) -> DataFrame:
+    """Adds ``action`` (done, retry, force, skip, wrong_format, redownload) and ``wait_s``.
+
+    Rules are tried in order on ``code + ' ' + message`` and the attempt count; rate limits
+    wait a growing number of seconds, capped at five minutes.
+    """
+    s = F.concat(F.coalesce(F.col("code"), F.lit("")), F.lit(" "), F.col("message"))
+    n = F.col("attempt")
+
+    def has(*words: str) -> Column:
+        return reduce(lambda a, b: a | b, [s.contains(w) for w in words])
+
+    action = (F.when(F.col("code") == "ok", "done")
+              .when(has("ratelimited"), "retry")
+              .when(has("429"), "retry")
+              .when(has("was-deleted", "fileexists-shared-forbidden", "fileexists-no-change"), "skip")
+              .when(has("exists"), F.when(n > 10, "skip").otherwise("force"))
+              .when(has("image/png", "image/tiff"), "wrong_format")
+              .when(has("verification-error", "chunk-too-small"), F.when(n > 1, "redownload").otherwise("retry"))
+              .when(n > 4, "skip")
+              .when(F.lower(s).contains("duplicate") | F.lower(s).contains("nochange"), "skip")
+              .otherwise("retry"))
+    wait = (F.when(F.col("code") == "ok", 0)
+            .when(has("ratelimited"), F.least(60 * n, F.lit(300)))
+            .when(has("429"), F.least(30 * n, F.lit(300)))
+            .when(action == "retry", 1).otherwise(0))
+    return attempts.withColumn("action", action).withColumn("wait_s", wait.cast("int"))

@@ -34,3 +34,10 @@ def contributor_counts_stream(spark: SparkSession, base: str) -> DataFrame:
                                          work_path(spark, "contributor-counts"),
                                          work_path(spark, "contributor-counts-checkpoint"))
     return spark.read.schema(incremental.COUNTS_SCHEMA).parquet(out)
+
+
+def feed_incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
+    cat = Catalog(spark, base)
+    table = incremental.ingest_feed(spark, base, cat.wiki_page, work_path(spark, "feed-manifest"),
+                                    work_path(spark, "feed-checkpoint"))
+    return table.read().drop("batch_id")

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import underscored
+from ..operators import feed as feed_ops
 from ..operators import ingest, reports
-from ..sources.catalog import SCHEMAS
+from ..sources import feed as feed_src
+from ..sources.catalog import NS_FILE, SCHEMAS, latest_payloads
 from . import BatchTable, run_available, stream_table
 
 SCREEN_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("reject_reason", T.StringType())])
@@ -69,3 +72,35 @@ def contributor_counts(spark: SparkSession, base: str, files_in_scope: DataFrame
 
     run_available(counts, handle, checkpoint, output_mode="complete")
     return out
+
+
+FEED_MANIFEST_SCHEMA = T.StructType([T.StructField("filename", T.StringType()), T.StructField("href", T.StringType()),
+                                     T.StructField("self_link", T.StringType())])
+
+
+def ingest_feed(spark: SparkSession, base: str, wiki_page: DataFrame, out: str, checkpoint: str,
+                max_files_per_trigger: int = 1) -> BatchTable:
+    """Streamed feed ingest: each micro-batch adds the renditions whose file name is neither a
+    catalog file nor already in an earlier batch; a name's first sighting (by fetch time) wins.
+
+    The catalog is a static table; earlier batches are read back from the output, and each
+    batch overwrites only its own partition, so a replay or restart adds nothing twice.
+    """
+    table = BatchTable(spark, out, FEED_MANIFEST_SCHEMA)
+    files = wiki_page.where(F.col("page_namespace") == NS_FILE).select(F.col("page_title").alias("_t"))
+    stream = stream_table(spark, base, "payload", max_files_per_trigger).where(F.col("source") == "feed")
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        pages = feed_src.good_pages(feed_src.parse_pages(latest_payloads(df, tie="longest")))
+        named = feed_ops.named_renditions(feed_src.feed_entries(pages))
+        entries = feed_src.feed_entries(pages).select("url", "position", "fetched_at")
+        first = (named.join(entries, ["url", "position"])
+                 .groupBy("filename").agg(F.min(F.struct("fetched_at", "url", "position", "ordinal", "href",
+                                                         "self_link")).alias("s"))
+                 .select("filename", F.col("s.href").alias("href"), F.col("s.self_link").alias("self_link")))
+        fresh = (first.withColumn("_t", underscored("filename")).join(files, "_t", "left_anti").drop("_t")
+                 .join(table.before(batch_id).select("filename"), "filename", "left_anti"))
+        table.write(fresh, batch_id)
+
+    run_available(stream, handle, checkpoint)
+    return table

@@ -88,13 +88,13 @@ def test_quarantine_holds_malformed_pages(spark, base, ref):
 
 def test_manifest_dry_run_and_rewrite_keeps_other_batches(spark, base, tmp_path):
     out = str(tmp_path / "manifest")
-    dry = feed.write_manifest(spark, base, batch_id=1, out=out, dry_run=True)
+    dry = _rows(feed.write_manifest(spark, base, batch_id=1, out=out, dry_run=True))
     assert not (tmp_path / "manifest").exists()
-    one = feed.write_manifest(spark, base, batch_id=1, out=out)
-    feed.write_manifest(spark, base, batch_id=2, out=out)
-    again = feed.write_manifest(spark, base, batch_id=1, out=out)
-    assert _rows(one) == _rows(again) == _rows(dry)
-    assert spark.read.parquet(out).where("batch_id = 2").count() == one.count()
+    one = _rows(feed.write_manifest(spark, base, batch_id=1, out=out))
+    two = _rows(feed.write_manifest(spark, base, batch_id=2, out=out))
+    again = _rows(feed.write_manifest(spark, base, batch_id=1, out=out))
+    assert one == again == dry and one
+    assert spark.read.parquet(out).where("batch_id = 2").count() == len(two) == len(one)
 
 
 def test_streamed_ingest_equals_new_filenames(spark, base):

@@ -258,3 +258,45 @@ def triage_failures(attempts: DataFrame) -> DataFrame:
             .when(has("429"), F.least(30 * n, F.lit(300)))
             .when(action == "retry", 1).otherwise(0))
     return attempts.withColumn("action", action).withColumn("wait_s", wait.cast("int"))
+
+
+# Recording licence URLs accepted for upload: the URL part to look for and its template.
+RECORDING_LICENCES = (("by-sa/4", "{{Cc-by-sa-4.0}}"), ("by-sa/3", "{{Cc-by-sa-3.0}}"))
+AUDIO_BASE = "https://audio.example.org"
+
+
+def absolute_url(c, base: str = AUDIO_BASE) -> Column:
+    """``https:`` before a protocol-relative URL, ``base`` before a bare path, else unchanged."""
+    u = col(c)
+    return (F.when(u.startswith("//"), F.concat(F.lit("https:"), u))
+            .when(u.startswith("/"), F.concat(F.lit(base), u))
+            .otherwise(u))
+
+
+def gate_by_substring(c, rules=RECORDING_LICENCES) -> tuple[Column, Column]:
+    """``(template, reject_reason)``: the first rule whose text occurs in ``c``; else 'licence'."""
+    template = None
+    for part, t in rules:
+        hit = col(c).contains(part)
+        template = F.when(hit, F.lit(t)) if template is None else template.when(hit, F.lit(t))
+    return template, F.when(template.isNull(), F.lit("licence"))
+
+
+def audio_mentions(wiki_page: DataFrame) -> DataFrame:
+    """``(ref, hits)``: distinct audio files whose title mentions ``XC<ref>`` not followed by a digit."""
+    audio = wiki_page.where((F.col("page_namespace") == NS_FILE)
+                            & F.lower("page_title").rlike(r"\.(mp3|ogg|oga)$")).select("page_id", "page_title")
+    return (audio.select("page_id", F.explode(F.array_distinct(F.regexp_extract_all("page_title", F.lit(r"XC(\d*)"), 1)))
+                         .alias("ref"))
+            .groupBy("ref").agg(F.count_distinct("page_id").alias("hits")))
+
+
+def exclude_known_recording_ids(recordings: DataFrame, wiki_page: DataFrame, max_hits: int = 1) -> DataFrame:
+    """Adds ``hits`` and ``keep``: at most ``max_hits`` catalog mentions and the first sighting of
+    the ref in the batch (smallest page, then position, then url)."""
+    firsts = (recordings.groupBy("ref").agg(F.min(F.struct("page", "position", "url")).alias("_first")))
+    first_here = ((F.col("_first.page").eqNullSafe(F.col("page"))) & (F.col("_first.position") == F.col("position"))
+                  & (F.col("_first.url") == F.col("url")))
+    hits = F.coalesce(F.col("hits"), F.lit(0)).cast("long")
+    return (recordings.join(audio_mentions(wiki_page), "ref", "left").join(firsts, "ref")
+            .withColumn("hits", hits).withColumn("keep", (hits <= max_hits) & first_here).drop("_first"))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import work_path
 from ..sources.catalog import NS_CATEGORY
 
 MAX_DEPTH = 6
@@ -34,40 +32,39 @@ def category_edges(wiki_page: DataFrame, categorylinks: DataFrame) -> DataFrame:
 
 
 def expand_project_scope(projects: DataFrame, wiki_page: DataFrame, categorylinks: DataFrame,
-                         max_depth: int = MAX_DEPTH, materialize: bool = True) -> DataFrame:
+                         max_depth: int = MAX_DEPTH, work: str | None = None) -> DataFrame:
     """``(project, category, depth)``: each seed and every category within its requested depth.
 
     A breadth-first walk. Each round joins only the categories first reached in the previous
     round (the frontier) to the edge table and removes those already visited, so a cycle or
-    diamond never re-expands a category and depth is the fewest steps by construction. With
-    ``materialize`` (the default) the edge table and every round are reliably checkpointed to
-    the shared checkpoint folder, which keeps each round's plan one join deep, and the walk
-    stops early once no project has a new category; without it the whole walk is one lazy plan.
+    diamond never re-expands a category and depth is the fewest steps by construction.
+
+    Each round is written as a table under ``work`` (by default a fresh folder in the shared
+    checkpoint location), partitioned by ``depth``, and read back. That cuts the lineage, so
+    every round plans as one join over small scans, a lost executor re-reads finished rounds
+    instead of recomputing them, and the walk stops as soon as a round reaches nothing new.
+    The result is one scan of the written rounds.
     """
     spark = projects.sparkSession
-    edges = category_edges(wiki_page, categorylinks)
+    root = (work or work_path(spark, "category-walk")).rstrip("/")
+    edges_path, levels_path = f"{root}/edges", f"{root}/levels"
+    category_edges(wiki_page, categorylinks).write.mode("overwrite").parquet(edges_path)
+    edges = spark.read.parquet(edges_path)
     requests = projects.select("project", "category", requested_depth(F.col("recursion"), max_depth).alias("_max"))
-    if materialize:
-        checkpoint_root(spark)
-        edges = edges.checkpoint()
-        requests = requests.checkpoint()
-    levels = [requests.select("project", "category", F.lit(0).alias("depth"))]
-    frontier = requests.select("project", "category", "_max")
+    requests.write.mode("overwrite").parquet(f"{levels_path}/depth=0")
     for step in range(1, max_depth + 1):
-        visited = reduce(DataFrame.unionByName, levels).select("project", "category")
+        visited = spark.read.parquet(levels_path)
+        frontier = visited.where(F.col("depth") == step - 1)
         reached = (frontier.where(F.col("_max") >= step)
                    .join(edges, F.col("category") == F.col("parent"))
                    .select("project", F.col("child").alias("category"), "_max")
                    .dropDuplicates(["project", "category"])
-                   .join(visited, ["project", "category"], "left_anti"))
-        if materialize:
-            reached = reached.checkpoint()
-            if reached.isEmpty():
-                break
-        levels.append(reached.select("project", "category", F.lit(step).alias("depth")))
-        frontier = reached
-    visited = reduce(DataFrame.unionByName, levels)
-    return visited.select("project", "category", F.col("depth").cast("int").alias("depth"))
+                   .join(visited.select("project", "category"), ["project", "category"], "left_anti"))
+        target = f"{levels_path}/depth={step}"
+        reached.write.mode("overwrite").parquet(target)
+        if spark.read.parquet(target).isEmpty():
+            break
+    return spark.read.parquet(levels_path).select("project", "category", F.col("depth").cast("int").alias("depth"))
 
 
 def scope_members(scope: DataFrame, wiki_page: DataFrame, categorylinks: DataFrame) -> DataFrame:

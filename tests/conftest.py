@@ -15,7 +15,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("curatorium-tests", master="local[4]", shuffle_partitions=8)
+    session = build_session("curatorium-tests", master="local[4]", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -40,8 +40,7 @@ def photo_description(categories: str = "categories") -> Column:
     posted_field = F.when(taken.isNull() | ~F.coalesce(taken, F.lit("")).contains(posted),
                           F.concat(F.lit("{{Information field|name=Posted|value="), posted, F.lit("}}")))
     author_name = F.coalesce(F.col("owner.realname"), F.col("owner.username"))
-    author = F.concat(F.lit("[https://www.flickr.com/people/"), F.col("owner.nsid"), F.lit(" "), author_name,
-                      F.lit("]"))
+    author = F.concat(author_name, F.lit(" ("), F.col("owner.nsid"), F.lit(")"))
     lat, lon = known_coordinate("latitude"), known_coordinate("longitude")
     location = F.when(lat.isNotNull() & lon.isNotNull(),
                       F.concat(F.lit("{{Location dec|"), lat, F.lit("|"), lon, F.lit("}}")))

@@ -27,12 +27,12 @@ def _revs(spark, ids):
 
 def test_restart_and_late_repeats_add_nothing(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    _revs(spark, [1, 2, 3]).write.parquet(f"{src}/revision.parquet")
+    _revs(spark, [1, 2, 3]).coalesce(1).write.parquet(f"{src}/revision.parquet")  # one file per arrival
     table = streams.load_revisions(spark, src, out, ckpt)
     assert sorted(r.rev_id for r in table.read().collect()) == [1, 2, 3]
     streams.load_revisions(spark, src, out, ckpt)  # restart with nothing new
     assert table.read().count() == 3
-    _revs(spark, [3, 0, 2, 9]).write.mode("append").parquet(f"{src}/revision.parquet")  # repeats and late rows
+    _revs(spark, [3, 0, 2, 9]).coalesce(1).write.mode("append").parquet(f"{src}/revision.parquet")  # repeats, late rows
     streams.load_revisions(spark, src, out, ckpt)
     rows = table.read().collect()
     assert sorted(r.rev_id for r in rows) == [0, 1, 2, 3, 9]

@@ -48,10 +48,10 @@ def expand_project_scope(projects: DataFrame, wiki_page: DataFrame, categorylink
     spark = projects.sparkSession
     root = (work or work_path(spark, "category-walk")).rstrip("/")
     edges_path, levels_path = f"{root}/edges", f"{root}/levels"
-    category_edges(wiki_page, categorylinks).write.mode("overwrite").parquet(edges_path)
+    category_edges(wiki_page, categorylinks).write.parquet(edges_path)
     edges = spark.read.parquet(edges_path)
     requests = projects.select("project", "category", requested_depth(F.col("recursion"), max_depth).alias("_max"))
-    requests.write.mode("overwrite").parquet(f"{levels_path}/depth=0")
+    requests.write.parquet(f"{levels_path}/depth=0")
     for step in range(1, max_depth + 1):
         visited = spark.read.parquet(levels_path)
         frontier = visited.where(F.col("depth") == step - 1)
@@ -61,7 +61,7 @@ def expand_project_scope(projects: DataFrame, wiki_page: DataFrame, categorylink
                    .dropDuplicates(["project", "category"])
                    .join(visited.select("project", "category"), ["project", "category"], "left_anti"))
         target = f"{levels_path}/depth={step}"
-        reached.write.mode("overwrite").parquet(target)
+        reached.write.parquet(target)
         if spark.read.parquet(target).isEmpty():
             break
     return spark.read.parquet(levels_path).select("project", "category", F.col("depth").cast("int").alias("depth"))

@@ -58,7 +58,7 @@ def artwork_entity_sync(spark: SparkSession, base: str, dir_regex: str = DIR_REG
 
 
 def write_entity_snapshot(spark: SparkSession, base: str, out: str, as_of: dt.date = AS_OF) -> str:
-    artwork_entity_sync(spark, base, as_of=as_of).write.mode("overwrite").parquet(out)
+    artwork_entity_sync(spark, base, as_of=as_of).write.parquet(out)
     return out
 
 

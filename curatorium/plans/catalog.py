@@ -22,8 +22,8 @@ def load_and_validate(spark: SparkSession, base: str, out: str) -> DataFrame:
     counts = []
     for checked in validate.check_catalog(tables):
         clean_path, bad_path = f"{out}/clean/{checked.name}", f"{out}/quarantine/{checked.name}"
-        checked.clean.write.mode("overwrite").parquet(clean_path)
-        checked.quarantined.write.mode("overwrite").parquet(bad_path)
+        checked.clean.write.parquet(clean_path)
+        checked.quarantined.write.parquet(bad_path)
         written_bad = spark.read.schema(checked.quarantined.schema).parquet(bad_path)
         counts.append(validate.table_counts(checked.name, checked.rows_in, written_bad))
     return reduce(DataFrame.unionByName, counts)

@@ -67,8 +67,8 @@ def relicense_and_apply(spark: SparkSession, base: str, out: str, first_rev_id:
                .join(cat.page_text.select("page_id", "redirect_to"), "page_id", "left")
                .checkpoint())
     snapshot, revisions = f"{out.rstrip('/')}/page_text", f"{out.rstrip('/')}/revision_new"
-    applied.select("page_id", "text", "redirect_to").write.mode("overwrite").parquet(snapshot)
-    curate.next_revisions(applied, plan, first_rev_id, as_of, user).write.mode("overwrite").parquet(revisions)
+    applied.select("page_id", "text", "redirect_to").write.parquet(snapshot)
+    curate.next_revisions(applied, plan, first_rev_id, as_of, user).write.parquet(revisions)
     return snapshot, revisions
 
 

@@ -30,10 +30,10 @@ def contributor_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalog(spark, base)
     expanded = scope.expand_project_scope(cat.projects, cat.wiki_page, cat.categorylinks)
     files = reports.files_only(scope.scope_members(expanded, cat.wiki_page, cat.categorylinks))
-    out = incremental.contributor_counts(spark, base, files.select("project", "page_id"),
-                                         work_path(spark, "contributor-counts"),
-                                         work_path(spark, "contributor-counts-checkpoint"))
-    return spark.read.schema(incremental.COUNTS_SCHEMA).parquet(out)
+    table = incremental.contributor_counts(spark, base, files.select("project", "page_id"),
+                                           work_path(spark, "contributor-counts"),
+                                           work_path(spark, "contributor-counts-checkpoint"))
+    return incremental.current_counts(table)
 
 
 def feed_incremental_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -53,25 +53,30 @@ def screen_photos(spark: SparkSession, base: str, out: str, checkpoint: str,
 
 
 def contributor_counts(spark: SparkSession, base: str, files_in_scope: DataFrame, out: str, checkpoint: str,
-                       bot_pattern: str = reports.BOT_PATTERN, max_files_per_trigger: int = 1) -> str:
+                       bot_pattern: str = reports.BOT_PATTERN, max_files_per_trigger: int = 1) -> BatchTable:
     """Keep ``(project, user, edits)`` current at ``out`` as revisions stream in.
 
     ``files_in_scope`` is the static ``(project, page_id)`` table. Each revision is counted
     once (stateful de-duplication on ``rev_id``), then joined to the static scope and counted
-    by a streaming aggregation whose running totals are checkpointed; every trigger rewrites
-    the counts table, whose size is bounded by projects times users.
+    by a streaming aggregation whose running totals are checkpointed. Every trigger writes the
+    complete current counts, bounded by projects times users, as its own batch partition;
+    ``current_counts`` reads the latest one.
     """
+    table = BatchTable(spark, out, COUNTS_SCHEMA)
     revs = stream_table(spark, base, "revision", max_files_per_trigger)
     revs = revs.where(reports.human_edits(revs, bot_pattern)).select("rev_id", "rev_page", "rev_user_text")
     scope = files_in_scope.select("project", F.col("page_id").alias("rev_page"))
     counts = (revs.dropDuplicates(["rev_id"]).join(scope, "rev_page")
               .groupBy("project", F.col("rev_user_text").alias("user")).agg(F.count(F.lit(1)).alias("edits")))
+    run_available(counts, lambda df, batch_id: table.write(df, batch_id), checkpoint, output_mode="complete")
+    return table
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out)
 
-    run_available(counts, handle, checkpoint, output_mode="complete")
-    return out
+def current_counts(table: BatchTable) -> DataFrame:
+    """The counts written by the latest trigger."""
+    all_rows = table.read()
+    latest = all_rows.agg(F.max("batch_id").alias("batch_id"))
+    return all_rows.join(latest, "batch_id", "left_semi").drop("batch_id")
 
 
 FEED_MANIFEST_SCHEMA = T.StructType([T.StructField("filename", T.StringType()), T.StructField("href", T.StringType()),

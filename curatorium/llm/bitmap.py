@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .expressions import lookup
+
 BITS = 1 << 20
 
 
@@ -23,11 +25,10 @@ def membership(keys: DataFrame, column: str) -> Callable[[Column], Column]:
     packed = np.zeros(BITS // 4, dtype=np.uint8)
     packed[cells["cell"].to_numpy(dtype=np.int64)] = cells["mask"].to_numpy(dtype=np.uint8)
     # Four bits a byte, offset by 64: each byte is an ASCII character, which Spark reads in constant time.
-    table = F.lit(bytearray((packed + 64).tobytes()))
+    read = lookup(packed + 64)
 
     def test(value: Column) -> Column:
         at = F.pmod(value, F.lit(BITS))
-        cell = F.ascii(F.substring(table, F.shiftright(at, 2).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.getbit(cell, (at % 4).cast("int")) == 1
+        return F.getbit(read(F.shiftright(at, 2)), (at % 4).cast("int")) == 1
 
     return test

@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..session import work_path
 from .bitmap import membership
+from .tables import written
 from .words import chunks, mix, windows, words
 
 RADIUS = 0.25
@@ -38,13 +38,6 @@ CELLS = 1 << 22  # counters of the crowding sketch, whatever the input
 BLOCK = 1 << 16
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in the shared work folder: computed once, safe from lost executors."""
-    path = f"{work_path(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """For each text its distinct shingles as sorted 64-bit hashes."""
     found = words(texts, lower=True)

@@ -25,6 +25,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -55,39 +56,91 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield value[:len(short)]
 
 
+def _blocks(cells: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for k in np.flatnonzero(cells.reshape(-1, BLOCK).any(axis=1)).tolist():
+        yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "cells": [cells[k * BLOCK:][:BLOCK].tobytes()]})
+
+
 def _crowding(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    counts, waiting, held = np.zeros(CELLS, np.int64), [], 0
+    counts, waiting, held = np.zeros(CELLS, np.uint8), [], 0
+
+    def add() -> None:
+        new = np.bincount(np.concatenate(waiting).astype(np.int64), minlength=CELLS)
+        np.copyto(counts, np.minimum(new + counts, 255), casting="unsafe")
+        waiting.clear()
+
     for batch in batches:
         for part in chunks(batch, "text"):
             waiting += [s >> np.uint64(42) for s in shingle_sets(part["text"], size)]
             held += part["text"].nbytes
             if held > 1 << 24:
-                counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=CELLS)
-                waiting, held = [], 0
+                add()
+                held = 0
     if waiting:
-        counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=CELLS)
-    for k in np.flatnonzero(counts.reshape(-1, BLOCK).any(axis=1)).tolist():
-        yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "counts": [counts[k * BLOCK:][:BLOCK].tobytes()]})
+        add()
+    yield from _blocks(counts)
 
 
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merged(batches: Iterator[pa.RecordBatch], add: bool) -> Iterator[pa.RecordBatch]:
+    """Blocks of counters added up, or of bits put together."""
     total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for k, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-            counts = np.frombuffer(counts, np.int64)
-            total[k] = total[k] + counts if k in total else counts
-    for k, counts in total.items():
-        yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "counts": [counts.tobytes()]})
+        for k, cells in zip(batch["block"].to_pylist(), batch["cells"].to_pylist()):
+            cells = np.frombuffer(cells, np.uint8)
+            total[k] = total.get(k, 0) + cells.astype(np.uint32) if add else total.get(k, np.uint8(0)) | cells
+    for k, cells in total.items():
+        yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "cells": [cells.tobytes()]})
 
 
 def crowding_levels(texts: DataFrame, size: int) -> np.ndarray:
-    """How crowded each of ``CELLS`` hash ranges of shingles is, as a power of two over the mean."""
-    schema = "block int, counts binary"
+    """How crowded each of ``CELLS`` hash ranges of shingles is, as a power of two over the mean.
+
+    It only orders shingles, so a task may stop counting a range at 255.
+    """
+    schema = "block int, cells binary"
     counts = texts.select("text").mapInArrow(partial(_crowding, size=size), schema)
-    total = np.zeros(CELLS, np.int64)
-    for row in counts.repartition(16, "block").mapInArrow(_added, schema).toLocalIterator():
-        total[row.block * BLOCK:][:BLOCK] = np.frombuffer(row.counts, np.int64)
-    return np.log2(np.maximum(1, total / (2 * max(1, total.mean())))).astype(np.uint8)
+    total = np.zeros(CELLS, np.uint32)
+    for row in counts.repartition(16, "block").mapInArrow(partial(_merged, add=True), schema).toLocalIterator():
+        total[row.block * BLOCK:][:BLOCK] = np.frombuffer(row.cells, np.uint32)
+    bounds = 2 * max(1.0, float(total.mean())) * 2.0 ** np.arange(1, 32)
+    return np.searchsorted(bounds, total, side="right").astype(np.uint8)
+
+
+def _bits(regions: np.ndarray) -> np.ndarray:
+    return (mix(regions.view(np.uint64)) >> np.uint64(64 - 25)).astype(np.int64)
+
+
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cells = np.zeros(1 << 25, bool)
+    for batch in batches:
+        cells[_bits(batch["region"].to_numpy())] = True
+    yield from _blocks(np.packbits(cells))
+
+
+def _members(batches: Iterator[pa.RecordBatch], packed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each region of a set that the bitmap does not rule out."""
+    for batch in batches:
+        regions = pc.list_flatten(batch["regions"]).to_numpy()
+        bits = _bits(regions)
+        keep = packed[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8) & 1 == 1
+        row = pa.array(pc.list_parent_indices(batch["regions"]).to_numpy()[keep])
+        yield pa.RecordBatch.from_arrays([pa.array(regions[keep]), batch["set_id"].take(row), batch["n_shingles"].take(row)], names=["region", "set_id", "n"])
+
+
+def shared_regions(signed: DataFrame) -> DataFrame:
+    """``(region, set_id, n)`` for regions with more than one text.
+
+    Regions are counted first. A bitmap of fixed size then holds back most rows of the others before
+    the exact join.
+    """
+    counted = (signed.select(F.explode("regions").alias("region")).groupBy("region").count().where("count > 1").select("region"))
+    shared = written(counted, "shared-regions")
+    packed = np.zeros(1 << 22, np.uint8)
+    blocks = shared.mapInArrow(_marked, "block int, cells binary").repartition(16, "block").mapInArrow(partial(_merged, add=False), "block int, cells binary")
+    for row in blocks.toLocalIterator():
+        packed[row.block * BLOCK:][:BLOCK] = np.frombuffer(row.cells, np.uint8)
+    members = signed.select("set_id", "n_shingles", "regions").mapInArrow(partial(_members, packed=packed), "region long, set_id long, n long")
+    return members.join(shared, "region").distinct()
 
 
 def _profile(shingles: np.ndarray) -> bytes:
@@ -159,10 +212,7 @@ def _distances(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int)
 
 def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """``(a, b)``: links between different sets that connect all sets within the radius of each other."""
-    members = signed.where("set_id IS NOT NULL").select("set_id", F.col("n_shingles").alias("n"), F.explode("regions").alias("region"))
-    shared = members.groupBy("region").agg(F.min("set_id").alias("_a"), F.max("set_id").alias("_b")).where("_a < _b").select("region")
-    state = written(members.join(shared, "region").distinct()
-                    .select("region", "set_id", "n", F.lit(True).alias("open"), F.lit(None).cast("double").alias("home")), "regions")
+    state = written(shared_regions(signed).select("region", "set_id", "n", F.lit(True).alias("open"), F.lit(None).cast("double").alias("home")), "regions")
     found, count, first = None, 1, True
     while not state.isEmpty():
         order = Window.partitionBy("region").orderBy(F.xxhash64("set_id"), "set_id")
@@ -180,7 +230,9 @@ def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
         measured = written(_distances(pairs, signed, texts, size), "distances")
         new = measured.where("linked").select("a", "b")
         found = new if found is None else found.union(new)
-        state = written(_remaining(met.join(measured, ["a", "b"], "left"), first), "regions")
+        met = written(met.join(measured, ["a", "b"], "left")
+                      .select("region", "set_id", "n", "open", "home", "pivot", "apart", "distance", F.coalesce("linked", F.lit(False)).alias("linked")), "met")
+        state = written(_remaining(met, first), "regions")
         count, first = count * 8 if count > 1 else 16, False
     return found if found is not None else signed.sparkSession.createDataFrame([], "a long, b long")
 
@@ -192,8 +244,6 @@ def _remaining(met: DataFrame, first: bool) -> DataFrame:
     sets outside the cell stay open. A set in the cell of a later pivot closes once everybody
     outside that cell is too far from the pivot to be within the radius of the set.
     """
-    linked = F.coalesce(F.col("linked"), F.lit(False))
-    met = met.withColumn("linked", linked)
     if first:
         closed = F.col("linked")
     else:

@@ -93,17 +93,17 @@ def _merged(batches: Iterator[pa.RecordBatch], add: bool) -> Iterator[pa.RecordB
 
 
 def crowding_levels(texts: DataFrame, size: int) -> np.ndarray:
-    """How crowded each of ``CELLS`` hash ranges of shingles is, as a power of two over the mean.
+    """How many shingles each of ``CELLS`` hash ranges holds, on a scale from 0 to 63 that follows the mean.
 
-    It only orders shingles, so a task may stop counting a range at 255.
+    A shingle that many texts share always lies in a crowded range. The levels only order shingles,
+    so a task may stop counting a range at 255.
     """
     schema = "block int, cells binary"
     counts = texts.select("text").mapInArrow(partial(_crowding, size=size), schema)
     total = np.zeros(CELLS, np.uint32)
     for row in counts.repartition(16, "block").mapInArrow(partial(_merged, add=True), schema).toLocalIterator():
         total[row.block * BLOCK:][:BLOCK] = np.frombuffer(row.cells, np.uint32)
-    bounds = 2 * max(1.0, float(total.mean())) * 2.0 ** np.arange(1, 32)
-    return np.searchsorted(bounds, total, side="right").astype(np.uint8)
+    return np.minimum(total * np.float32(16 / max(16.0, float(total.mean()))), 63).astype(np.uint8)
 
 
 def _bits(regions: np.ndarray) -> np.ndarray:
@@ -127,20 +127,27 @@ def _members(batches: Iterator[pa.RecordBatch], packed: np.ndarray) -> Iterator[
         yield pa.RecordBatch.from_arrays([pa.array(regions[keep]), batch["set_id"].take(row), batch["n_shingles"].take(row)], names=["region", "set_id", "n"])
 
 
-def shared_regions(signed: DataFrame) -> DataFrame:
-    """``(region, set_id, n)`` for regions with more than one text.
+def _gathered(signed: DataFrame, shared: DataFrame) -> DataFrame:
+    """``(region, set_id, n)`` for the regions in ``shared``, once for each set.
 
-    Regions are counted first. A bitmap of fixed size then holds back most rows of the others before
-    the exact join.
+    A bitmap of fixed size holds back most rows of other regions before the exact join.
     """
-    counted = (signed.select(F.explode("regions").alias("region")).groupBy("region").count().where("count > 1").select("region"))
-    shared = written(counted, "shared-regions")
     packed = np.zeros(1 << 22, np.uint8)
     blocks = shared.mapInArrow(_marked, "block int, cells binary").repartition(16, "block").mapInArrow(partial(_merged, add=False), "block int, cells binary")
     for row in blocks.toLocalIterator():
         packed[row.block * BLOCK:][:BLOCK] = np.frombuffer(row.cells, np.uint8)
     members = signed.select("set_id", "n_shingles", "regions").mapInArrow(partial(_members, packed=packed), "region long, set_id long, n long")
-    return members.join(shared, "region").distinct()
+    return members.join(shared.select("region"), "region")
+
+
+def shared_regions(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``(a, b, n, m)`` that meet in regions of two texts, and ``(region, set_id, n)`` for larger ones."""
+    counted = written(signed.select(F.explode("regions").alias("region")).groupBy("region").count().where("count > 1"), "shared-regions")
+    one = F.struct("set_id", "n")
+    couples = (_gathered(signed, counted.where("count = 2")).groupBy("region").agg(F.min(one).alias("_a"), F.max(one).alias("_b"))
+               .select(F.col("_a.set_id").alias("a"), F.col("_b.set_id").alias("b"), F.col("_a.n").alias("n"), F.col("_b.n").alias("m"))
+               .where((F.col("a") < F.col("b")) & (100 * F.least("n", "m") >= 75 * F.greatest("n", "m"))).distinct())
+    return written(couples, "couples"), written(_gathered(signed, counted.where("count > 2")).distinct(), "regions")
 
 
 def _profile(shingles: np.ndarray) -> bytes:
@@ -212,9 +219,10 @@ def _distances(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int)
 
 def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """``(a, b)``: links between different sets that connect all sets within the radius of each other."""
-    state = written(shared_regions(signed).select("region", "set_id", "n", F.lit(True).alias("open"), F.lit(None).cast("double").alias("home")), "regions")
+    waiting, members = shared_regions(signed)
+    state = members.select("region", "set_id", "n", F.lit(True).alias("open"), F.lit(None).cast("double").alias("home"))
     found, count, first = None, 1, True
-    while not state.isEmpty():
+    while first or not state.isEmpty():
         order = Window.partitionBy("region").orderBy(F.xxhash64("set_id"), "set_id")
         pivots = (state.where("open").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
                   .select("region", F.col("set_id").alias("pivot"), F.col("n").alias("pn"), F.col("home").alias("pivot_home"), "rank"))
@@ -227,6 +235,8 @@ def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
         pairs = (met.where((F.col("a") < F.col("b")) & (100 * least >= 75 * most) & (F.col("apart") <= RADIUS + 1e-9))
                  .select("a", "b", F.when(F.col("set_id") == F.col("a"), F.col("n")).otherwise(F.col("pn")).alias("n"),
                          F.when(F.col("set_id") == F.col("a"), F.col("pn")).otherwise(F.col("n")).alias("m")).distinct())
+        if first:
+            pairs = pairs.union(waiting.select(pairs.columns)).distinct()
         measured = written(_distances(pairs, signed, texts, size), "distances")
         new = measured.where("linked").select("a", "b")
         found = new if found is None else found.union(new)
@@ -234,7 +244,7 @@ def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
                       .select("region", "set_id", "n", "open", "home", "pivot", "apart", "distance", F.coalesce("linked", F.lit(False)).alias("linked")), "met")
         state = written(_remaining(met, first), "regions")
         count, first = count * 8 if count > 1 else 16, False
-    return found if found is not None else signed.sparkSession.createDataFrame([], "a long, b long")
+    return found
 
 
 def _remaining(met: DataFrame, first: bool) -> DataFrame:
@@ -244,17 +254,17 @@ def _remaining(met: DataFrame, first: bool) -> DataFrame:
     sets outside the cell stay open. A set in the cell of a later pivot closes once everybody
     outside that cell is too far from the pivot to be within the radius of the set.
     """
+    others = F.col("set_id") != F.col("pivot")
     if first:
-        closed = F.col("linked")
+        left = met.where(others).select("region", "set_id", "n", (~F.col("linked")).alias("open"), F.col("distance").alias("home"))
     else:
-        outside = (met.where(~F.col("linked") & (F.col("set_id") != F.col("pivot"))).groupBy("region", "pivot")
+        outside = (met.where(~F.col("linked") & others).groupBy("region", "pivot")
                    .agg(F.min(F.coalesce("distance", F.greatest(F.col("apart"), F.lit(RADIUS)))).alias("nearest")))
         met = met.join(outside, ["region", "pivot"], "left")
         closed = F.col("linked") & (F.coalesce(F.col("nearest"), F.lit(9.0)) - F.col("distance") > RADIUS + 1e-9)
-    left = (met.groupBy("region", "set_id").agg(
-        F.first("n").alias("n"), F.max(F.col("set_id") == F.col("pivot")).alias("_pivot"),
-        (F.first("open") & ~F.max(closed)).alias("open"), F.max(F.when(F.lit(first), F.col("distance")).otherwise(F.col("home"))).alias("home"))
-        .where("NOT _pivot").drop("_pivot"))
+        left = (met.groupBy("region", "set_id").agg(F.first("n").alias("n"), F.max(~others).alias("_pivot"),
+                                                    (F.first("open") & ~F.max(closed)).alias("open"), F.first("home").alias("home"))
+                .where("NOT _pivot").drop("_pivot"))
     active = left.groupBy("region").agg(F.count("*").alias("_n"), F.max("open").alias("_open")).where("_open AND _n > 1").select("region")
     return left.join(active, "region").select("region", "set_id", "n", "open", "home")
 

@@ -10,25 +10,32 @@ from pyspark.sql import functions as F
 
 from .expressions import lookup
 
-BITS = 1 << 20
+BITS = 1 << 19
 
 
-def membership(keys: DataFrame, column: str) -> Callable[[Column], Column]:
+def _positions(value: Column) -> list[Column]:
+    return [F.pmod(value, F.lit(BITS)), F.pmod(F.shiftright(value, 32), F.lit(BITS))]
+
+
+def membership(keys: DataFrame, column: str, inside_loops: bool = False) -> Callable[[Column], Column]:
     """A condition that holds for every value of ``keys[column]`` (a 64-bit hash) and few others.
 
-    Whatever the number of keys, ``BITS`` bits reach the driver and the tasks; a fuller bitmap
-    only lets more rows through to the join that follows.
+    Each key sets two bits. Whatever the number of keys, ``BITS`` bits reach the driver and the
+    tasks; a fuller bitmap only lets more rows through to the join that follows. The bitmap is a
+    scalar subquery, which keeps it out of plan texts, or with ``inside_loops`` a literal, which
+    functions over array elements can read.
     """
-    bit = F.pmod(F.col(column), F.lit(BITS))
-    cells = (keys.where(F.col(column).isNotNull()).select(F.floor(bit / 4).cast("int").alias("cell"), (bit % 4).cast("int").alias("bit"))
-             .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("mask")).toPandas())
+    bits = keys.where(F.col(column).isNotNull()).select(F.explode(F.array(*_positions(F.col(column)))).alias("bit"))
+    cells = (bits.select(F.floor(F.col("bit") / 4).cast("int").alias("cell"), (F.col("bit") % 4).cast("int").alias("at"))
+             .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1, at)")).alias("mask")).toPandas())
     packed = np.zeros(BITS // 4, dtype=np.uint8)
     packed[cells["cell"].to_numpy(dtype=np.int64)] = cells["mask"].to_numpy(dtype=np.uint8)
-    # Four bits a byte, offset by 64: each byte is an ASCII character, which Spark reads in constant time.
-    read = lookup(packed + 64)
+    # Four bits a byte, offset by 64: each byte is an ASCII character.
+    table = bytearray((packed + 64).tobytes())
+    read = lookup(F.lit(table) if inside_loops else keys.sparkSession.createDataFrame([(table,)], "packed binary").scalar())
 
     def test(value: Column) -> Column:
-        at = F.pmod(value, F.lit(BITS))
-        return F.getbit(read(F.shiftright(at, 2)), (at % 4).cast("int")) == 1
+        first, second = (F.getbit(read(F.shiftright(at, 2)), (at % 4).cast("int")) == 1 for at in _positions(value))
+        return first & second
 
     return test

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +13,6 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def lookup(table: np.ndarray) -> Callable[[Column], Column]:
-    """Read a table of whole numbers from 0 to 127, held as one literal, at a position from 0."""
-    packed = F.lit(bytearray(table.astype(np.uint8).tobytes()))
-    return lambda at: F.ascii(F.substring(packed, at.cast("int") + 1, F.lit(1)).cast("string"))
+def lookup(table: Column) -> Callable[[Column], Column]:
+    """Read a binary ``table`` of whole numbers from 0 to 127 at a position from 0."""
+    return lambda at: F.ascii(F.substring(table, at.cast("int") + 1, F.lit(1)).cast("string"))

@@ -243,7 +243,7 @@ def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
         met = written(met.join(measured, ["a", "b"], "left")
                       .select("region", "set_id", "n", "open", "home", "pivot", "apart", "distance", F.coalesce("linked", F.lit(False)).alias("linked")), "met")
         state = written(_remaining(met, first), "regions")
-        count, first = count * 8 if count > 1 else 16, False
+        count, first = count * 16 if count > 1 else 32, False
     return found
 
 

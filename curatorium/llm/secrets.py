@@ -91,7 +91,7 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
 
 def random_words(text: Column, ratios: np.ndarray, cut: float = 0.5) -> Column:
     """Spans of long words whose mean log-likelihood ratio per step exceeds ``cut``."""
-    read = lookup(np.clip(np.round(ratios * SCALE), -63, 63) + 64)
+    read = lookup(F.lit(bytearray((np.clip(np.round(ratios * SCALE), -63, 63) + 64).astype(np.uint8).tobytes())))
     total = lambda value: F.aggregate(_steps(value), F.lit(0), lambda a, step: a + read(step) - 64)
     return F.filter(matches(text, WORD), lambda m: total(m["value"]) > cut * SCALE * (F.length(m["value"]) - 1))
 

@@ -76,7 +76,7 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
     ``text_key``, the text's ``xxhash64``; equal rows are reported once. Other columns are not read.
     """
     known = written(_item_windows(items, item_id, item_text), "item-windows")
-    wanted = membership(known, "window")
+    wanted = membership(known, "window", inside_loops=True)
     sizes = sorted(r["size"] for r in known.select("size").distinct().collect())  # five values at most
     plain = spaced(F.col(text))
     none = F.array().cast("array<struct<at:int,window:bigint,words:array<string>>>")

@@ -150,6 +150,16 @@ def shared_regions(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return written(couples, "couples"), written(_gathered(signed, counted.where("count > 2")).distinct(), "regions")
 
 
+def _central(members: DataFrame) -> DataFrame:
+    """``members`` with ``shared``, the part of a set's regions that it shares.
+
+    An original text shares nearly all of them with its altered copies, while each copy has regions
+    of its own, so the original becomes the pivot and all copies are in its cell.
+    """
+    met = members.groupBy("set_id").agg((F.count("*") / (F.first("n") / 4 + 1)).alias("shared"))
+    return members.join(met, "set_id")
+
+
 def _profile(shingles: np.ndarray) -> bytes:
     """Numbers of shingles by hash range, with about four in each range."""
     bits = max(0, int(len(shingles)).bit_length() - 3)
@@ -220,10 +230,10 @@ def _distances(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int)
 def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """``(a, b)``: links between different sets that connect all sets within the radius of each other."""
     waiting, members = shared_regions(signed)
-    state = members.select("region", "set_id", "n", F.lit(True).alias("open"), F.lit(None).cast("double").alias("home"))
+    state = _central(members).select("region", "set_id", "n", "shared", F.lit(True).alias("open"), F.lit(False).alias("core"), F.lit(None).cast("double").alias("home"))
     found, count, first = None, 1, True
     while first or not state.isEmpty():
-        order = Window.partitionBy("region").orderBy(F.xxhash64("set_id"), "set_id")
+        order = Window.partitionBy("region").orderBy(F.desc("shared"), "set_id")
         pivots = (state.where("open").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
                   .select("region", F.col("set_id").alias("pivot"), F.col("n").alias("pn"), F.col("home").alias("pivot_home"), "rank"))
         least, most = F.least("n", "pn"), F.greatest("n", "pn")
@@ -241,32 +251,36 @@ def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
         new = measured.where("linked").select("a", "b")
         found = new if found is None else found.union(new)
         met = written(met.join(measured, ["a", "b"], "left")
-                      .select("region", "set_id", "n", "open", "home", "pivot", "apart", "distance", F.coalesce("linked", F.lit(False)).alias("linked")), "met")
+                      .select("region", "set_id", "n", "shared", "open", "core", "home", "pivot", "apart", "distance", F.coalesce("linked", F.lit(False)).alias("linked")), "met")
         state = written(_remaining(met, first), "regions")
         count, first = count * 16 if count > 1 else 32, False
     return found
 
 
 def _remaining(met: DataFrame, first: bool) -> DataFrame:
-    """The members that regions still have to compare, and which of them become pivots.
+    """The members that regions still have to compare, and which of them become pivots (``open``).
 
-    A pivot has met everyone and leaves. After the first pivot its whole cell is connected, so only
-    sets outside the cell stay open. A set in the cell of a later pivot closes once everybody
-    outside that cell is too far from the pivot to be within the radius of the set.
+    A pivot has met everyone and leaves. The cell of the first pivot is the core: its members are
+    connected, so only sets outside it stay open. A later pivot that reaches the core takes its own
+    cell into it. In the cell of any other pivot a set closes once everybody outside that cell is
+    too far from the pivot to be within the radius of the set.
     """
     others = F.col("set_id") != F.col("pivot")
     if first:
-        left = met.where(others).select("region", "set_id", "n", (~F.col("linked")).alias("open"), F.col("distance").alias("home"))
+        left = met.where(others).select("region", "set_id", "n", "shared", (~F.col("linked")).alias("open"), F.col("linked").alias("core"), F.col("distance").alias("home"))
     else:
-        outside = (met.where(~F.col("linked") & others).groupBy("region", "pivot")
-                   .agg(F.min(F.coalesce("distance", F.greatest(F.col("apart"), F.lit(RADIUS)))).alias("nearest")))
-        met = met.join(outside, ["region", "pivot"], "left")
-        closed = F.col("linked") & (F.coalesce(F.col("nearest"), F.lit(9.0)) - F.col("distance") > RADIUS + 1e-9)
-        left = (met.groupBy("region", "set_id").agg(F.first("n").alias("n"), F.max(~others).alias("_pivot"),
-                                                    (F.first("open") & ~F.max(closed)).alias("open"), F.first("home").alias("home"))
+        cells = met.where(others).groupBy("region", "pivot").agg(
+            F.min(F.when(~F.col("linked"), F.coalesce("distance", F.greatest(F.col("apart"), F.lit(RADIUS))))).alias("nearest"),
+            F.max(F.col("linked") & F.col("core")).alias("reaches"))
+        met = met.join(cells, ["region", "pivot"], "left")
+        joins = F.col("linked") & F.coalesce("reaches", F.lit(False))
+        closed = joins | F.col("linked") & (F.coalesce(F.col("nearest"), F.lit(9.0)) - F.col("distance") > RADIUS + 1e-9)
+        left = (met.groupBy("region", "set_id").agg(F.first("n").alias("n"), F.first("shared").alias("shared"), F.max(~others).alias("_pivot"),
+                                                    (F.first("open") & ~F.max(closed)).alias("open"),
+                                                    (F.first("core") | F.max(joins)).alias("core"), F.first("home").alias("home"))
                 .where("NOT _pivot").drop("_pivot"))
     active = left.groupBy("region").agg(F.count("*").alias("_n"), F.max("open").alias("_open")).where("_open AND _n > 1").select("region")
-    return left.join(active, "region").select("region", "set_id", "n", "open", "home")
+    return left.join(active, "region").select("region", "set_id", "n", "shared", "open", "core", "home")
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ WORD = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 FIRST, LETTERS = 32, 96  # printable ASCII; other characters count as the last one
 SCALE = 12
+PRIOR = 20
 
 
 def matches(text: Column, pattern: str, value_group: int = 0) -> Column:
@@ -84,8 +85,10 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
         counts[int(row.secret), row.step] = row["count"]
     if not counts.any(axis=1).all():
         return np.zeros(LETTERS * LETTERS)
-    smooth = counts.reshape(2, LETTERS, LETTERS) + 0.5
-    chance = np.log(smooth / smooth.sum(axis=2, keepdims=True))
+    steps = counts.reshape(2, LETTERS, LETTERS)
+    single = steps.sum(axis=1, keepdims=True) + 0.5
+    # A character seldom seen before another falls back on how common the other is.
+    chance = np.log((steps + PRIOR * single / single.sum(axis=2, keepdims=True)) / (steps.sum(axis=2, keepdims=True) + PRIOR))
     return (chance[1] - chance[0]).ravel()
 
 

@@ -241,31 +241,19 @@ def deduce_categories(wiki_page: DataFrame, page_text: DataFrame, max_mentions:
     return changes, rejects
 
 
-def prune_subsumed(categorylinks: DataFrame, pairwise_limit: int = 64) -> DataFrame:
+def prune_subsumed(categorylinks: DataFrame) -> DataFrame:
     """``(page_id, category, by)``: categories occurring literally inside a longer category of the page.
 
-    Pages with at most ``pairwise_limit`` categories compare their categories pairwise. Larger
-    pages never do: each longer category is cut into its substrings of the lengths present on
-    the page, and those are equi-joined with the page's categories, so the work grows with
-    text length rather than with the square of the page's category count. Both ways are exact.
+    Each category is cut into its substrings of the lengths present on the page, and those are
+    equi-joined with the page's categories, so the work grows with text length rather than with
+    the square of the page's category count.
     """
     links = categorylinks.select(F.col("cl_from").alias("page_id"), F.col("cl_to").alias("category")).distinct()
-    sizes = links.groupBy("page_id").agg(F.count(F.lit(1)).alias("_n"),
-                                         F.collect_set(F.length("category")).alias("_lens"))
-    sized = links.join(sizes, "page_id")
-    small = sized.where(F.col("_n") <= pairwise_limit).select("page_id", "category")
-    big = sized.where(F.col("_n") > pairwise_limit)
-    a = small.alias("a")
-    b = small.select("page_id", F.col("category").alias("by"))
-    pairwise = (a.join(b, "page_id")
-                .where((F.length("by") > F.length("category")) & F.col("by").contains(F.col("category")))
-                .select("page_id", "category", "by"))
-    cuts = (big.select("page_id", F.col("category").alias("by"), F.explode("_lens").alias("len"))
-            .where(F.col("len") < F.length("by"))
-            .select("page_id", "by", "len", F.explode(F.expr("sequence(1, length(by) - len + 1)")).alias("start"))
-            .select("page_id", "by", F.expr("substring(by, start, len)").alias("category")))
-    by_cut = cuts.join(big.select("page_id", "category"), ["page_id", "category"]).distinct()
-    found = pairwise.unionByName(by_cut)
+    lengths = links.groupBy("page_id").agg(F.collect_set(F.length("category")).alias("_lens"))
+    cuts = (links.join(lengths, "page_id").select("page_id", F.col("category").alias("by"), F.explode("_lens").alias("len"))
+            .where((F.col("len") > 0) & (F.col("len") < F.length("by")))
+            .select("page_id", "by", F.explode(F.expr("transform(sequence(1, length(by) - len + 1), s -> substring(by, s, len))")).alias("category")))
+    found = cuts.join(links, ["page_id", "category"])
     return (found.groupBy("page_id", "category")
             .agg(F.min(F.struct(F.length("by").alias("l"), F.col("by").alias("b"))).alias("s"))
             .select("page_id", "category", F.col("s.b").alias("by")))

@@ -172,22 +172,25 @@ def candidate_blocks(wiki_page: DataFrame, page_text: DataFrame, min_files: int
 
 
 def dual_hash_groups(wiki_page: DataFrame, page_text: DataFrame, image: DataFrame, min_files: int = 2,
-                     max_files: int = 9900) -> DataFrame:
+                     max_files: int | None = None) -> DataFrame:
     """``(block_key, page_title, kind, hash_hex)``: within usable blocks, pHash groups first, then dHash.
 
-    Blocks are capped at ``max_files`` members, so windows over a block are bounded.
+    Titles are counted per block and hash before they are joined back, so no row carries its
+    group; files without a hash take no part. ``max_files`` leaves out larger blocks.
     """
-    blocks = candidate_blocks(wiki_page, page_text, min_files, max_files).where(F.col("status") == "ok")
+    blocks = candidate_blocks(wiki_page, page_text, min_files, max_files or 2**62).where(F.col("status") == "ok")
     _, members = block_membership(wiki_page, page_text)
     hashed = (members.join(blocks.select("block_key"), "block_key")
-              .join(image.select(F.col("img_name").alias("page_title"), "img_phash", "img_dhash"), "page_title", "left"))
-    by_p = Window.partitionBy("block_key", "img_phash")
-    by_d = Window.partitionBy("block_key", "img_dhash")
-    sized = (hashed
-             .withColumn("_np", F.when(F.col("img_phash").isNotNull(), F.size(F.collect_set("page_title").over(by_p))))
-             .withColumn("_nd", F.when(F.col("img_dhash").isNotNull(), F.size(F.collect_set("page_title").over(by_d)))))
-    kind = F.when(F.col("_np") >= 2, "phash").when(F.col("_nd") >= 2, "dhash")
-    value = F.when(F.col("_np") >= 2, F.col("img_phash")).otherwise(F.col("img_dhash"))
+              .join(image.select(F.col("img_name").alias("page_title"), "img_phash", "img_dhash"), "page_title"))
+
+    def shared(column: str, name: str) -> DataFrame:
+        return (hashed.where(F.col(column).isNotNull()).groupBy("block_key", column)
+                .agg(F.count_distinct("page_title").alias("_n")).where("_n >= 2").select("block_key", column, F.lit(True).alias(name)))
+
+    sized = (hashed.join(shared("img_phash", "_p"), ["block_key", "img_phash"], "left")
+             .join(shared("img_dhash", "_d"), ["block_key", "img_dhash"], "left"))
+    kind = F.when(F.col("_p"), "phash").when(F.col("_d"), "dhash")
+    value = F.when(F.col("_p"), F.col("img_phash")).otherwise(F.col("img_dhash"))
     return (sized.where(kind.isNotNull())
             .select("block_key", "page_title", kind.alias("kind"), hash_hex(value).alias("hash_hex")))
 

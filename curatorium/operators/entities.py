@@ -144,7 +144,10 @@ def next_snapshot(entity: DataFrame, upserted: DataFrame, added: DataFrame, as_o
     """The entity store after the run: new entities created, added claims appended, rest unchanged."""
     day = F.lit(as_of).cast("date")
     stamp = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp")
-    extra = (added.groupBy("entity_id")
+    # An entity known under several accession numbers gets each claim once.
+    once = (added.groupBy("entity_id", "property").agg(F.min(F.struct("value", "ref_url", "retrieved")).alias("c"))
+            .select("entity_id", "property", "c.*"))
+    extra = (once.groupBy("entity_id")
              .agg(F.sort_array(F.collect_list(F.struct("property", "value", F.lit(None).cast("string").alias("qualifier"),
                                                        "ref_url", "retrieved"))).alias("_add")))
     new = upserted.where("is_new").select(

@@ -293,10 +293,10 @@ def audio_mentions(wiki_page: DataFrame) -> DataFrame:
 
 def exclude_known_recording_ids(recordings: DataFrame, wiki_page: DataFrame, max_hits: int = 1) -> DataFrame:
     """Adds ``hits`` and ``keep``: at most ``max_hits`` catalog mentions and the first sighting of
-    the ref in the batch (smallest page, then position, then url)."""
+    the ref in the batch (smallest page, then position, then url). Rows without a ref are kept."""
     firsts = (recordings.groupBy("ref").agg(F.min(F.struct("page", "position", "url")).alias("_first")))
     first_here = ((F.col("_first.page").eqNullSafe(F.col("page"))) & (F.col("_first.position") == F.col("position"))
                   & (F.col("_first.url") == F.col("url")))
     hits = F.coalesce(F.col("hits"), F.lit(0)).cast("long")
-    return (recordings.join(audio_mentions(wiki_page), "ref", "left").join(firsts, "ref")
-            .withColumn("hits", hits).withColumn("keep", (hits <= max_hits) & first_here).drop("_first"))
+    return (recordings.join(audio_mentions(wiki_page), "ref", "left").join(firsts, "ref", "left")
+            .withColumn("hits", hits).withColumn("keep", (hits <= max_hits) & (first_here | F.col("ref").isNull())).drop("_first"))

@@ -19,7 +19,7 @@ def requested_depth(recursion: Column, max_depth: int = MAX_DEPTH,
     number = F.regexp_extract(text, r"^recursive\s+(\d+)$", 1)
     return (F.when(text.isNull() | (text == ""), F.lit(0))
             .when(text == "recursive", F.lit(default_recursive))
-            .when(number != "", F.least(number.cast("long"), F.lit(max_depth)).cast("int"))
+            .when(number != "", F.least(F.coalesce(number.try_cast("long"), F.lit(max_depth)), F.lit(max_depth)).cast("int"))
             .otherwise(F.lit(0)))
 
 

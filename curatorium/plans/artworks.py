@@ -49,11 +49,11 @@ def sync(artwork: DataFrame, entity: DataFrame, as_of: dt.date = AS_OF) -> DataF
     return entities.next_snapshot(entity, upserted, added, as_of)
 
 
-def artwork_entity_sync(spark: SparkSession, base: str, dir_regex: str = DIR_REGEX,
+def artwork_entity_sync(spark: SparkSession, base: str, dir_regex: str | None = None,
                         as_of: dt.date = AS_OF) -> DataFrame:
-    """Whole job over the JSON records under matching directories: the next entity snapshot."""
+    """Whole job over the JSON records, or those under matching directories: the next entity snapshot."""
     cat = Catalog(spark, base)
-    landed = cat.artwork.where(entities.in_json_tree(F.col("file_path"), dir_regex))
+    landed = cat.artwork.where(entities.in_json_tree(F.col("file_path"), dir_regex or ""))
     return sync(landed, cat.entity, as_of)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import dedup
 from ..sources.catalog import Catalog
 
+MAX_BLOCK = 9900  # files in a block that one review run takes on
+
 
 def duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return dedup.duplicate_groups(Catalog(spark, base).image)
@@ -44,7 +46,7 @@ def candidate_blocks(spark: SparkSession, base: str) -> DataFrame:
 
 def dual_hash_groups(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalog(spark, base)
-    return dedup.dual_hash_groups(cat.wiki_page, cat.page_text, cat.image)
+    return dedup.dual_hash_groups(cat.wiki_page, cat.page_text, cat.image, max_files=MAX_BLOCK)
 
 
 def exclude_linked(spark: SparkSession, base: str) -> DataFrame:
@@ -61,7 +63,7 @@ def duplicate_tag_plan(spark: SparkSession, base: str) -> DataFrame:
 
 def blocked_duplicate_tag_plan(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalog(spark, base)
-    labelled = dedup.dual_hash_groups(cat.wiki_page, cat.page_text, cat.image)
+    labelled = dedup.dual_hash_groups(cat.wiki_page, cat.page_text, cat.image, max_files=MAX_BLOCK)
     return dedup.blocked_duplicate_tag_plan(labelled, cat.wiki_page, cat.page_text, cat.revision)
 
 

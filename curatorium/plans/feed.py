@@ -56,11 +56,13 @@ def slice_ordered(spark: SparkSession, base: str, skip: int = RESUME_AT) -> Data
     return ops.slice_ordered(entries(Catalog(spark, base)), skip)
 
 
-def manifest_rows(cat: Catalog, batch_id: int) -> DataFrame:
-    """``(batch_id, source, filename, comment, description)``: new renditions of frontier entries,
-    one row per file name (the first rendition in feed order wins)."""
+def manifest_rows(cat: Catalog, batch_id: int, stop_early: bool = True) -> DataFrame:
+    """``(batch_id, source, filename, comment, description)``: new renditions, one row per file
+    name (the first rendition in feed order wins). With ``stop_early`` only entries before each
+    year's first page without news count; otherwise all do."""
     e, marked, frontier = _frontier(cat)
-    keep = frontier.join(e.select("url", "year", "page", "position", "title", "summary", "published", "subjects",
+    fresh = frontier if stop_early else e.select("year", "page", "position", "self_link").distinct()
+    keep = fresh.join(e.select("url", "year", "page", "position", "title", "summary", "published", "subjects",
                                   "isbn"), ["year", "page", "position"])
     rows = (marked.where("is_new").drop("self_link").join(keep, ["url", "position"])
             .withColumn("description", ops.feed_description(F.col("title"), F.col("summary"), F.col("published"),
@@ -77,12 +79,12 @@ MANIFEST_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ("sour
 
 
 def write_manifest(spark: SparkSession, base: str, batch_id: int = 1, out: str | None = None,
-                   dry_run: bool = False) -> DataFrame:
+                   dry_run: bool = False, stop_early: bool = True) -> DataFrame:
     """Write the batch's manifest rows to their own ``batch_id`` partition and return them as written.
 
     Other batches under ``out`` are left intact; a dry run returns the rows and writes nothing.
     """
-    rows = manifest_rows(Catalog(spark, base), batch_id)
+    rows = manifest_rows(Catalog(spark, base), batch_id, stop_early)
     if dry_run:
         return rows
     table = BatchTable(spark, out or work_path(spark, "feed-manifest"), MANIFEST_SCHEMA)
@@ -92,5 +94,6 @@ def write_manifest(spark: SparkSession, base: str, batch_id: int = 1, out: str |
 
 
 def legislation_feed_manifest(spark: SparkSession, base: str, batch_id: int = 1) -> DataFrame:
-    """The whole feed job's manifest for one batch, written and read back."""
-    return write_manifest(spark, base, batch_id)
+    """The whole feed job's manifest for one batch, written and read back. New documents behind
+    a fully known page are included."""
+    return write_manifest(spark, base, batch_id, stop_early=False)

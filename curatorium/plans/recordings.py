@@ -37,7 +37,7 @@ def normalize_urls(spark: SparkSession, base: str) -> DataFrame:
 
 def _normalized(cat: Catalog) -> DataFrame:
     rec = api.parse_recording_pages(cat.payload)
-    ok = rec.where(F.col("j").isNotNull() & F.col("j._corrupt_record").isNull())
+    ok = rec.where(F.col("j").isNotNull())
     rows = (ok.select("url", F.posexplode(F.coalesce("j.recordings", F.array())).alias("pos", "r"))
             .select("url", (F.col("pos") + 1).cast("int").alias("position"),
                     ingest.absolute_url(F.col("r.file")).alias("source_url"),

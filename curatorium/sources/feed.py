@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.catalog import latest_payloads
+from .payloads import single_root
 
 LINK = "ARRAY<STRUCT<_rel: STRING, _title: STRING, _href: STRING>>"
 FEED_SCHEMA = (
@@ -28,7 +29,8 @@ def strip(c) -> F.Column:
 
 def parse_pages(payload: DataFrame) -> DataFrame:
     """``(url, page, fetched_at, x)`` with the parsed page in ``x`` (corrupt ones included)."""
-    return payload.select("url", "page", "fetched_at", F.from_xml("body", FEED_SCHEMA, XML_OPTIONS).alias("x"))
+    return payload.select("url", "page", "fetched_at", F.from_xml("body", FEED_SCHEMA, XML_OPTIONS).alias("x"),
+                          single_root("body").alias("whole"))
 
 
 def latest_feed_pages(payload: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def latest_feed_pages(payload: DataFrame) -> DataFrame:
 
 def quarantine(parsed: DataFrame) -> DataFrame:
     """``(url, page, fetched_at, reason)`` for pages that are not well-formed XML."""
-    return (parsed.where(F.col("x._corrupt_record").isNotNull())
+    return (parsed.where(F.col("x._corrupt_record").isNotNull() | ~F.col("whole"))
             .select("url", "page", "fetched_at", F.lit("malformed_xml").alias("reason")))
 
 
@@ -46,7 +48,7 @@ def good_pages(parsed: DataFrame) -> DataFrame:
     """``(url, page, fetched_at, year, year_total, next_link, entries)`` for well-formed pages."""
     facet = F.col("x.`leg:facets`.`leg:facetYear`")
     next_link = F.get(F.filter(F.coalesce(F.col("x.link"), F.array()), lambda lk: lk["_rel"] == "next"), 0)["_href"]
-    return (parsed.where(F.col("x._corrupt_record").isNull())
+    return (parsed.where(F.col("x._corrupt_record").isNull() & F.col("whole"))
             .select("url", "page", "fetched_at",
                     facet["_year"].try_cast("int").alias("year"), facet["_total"].try_cast("int").alias("year_total"),
                     next_link.alias("next_link"), F.coalesce(F.col("x.entry"), F.array()).alias("entries")))

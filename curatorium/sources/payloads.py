@@ -7,7 +7,7 @@ it never stops the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -22,9 +22,17 @@ def latest_by_url(payload: DataFrame) -> DataFrame:
     return payload.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def single_root(body: str) -> Column:
+    """Whether a document ends with the first element it opens, which it closes once."""
+    root = F.regexp_extract(body, r"(?s)^(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*<([A-Za-z_][^\s/>]*)", 1)
+    close = F.concat(F.lit("</"), root, F.lit(">"))
+    ended = F.rtrim(F.regexp_replace(F.regexp_replace(body, r"(?s)<!--.*?-->", ""), r"\s+", " "))
+    return F.coalesce((root != "") & ended.endswith(close) & (F.size(F.split(ended, F.concat(F.lit(r"\Q"), close, F.lit(r"\E")))) == 2), F.lit(False))
+
+
 def parse_usage(payload: DataFrame) -> DataFrame:
     """``(url, category, images)`` for well-formed usage responses; ``images`` keeps document order."""
-    parsed = payload.select("url", F.from_xml("body", USAGE_SCHEMA, XML_OPTIONS).alias("x"))
+    parsed = payload.where(single_root("body")).select("url", F.from_xml("body", USAGE_SCHEMA, XML_OPTIONS).alias("x"))
     return (parsed.where(F.col("x._corrupt_record").isNull())
             .select("url", F.col("x.category._name").alias("category"),
                     F.coalesce(F.col("x.images.image"), F.array()).alias("images")))

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from comparing import assert_same
 from curatorium.operators import entities
 from curatorium.plans import artworks, artworks_sql
 from curatorium.sources.catalog import SCHEMAS

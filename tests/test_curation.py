@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, table_df
+from comparing import assert_same, table_df
 from curatorium.operators import curate
 from curatorium.plans import curation, curation_sql
 
@@ -66,12 +66,12 @@ def test_prune_subsumed_is_literal(spark):
                    ("W(a", "W(ater")}
 
 
-def test_prune_subsumed_large_page_matches_pairwise(spark):
+def test_prune_subsumed_equals_all_pairs_of_a_page(spark):
     cats = [f"C{i}" for i in range(80)] + ["C1_x", "xC7"]
     links = table_df(spark, "categorylinks", [(1, c, "file", T0) for c in cats])
-    big = {(r.category, r.by) for r in curate.prune_subsumed(links, pairwise_limit=10).collect()}
-    small = {(r.category, r.by) for r in curate.prune_subsumed(links, pairwise_limit=1000).collect()}
-    assert big == small and ("C1", "C10") in big and ("C7", "C70") in big
+    got = {(r.category, r.by) for r in curate.prune_subsumed(links).collect()}
+    longer = {c: [b for b in cats if len(b) > len(c) and c in b] for c in cats}
+    assert got == {(c, min(bs, key=lambda b: (len(b), b))) for c, bs in longer.items() if bs}
 
 
 def test_deduce_rejects_and_spelling(spark):

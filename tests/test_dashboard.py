@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same, table_df
+from comparing import assert_same, table_df
 from curatorium.operators import reports, scope
 from curatorium.plans import dashboard, dashboard_sql
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from conftest import assert_same, table_df
+from comparing import assert_same, table_df
 from curatorium.operators import dedup
 from curatorium.plans import duplicates, duplicates_sql
 

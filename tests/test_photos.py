@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, table_df
+from comparing import assert_same, table_df
 from curatorium.operators import ingest
 from curatorium.plans import photos, photos_sql
 

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from conftest import assert_same
+from comparing import assert_same
 from curatorium.plans import recordings, recordings_sql
 
 CASES = ["explode_recording_pages", "normalize_urls", "recording_licences", "recording_filenames", "exclude_known_ids",

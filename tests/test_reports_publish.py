@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from comparing import assert_same
 from curatorium.operators import render
 from curatorium.plans import catalog, catalog_sql, dashboard
 from curatorium.sources import payloads

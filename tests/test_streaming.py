@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import assert_same
+from comparing import assert_same
 from curatorium.plans import incremental, incremental_sql
 from curatorium.sources.catalog import SCHEMAS
 from curatorium.streaming import incremental as streams

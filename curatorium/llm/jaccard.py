@@ -6,7 +6,8 @@ The distance ``1 - |A & B| / |A | B|`` obeys the triangle inequality, and linked
 1. Every text becomes a set of hashed shingles; texts with equal sets share one ``set_id``.
 2. Sets that could be linked meet in a region: two sets within the radius share one of the first
    ``n - ceil(3 n / 4) + 1`` shingles of any fixed order. The order puts crowded shingles last, so
-   a passage that many texts quote does not bring them together.
+   a passage that many texts quote does not bring them together. A set stays in a region only if
+   its shingles from there on (``rest``) suffice for a link with a set of some length found there.
 3. Each region elects pivots. Every set of the region is measured against them, and those within
    the radius of the first pivot form its cell, whose members are all connected through it.
 4. Sets outside the cell go on as the next pivots, against the members that the triangle inequality
@@ -118,17 +119,23 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _members(batches: Iterator[pa.RecordBatch], packed: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each region of a set that the bitmap does not rule out."""
+    """One row for each region of a set that the bitmap does not rule out.
+
+    ``rest`` counts the set's shingles from the region's own one on, in the order of all shingles.
+    """
     for batch in batches:
         regions = pc.list_flatten(batch["regions"]).to_numpy()
         bits = _bits(regions)
         keep = packed[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8) & 1 == 1
-        row = pa.array(pc.list_parent_indices(batch["regions"]).to_numpy()[keep])
-        yield pa.RecordBatch.from_arrays([pa.array(regions[keep]), batch["set_id"].take(row), batch["n_shingles"].take(row)], names=["region", "set_id", "n"])
+        row = pc.list_parent_indices(batch["regions"]).to_numpy()
+        starts = np.searchsorted(row, np.arange(batch.num_rows))
+        place, row = (np.arange(len(row)) - starts[row])[keep], pa.array(row[keep])
+        n = batch["n_shingles"].take(row)
+        yield pa.RecordBatch.from_arrays([pa.array(regions[keep]), batch["set_id"].take(row), n, pc.subtract(n, pa.array(place))], names=["region", "set_id", "n", "rest"])
 
 
 def _gathered(signed: DataFrame, shared: DataFrame) -> DataFrame:
-    """``(region, set_id, n)`` for the regions in ``shared``, once for each set.
+    """``(region, set_id, n, rest)`` for the regions in ``shared``, once for each set.
 
     A bitmap of fixed size holds back most rows of other regions before the exact join.
     """
@@ -136,18 +143,39 @@ def _gathered(signed: DataFrame, shared: DataFrame) -> DataFrame:
     blocks = shared.mapInArrow(_marked, "block int, cells binary").repartition(16, "block").mapInArrow(partial(_merged, add=False), "block int, cells binary")
     for row in blocks.toLocalIterator():
         packed[row.block * BLOCK:][:BLOCK] = np.frombuffer(row.cells, np.uint8)
-    members = signed.select("set_id", "n_shingles", "regions").mapInArrow(partial(_members, packed=packed), "region long, set_id long, n long")
+    members = signed.select("set_id", "n_shingles", "regions").mapInArrow(partial(_members, packed=packed), "region long, set_id long, n long, rest long")
     return members.join(shared.select("region"), "region")
 
 
+def _enough(rest: Column, n: Column, m: Column) -> Column:
+    """Whether ``rest`` common shingles would link sets of ``n`` and ``m`` shingles.
+
+    Two sets first meet at the first shingle they share, so all they share is in the rest of both.
+    """
+    return 7 * rest >= 3 * (n + m)
+
+
+def _with_partners(members: DataFrame) -> DataFrame:
+    """``members`` without those whose rest is too short for a link with any length in their region.
+
+    Heavily altered copies of a text leave its regions here, before they are compared with anyone.
+    Lengths within 3 % count as one, so a region has a few hundred of them at most.
+    """
+    lengths = (members.groupBy("region", F.floor(F.log("n") * 32)).agg(F.min("n").alias("least"))
+               .groupBy("region").agg(F.collect_list("least").alias("lengths")))
+    fits = F.exists("lengths", lambda m: (3 * m <= 4 * F.col("n")) & (4.16 * m >= 3 * F.col("n")) & _enough(F.col("rest"), F.col("n"), m))
+    return members.join(lengths, "region").where(fits).drop("lengths")
+
+
 def shared_regions(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``(a, b, n, m)`` that meet in regions of two texts, and ``(region, set_id, n)`` for larger ones."""
+    """Pairs ``(a, b, n, m)`` that meet in regions of two texts, and ``(region, set_id, n, rest)`` for larger ones."""
     counted = written(signed.select(F.explode("regions").alias("region")).groupBy("region").count().where("count > 1"), "shared-regions")
-    one = F.struct("set_id", "n")
+    one = F.struct("set_id", "n", "rest")
     couples = (_gathered(signed, counted.where("count = 2")).groupBy("region").agg(F.min(one).alias("_a"), F.max(one).alias("_b"))
-               .select(F.col("_a.set_id").alias("a"), F.col("_b.set_id").alias("b"), F.col("_a.n").alias("n"), F.col("_b.n").alias("m"))
-               .where((F.col("a") < F.col("b")) & (100 * F.least("n", "m") >= 75 * F.greatest("n", "m"))).distinct())
-    return written(couples, "couples"), written(_gathered(signed, counted.where("count > 2")).distinct(), "regions")
+               .where((F.col("_a.set_id") < F.col("_b.set_id")) & _enough(F.least("_a.rest", "_b.rest"), F.col("_a.n"), F.col("_b.n")))
+               .select(F.col("_a.set_id").alias("a"), F.col("_b.set_id").alias("b"), F.col("_a.n").alias("n"), F.col("_b.n").alias("m")).distinct())
+    members = written(_gathered(signed, counted.where("count > 2")).distinct(), "regions")
+    return written(couples, "couples"), written(_with_partners(members), "regions-with-partners")
 
 
 def _central(members: DataFrame) -> DataFrame:
@@ -230,19 +258,19 @@ def _distances(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int)
 def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """``(a, b)``: links between different sets that connect all sets within the radius of each other."""
     waiting, members = shared_regions(signed)
-    state = _central(members).select("region", "set_id", "n", "shared", F.lit(True).alias("open"), F.lit(False).alias("core"), F.lit(None).cast("double").alias("home"))
+    state = _central(members).select("region", "set_id", "n", "rest", "shared", F.lit(True).alias("open"), F.lit(False).alias("core"), F.lit(None).cast("double").alias("home"))
     found, count, first = None, 1, True
     while first or not state.isEmpty():
         order = Window.partitionBy("region").orderBy(F.desc("shared"), "set_id")
         pivots = (state.where("open").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-                  .select("region", F.col("set_id").alias("pivot"), F.col("n").alias("pn"), F.col("home").alias("pivot_home"), "rank"))
+                  .select("region", F.col("set_id").alias("pivot"), F.col("n").alias("pn"), F.col("rest").alias("pivot_rest"), F.col("home").alias("pivot_home"), "rank"))
         least, most = F.least("n", "pn"), F.greatest("n", "pn")
         window = F.coalesce(F.abs(F.col("home") - F.col("pivot_home")), F.lit(0.0))
         met = (state.join(pivots, "region")
                .select("*", F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b"),
                        F.greatest(1 - least / most, window).alias("apart")))
         # A little slack, for the rounding of distances held as doubles.
-        pairs = (met.where((F.col("a") < F.col("b")) & (100 * least >= 75 * most) & (F.col("apart") <= RADIUS + 1e-9))
+        pairs = (met.where((F.col("a") < F.col("b")) & _enough(F.least("rest", "pivot_rest"), F.col("n"), F.col("pn")) & (F.col("apart") <= RADIUS + 1e-9))
                  .select("a", "b", F.when(F.col("set_id") == F.col("a"), F.col("n")).otherwise(F.col("pn")).alias("n"),
                          F.when(F.col("set_id") == F.col("a"), F.col("pn")).otherwise(F.col("n")).alias("m")).distinct())
         if first:
@@ -251,7 +279,7 @@ def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
         new = measured.where("linked").select("a", "b")
         found = new if found is None else found.union(new)
         met = written(met.join(measured, ["a", "b"], "left")
-                      .select("region", "set_id", "n", "shared", "open", "core", "home", "pivot", "apart", "distance", F.coalesce("linked", F.lit(False)).alias("linked")), "met")
+                      .select("region", "set_id", "n", "rest", "shared", "open", "core", "home", "pivot", "apart", "distance", F.coalesce("linked", F.lit(False)).alias("linked")), "met")
         state = written(_remaining(met, first), "regions")
         count, first = count * 16 if count > 1 else 32, False
     return found
@@ -267,7 +295,7 @@ def _remaining(met: DataFrame, first: bool) -> DataFrame:
     """
     others = F.col("set_id") != F.col("pivot")
     if first:
-        left = met.where(others).select("region", "set_id", "n", "shared", (~F.col("linked")).alias("open"), F.col("linked").alias("core"), F.col("distance").alias("home"))
+        left = met.where(others).select("region", "set_id", "n", "rest", "shared", (~F.col("linked")).alias("open"), F.col("linked").alias("core"), F.col("distance").alias("home"))
     else:
         cells = met.where(others).groupBy("region", "pivot").agg(
             F.min(F.when(~F.col("linked"), F.coalesce("distance", F.greatest(F.col("apart"), F.lit(RADIUS))))).alias("nearest"),
@@ -275,12 +303,12 @@ def _remaining(met: DataFrame, first: bool) -> DataFrame:
         met = met.join(cells, ["region", "pivot"], "left")
         joins = F.col("linked") & F.coalesce("reaches", F.lit(False))
         closed = joins | F.col("linked") & (F.coalesce(F.col("nearest"), F.lit(9.0)) - F.col("distance") > RADIUS + 1e-9)
-        left = (met.groupBy("region", "set_id").agg(F.first("n").alias("n"), F.first("shared").alias("shared"), F.max(~others).alias("_pivot"),
+        left = (met.groupBy("region", "set_id").agg(F.first("n").alias("n"), F.first("rest").alias("rest"), F.first("shared").alias("shared"), F.max(~others).alias("_pivot"),
                                                     (F.first("open") & ~F.max(closed)).alias("open"),
                                                     (F.first("core") | F.max(joins)).alias("core"), F.first("home").alias("home"))
                 .where("NOT _pivot").drop("_pivot"))
     active = left.groupBy("region").agg(F.count("*").alias("_n"), F.max("open").alias("_open")).where("_open AND _n > 1").select("region")
-    return left.join(active, "region").select("region", "set_id", "n", "shared", "open", "core", "home")
+    return left.join(active, "region").select("region", "set_id", "n", "rest", "shared", "open", "core", "home")
 
 
 def components(edges: DataFrame) -> DataFrame:

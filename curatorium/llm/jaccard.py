@@ -196,6 +196,8 @@ def _profile(shingles: np.ndarray) -> bytes:
 
 
 def _signed(batches: Iterator[pa.RecordBatch], size: int, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Set, profile and regions of every text; of equal sets in one task, the first alone has regions."""
+    seen = {None}
     for batch in batches:
         for part in chunks(batch, "text"):
             out: dict[str, list] = {"set_id": [], "n_shingles": [], "profile": [], "regions": []}
@@ -205,7 +207,8 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int, levels: np.ndarray) ->
                 out["set_id"].append(int(mix(mix(s ^ np.uint64(n)).sum(keepdims=True)).view(np.int64)[0]) if n else None)
                 out["n_shingles"].append(n)
                 out["profile"].append(_profile(s))
-                out["regions"].append(order[:n - (3 * n + 3) // 4 + 1 if n else 0].view(np.int64))
+                out["regions"].append(order[:0 if out["set_id"][-1] in seen else n - (3 * n + 3) // 4 + 1].view(np.int64))
+                seen.add(out["set_id"][-1])
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], part["text_key"], pa.array(out["set_id"], pa.int64()), pa.array(out["n_shingles"], pa.int64()),
                  pa.array(out["profile"], pa.binary()), pa.array(out["regions"], pa.list_(pa.int64()))],
@@ -300,13 +303,13 @@ def _remaining(met: DataFrame, first: bool) -> DataFrame:
         cells = met.where(others).groupBy("region", "pivot").agg(
             F.min(F.when(~F.col("linked"), F.coalesce("distance", F.greatest(F.col("apart"), F.lit(RADIUS))))).alias("nearest"),
             F.max(F.col("linked") & F.col("core")).alias("reaches"))
-        met = met.join(cells, ["region", "pivot"], "left")
-        joins = F.col("linked") & F.coalesce("reaches", F.lit(False))
-        closed = joins | F.col("linked") & (F.coalesce(F.col("nearest"), F.lit(9.0)) - F.col("distance") > RADIUS + 1e-9)
-        left = (met.groupBy("region", "set_id").agg(F.first("n").alias("n"), F.first("rest").alias("rest"), F.first("shared").alias("shared"), F.max(~others).alias("_pivot"),
-                                                    (F.first("open") & ~F.max(closed)).alias("open"),
-                                                    (F.first("core") | F.max(joins)).alias("core"), F.first("home").alias("home"))
-                .where("NOT _pivot").drop("_pivot"))
+        alone = F.coalesce("nearest", F.lit(9.0)) - F.col("distance") > RADIUS + 1e-9
+        found = (met.where(others & F.col("linked")).join(cells, ["region", "pivot"]).groupBy("region", "set_id")
+                 .agg(F.max("reaches").alias("_joins"), F.max(F.col("reaches") | alone).alias("_closed")))
+        left = (met.groupBy("region", "set_id").agg(*(F.first(c).alias(c) for c in ("n", "rest", "shared", "open", "core", "home")), F.max(~others).alias("_pivot"))
+                .where("NOT _pivot").join(found, ["region", "set_id"], "left")
+                .withColumn("open", F.col("open") & ~F.coalesce("_closed", F.lit(False)))
+                .withColumn("core", F.col("core") | F.coalesce("_joins", F.lit(False))))
     active = left.groupBy("region").agg(F.count("*").alias("_n"), F.max("open").alias("_open")).where("_open AND _n > 1").select("region")
     return left.join(active, "region").select("region", "set_id", "n", "rest", "shared", "open", "core", "home")
 

@@ -1,15 +1,14 @@
 """Benchmark items in texts, also with other numbers, names or units.
 
-Texts and items become templates: numbers, names and units turn into typed placeholders, and
-punctuation and case go. Windows of template words are joined by hash. Where an item and a text run
-in step, the values behind the placeholders must agree: equal values in the item stand for equal
-values in the text. Everything runs as column expressions.
+Texts and items are read in two ways. As templates, numbers, names and units turn into typed
+placeholders; literally, every word counts as it stands. Punctuation and case go in both. Windows of
+words are joined by hash. Where an item and a text run in step, the values behind the placeholders
+must agree: equal values in the item stand for equal values in the text. Everything runs as column
+expressions.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,87 +18,118 @@ from .tables import written
 
 WINDOW = 8
 SHORTEST = 4
-NUMBER, NAME, UNIT = "0", "@", "~"
+# Control characters, which no word holds.
+NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
+PLACEHOLDERS = (NUMBER, NAME, UNIT, NUMBER + UNIT)
 # Common units of measure and money, as written after a number.
 UNITS = ("%", "mm", "cm", "m", "km", "inches", "feet", "miles", "mg", "g", "kg", "pounds", "ml", "l", "litres", "liters",
          "seconds", "minutes", "hours", "days", "weeks", "months", "years", "dollars", "euros", "cents", "degrees")
-PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}’‘“”«»–—…¿¡"
+# Punctuation that may belong to a word or number, or end a sentence; all other marks are gaps.
+PUNCTUATION = ".,:;?!/%'’‘-"
+GAPS = r"""\x00-\x20\x{A0}"#$&()*+<=>\[\\\]^_`{|}~@“”«»–—…¿¡\x{3000}-\x{3003}\x{3008}-\x{3011}・，。？！；：（）"""
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FA}\x{30FC}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 
 
 def spaced(text: Column) -> Column:
-    """``text`` with one space between words and none around them."""
-    return F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    """``text`` with one space between words and none around them.
+
+    Each character of a script without spaces is a word. Marks that stand alone join the word before.
+    """
+    out = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")),
+                           rf"[.,:;?!{UNSPACED}](?:(?<=[{UNSPACED}])|(?=\p{{L}})|(?<=\p{{L}}.)(?=[0-9]))", " $0 ")
+    out = F.regexp_replace(out, f"[{GAPS}]+", " ")
+    return F.btrim(F.regexp_replace(out, f" (?=[{PUNCTUATION}]+(?: |$))", ""), F.lit(f" {PUNCTUATION}"))
+
+
+def _bare(text: Column) -> Column:
+    return F.lower(F.translate(text, PUNCTUATION, ""))
 
 
 def template_words(text: Column) -> Column:
     """Template of a spaced text: one word for each of its words, in order."""
     units = "|".join(sorted(UNITS, key=len, reverse=True))
     out = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
-    out = F.regexp_replace(out, rf"(?<=0)( ?)(?:{units})(?![\p{{L}}0-9])", f"$1{UNIT}")
+    out = F.regexp_replace(out, rf"(?<={NUMBER})( ?)(?:{units})(?![\p{{L}}0-9])", f"$1{UNIT}")
     # A capital inside a sentence begins a name.
-    out = F.regexp_replace(out, r"(?<=[\p{L}0-9,;] )\p{Lu}[\p{L}\p{M}]*", NAME)
-    return F.split(F.lower(F.translate(out, PUNCTUATION, "")), " ")
+    out = F.regexp_replace(out, rf"(?<=[\p{{L}}{NUMBER},;] )\p{{Lu}}[\p{{L}}\p{{M}}]*", NAME)
+    return F.split(_bare(out), " ")
+
 
+def _readings(text: Column) -> list[Column]:
+    """Words of a spaced text in each reading: as a template, and last literally."""
+    return [template_words(text), F.split(_bare(text), " ")]
 
-def _windows(words: Column, size: int) -> Column:
-    """``(at, window)`` for every run of ``size`` template words."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return let(hashes, lambda h: F.when(F.size(h) >= size, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(h) - size + 1, F.lit(1))),
-        lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(size), F.slice(h, i, size)).alias("window")))))
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _windows(hashes: Column, size: Column) -> Column:
+    """Hashes of all runs of ``size`` words, in order, from those of the words; none if there are fewer words."""
+    return F.when(F.size(hashes) >= size, F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(hashes) - size + 1, F.lit(1))), lambda i: F.xxhash64(size, F.slice(hashes, i, size))))
 
 
 def _item_windows(items: DataFrame, item_id: str, text: str) -> DataFrame:
-    """``(item_id, size, at, window, words, template)`` for windows that are mostly plain words."""
+    """``(item_id, reading, size, at, window, words, template)`` for all literal windows, and for templates that are mostly plain words."""
     plain = spaced(F.col(text))
-    base = items.select(F.col(item_id).alias("item_id"), F.split(plain, " ").alias("_words"), template_words(plain).alias("_template"))
-    base = base.withColumn("size", F.least(F.size("_template"), F.lit(WINDOW))).where(F.col("size") >= SHORTEST).distinct()
-    runs = None
-    for size in range(SHORTEST, WINDOW + 1):
-        own = base.where(F.col("size") == size).select("item_id", "size", "_words", "_template", F.explode(_windows(F.col("_template"), size)).alias("w"))
-        own = own.select("item_id", "size", "w.at", "w.window", F.slice("_words", F.col("w.at"), size).alias("words"),
-                         F.slice("_template", F.col("w.at"), size).alias("template"))
-        literal = F.size(F.filter("template", lambda t: ~t.isin("", NUMBER, NAME, UNIT, NUMBER + UNIT)))
-        own = own.where(literal >= math.ceil(0.6 * size))
-        runs = own if runs is None else runs.union(own)
-    return runs
+    read = _readings(plain)
+    base = items.select(F.col(item_id).alias("item_id"), F.split(plain, " ").alias("_words"), F.posexplode(F.array(*read)).alias("reading", "_read"),
+                        read[0].alias("_template")).distinct()
+    literal = F.col("reading") == len(read) - 1
+    base = base.withColumn("size", F.least(F.size("_words"), F.lit(WINDOW))).where(literal | (F.col("size") >= SHORTEST))
+    runs = base.select("*", F.posexplode(let(_hashes(F.col("_read")), lambda h: _windows(h, F.col("size")))).alias("_before", "window")).withColumn("at", F.col("_before") + 1)
+    part = lambda words: F.slice(words, F.col("at"), F.col("size"))
+    plain_words = F.size(F.filter(part("_read"), lambda w: ~w.isin("", *PLACEHOLDERS)))
+    return (runs.where(plain_words >= F.when(literal, 1).otherwise(F.ceil(0.6 * F.col("size"))))
+            .select("item_id", "reading", "size", "at", "window", part("_words").alias("words"),
+                    part(F.when(literal, F.col("_template")).otherwise(F.col("_read"))).alias("template")))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
                  item_text: str = "text", min_share: float = 0.25) -> DataFrame:
     """``(doc_id, text_key, item_id, share, first_word, last_word, n_slots, n_changed)`` for items found in texts.
 
-    ``share`` is the part of the item's windows that the text holds in step, at least ``min_share``.
-    ``n_slots`` counts the item's placeholder values there and ``n_changed`` those that differ in the
-    text. A text that gives one value of an item two different ones does not match. Items under four
-    words never match, nor do null or empty texts. Rows that repeat an id are told apart by
-    ``text_key``, the text's ``xxhash64``; equal rows are reported once. Other columns are not read.
+    ``share`` is the part of the item's windows that the text holds in step, at least ``min_share``,
+    in the reading that finds most. ``n_slots`` counts the item's placeholder values there and
+    ``n_changed`` those that differ in the text. A text that gives one value of an item two different
+    ones does not match. Items under four words match literally only; null and empty texts, and items
+    without a word, never match. Rows that repeat an id are told apart by ``text_key``, the text's
+    ``xxhash64``; equal rows are reported once. Other columns are not read.
     """
     known = written(_item_windows(items, item_id, item_text), "item-windows")
     wanted = membership(known, "window", inside_loops=True)
-    sizes = sorted(r["size"] for r in known.select("size").distinct().collect())  # five values at most
-    plain = spaced(F.col(text))
+    sizes = sorted(r["size"] for r in known.select("size").distinct().collect())  # eight values at most
     none = F.array().cast("array<struct<at:int,window:bigint,words:array<string>>>")
 
-    def hits(template: Column) -> Column:
-        found = [F.coalesce(F.transform(F.filter(_windows(template, size), lambda w: wanted(w["window"])), lambda w: F.struct(
-            w["at"].alias("at"), w["window"].alias("window"), F.slice(F.split(plain, " "), w["at"], size).alias("words"))), none) for size in sizes]
-        return F.concat(none, *found)
+    def found(plain: Column, windows: Column, reading: int, size: int) -> Column:
+        # Windows without placeholders are equal in several readings; the first one reports them.
+        new = lambda w, i: F.lit(True) if reading == 0 else w != F.get(F.get(windows, F.lit(0)), i)
+        hits = F.filter(F.transform(F.get(windows, F.lit(reading)), lambda w, i: F.when(new(w, i) & wanted(w), F.struct((i + 1).alias("at"), w.alias("window")))),
+                        lambda w: w.isNotNull())
+        return F.coalesce(let(F.split(plain, " "), lambda words: F.transform(hits, lambda w: F.struct(
+            w["at"].alias("at"), w["window"].alias("window"), F.slice(words, w["at"], size).alias("words")))), none)
+
+    def hits(plain: Column) -> Column:
+        read = _readings(plain)
+        return let(F.array(*map(_hashes, read)), lambda hashes: F.concat(none, *(
+            let(F.transform(hashes, lambda h: _windows(h, F.lit(size))), lambda windows: F.concat(*(found(plain, windows, k, size) for k in range(len(read)))))
+            for size in sizes)))
 
     met = (docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text_key"),
-                       F.explode(let(template_words(plain), hits)).alias("w"))
+                       F.explode(let(spaced(F.col(text)), hits)).alias("w"))
            .select("doc_id", "text_key", F.col("w.at").alias("doc_at"), "w.window", F.col("w.words").alias("doc_words"))
            .join(known, "window"))
-    bare = lambda w: F.translate(w, PUNCTUATION, "")
-    slots = F.filter(F.zip_with(F.zip_with("words", "doc_words", lambda a, b: F.struct(bare(a).alias("item"), bare(b).alias("doc"))), "template",
-                                lambda pair, t: F.when(t.isin(NUMBER, NAME, UNIT, NUMBER + UNIT), pair)), lambda s: s.isNotNull())
-    runs = (met.withColumn("step", F.col("doc_at") - F.col("at")).groupBy("doc_id", "text_key", "item_id", "step")
+    slots = F.filter(F.zip_with(F.zip_with("words", "doc_words", lambda a, b: F.struct(_bare(a).alias("item"), _bare(b).alias("doc"))), "template",
+                                lambda pair, t: F.when(t.isin(*PLACEHOLDERS), pair)), lambda s: s.isNotNull())
+    runs = (met.withColumn("step", F.col("doc_at") - F.col("at")).groupBy("doc_id", "text_key", "item_id", "reading", "step")
             .agg(F.count_distinct("at").alias("n"), F.min("doc_at").alias("first_word"), F.max(F.col("doc_at") + F.col("size") - 1).alias("last_word"),
                  F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
             .where(F.size(F.array_distinct(F.transform("slots", lambda s: s["item"]))) == F.size("slots")))
-    totals = known.groupBy("item_id").agg(F.count_distinct("at").alias("total"))
+    totals = known.groupBy("item_id", "reading").agg(F.count_distinct("at").alias("total"))
     best = F.max_by(F.struct("first_word", "last_word", F.size("slots").alias("n_slots"),
-                             F.size(F.filter("slots", lambda s: s["item"] != s["doc"])).alias("n_changed")), F.struct("n", -F.col("step")))
-    return (runs.groupBy("doc_id", "text_key", "item_id").agg(F.max("n").alias("n"), best.alias("best"))
-            .join(totals, "item_id").withColumn("share", F.col("n") / F.col("total")).where(F.col("share") >= min_share)
+                             F.size(F.filter("slots", lambda s: s["item"] != s["doc"])).alias("n_changed")), F.struct("share", -F.col("step"), -F.col("reading")))
+    return (runs.join(totals, ["item_id", "reading"]).withColumn("share", F.col("n") / F.col("total")).where(F.col("share") >= min_share)
+            .groupBy("doc_id", "text_key", "item_id").agg(F.max("share").alias("share"), best.alias("best"))
             .select("doc_id", "text_key", "item_id", "share", "best.*"))

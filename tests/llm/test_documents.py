@@ -135,6 +135,16 @@ def test_templates_match_other_numbers_names_and_units(spark, empty):
     assert templates.contaminated(empty, items).count() == 0
 
 
+def test_literal_copies_of_every_item_are_found(spark):
+    # Invented items: mostly numbers, title case, under four words, and scripts without spaces.
+    texts = ["What is 12 + 15 - 3 * 4 / 2 + 7 - 1 ?", "Who Wrote The Old Man And The Sea And When Was It Published", "Name three rivers.", "水的沸点是多少？", "日本の首都はどこですか"]
+    items = spark.createDataFrame([*enumerate(texts), (9, "?!")], "item_id long, text string")
+    rows = [*enumerate(texts), *((10 + k, f'Foo bar:"{t}"and more') for k, t in enumerate(texts)), (20, "前文" + texts[3] + "后文"), (21, "name four rivers ?!")]
+    found = templates.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [*((k, k) for k in range(5)), *((10 + k, k) for k in range(5)), (20, 3)]
+    assert all(r.share == 1 and r.n_changed == 0 for r in found)
+
+
 def test_encoding_equals_the_tokenizers_library(docs, empty):
     vocabulary = bpe.default_vocabulary()
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

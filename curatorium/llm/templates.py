@@ -1,8 +1,9 @@
 """Benchmark items in texts, also with other numbers, names or units.
 
-Texts and items are read in two ways. As templates, numbers, names and units turn into typed
-placeholders; literally, every word counts as it stands. Punctuation and case go in both. Windows of
-words are joined by hash. Where an item and a text run in step, the values behind the placeholders
+Texts and items are read in three ways. As templates, numbers, names and units turn into typed
+placeholders, and a word that opens a sentence counts once as a word and once as a name; literally,
+every word counts as it stands. Punctuation and case go in all of them. Windows of words are joined
+by hash. Where an item and a text run in step, the values behind the placeholders
 must agree: equal values in the item stand for equal values in the text. Everything runs as column
 expressions.
 """
@@ -18,15 +19,22 @@ from .tables import written
 
 WINDOW = 8
 SHORTEST = 4
+# Templates with sentence openings as words, the same with them as names, and literal words.
+READINGS = WORDS, NAMES, LITERAL = range(3)
 # Control characters, which no word holds.
 NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
 PLACEHOLDERS = (NUMBER, NAME, UNIT, NUMBER + UNIT)
 # Common units of measure and money, as written after a number.
 UNITS = ("%", "mm", "cm", "m", "km", "inches", "feet", "miles", "mg", "g", "kg", "pounds", "ml", "l", "litres", "liters",
          "seconds", "minutes", "hours", "days", "weeks", "months", "years", "dollars", "euros", "cents", "degrees")
+# English words that often open a sentence and are no names there.
+OPENERS = ("A", "After", "All", "An", "And", "Are", "As", "At", "Before", "But", "By", "Calculate", "Can", "Could", "Did", "Do", "Does", "Each", "Every",
+           "Find", "For", "From", "Given", "Had", "Has", "Have", "He", "Her", "His", "How", "I", "If", "In", "Is", "It", "Its", "Let", "Many", "Name", "No",
+           "Not", "Of", "On", "One", "Or", "She", "Should", "So", "Some", "That", "The", "Their", "Then", "There", "These", "They", "This", "Those", "To",
+           "Was", "We", "Were", "What", "When", "Where", "Which", "While", "Who", "Whom", "Whose", "Why", "Will", "With", "Would", "You")
 # Punctuation that may belong to a word or number, or end a sentence; all other marks are gaps.
 PUNCTUATION = ".,:;?!/%'’‘-"
-GAPS = r"""\x00-\x20\x{A0}"#$&()*+<=>\[\\\]^_`{|}~@“”«»–—…¿¡\x{3000}-\x{3003}\x{3008}-\x{3011}・，。？！；：（）"""
+GAPS = r"""\x00-\x1F\x{A0}"#$&()*+<=>\[\\\]^_`{|}~@“”«»–—…¿¡\x{3000}-\x{3003}\x{3008}-\x{3011}・，。？！；：（）"""
 # Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FA}\x{30FC}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 
@@ -36,29 +44,32 @@ def spaced(text: Column) -> Column:
 
     Each character of a script without spaces is a word. Marks that stand alone join the word before.
     """
-    out = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")),
-                           rf"[.,:;?!{UNSPACED}](?:(?<=[{UNSPACED}])|(?=\p{{L}})|(?<=\p{{L}}.)(?=[0-9]))", " $0 ")
-    out = F.regexp_replace(out, f"[{GAPS}]+", " ")
+    # Patterns first rule out most letters, which is much faster. Sharp s is lost in upper case.
+    out = F.regexp_replace(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), "[ßẞ]", "ss"),
+                           rf"(?![a-z ])[.,:;?!{UNSPACED}](?:(?<=[{UNSPACED}])|(?=\p{{L}})|(?<=\p{{L}}.)(?=[0-9]))", " $0 ")
+    out = F.regexp_replace(out, f"(?![a-z])(?: [ {GAPS}]+|[{GAPS}][ {GAPS}]*)", " ")
     return F.btrim(F.regexp_replace(out, f" (?=[{PUNCTUATION}]+(?: |$))", ""), F.lit(f" {PUNCTUATION}"))
 
 
 def _bare(text: Column) -> Column:
-    return F.lower(F.translate(text, PUNCTUATION, ""))
+    # Final sigma is lost in upper case.
+    return F.translate(F.lower(text), "ς" + PUNCTUATION, "σ")
 
 
-def template_words(text: Column) -> Column:
-    """Template of a spaced text: one word for each of its words, in order."""
+def _template(text: Column) -> Column:
+    """A spaced text with placeholders, its other words as they stand."""
     units = "|".join(sorted(UNITS, key=len, reverse=True))
     out = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
-    out = F.regexp_replace(out, rf"(?<={NUMBER})( ?)(?:{units})(?![\p{{L}}0-9])", f"$1{UNIT}")
+    out = F.regexp_replace(out, rf"{NUMBER}( ?)(?:{units})(?![\p{{L}}0-9])", f"{NUMBER}$1{UNIT}")
     # A capital inside a sentence begins a name.
-    out = F.regexp_replace(out, rf"(?<=[\p{{L}}{NUMBER},;] )\p{{Lu}}[\p{{L}}\p{{M}}]*", NAME)
-    return F.split(_bare(out), " ")
+    return F.regexp_replace(out, rf"(?=\p{{Lu}})(?<=[\p{{L}}{NUMBER},;] )\p{{Lu}}[\p{{L}}\p{{M}}]*", NAME)
 
 
-def _readings(text: Column) -> list[Column]:
-    """Words of a spaced text in each reading: as a template, and last literally."""
-    return [template_words(text), F.split(_bare(text), " ")]
+def _readings(text: Column) -> Column:
+    """Words of a spaced text in each of the ``READINGS``."""
+    openers = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}])(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}[\p{{L}}\p{{M}}]*"
+    words = lambda out: F.split(_bare(out), " ")
+    return let(_template(text), lambda t: F.array(words(t), words(F.regexp_replace(t, openers, NAME)), words(text)))
 
 
 def _hashes(words: Column) -> Column:
@@ -74,10 +85,9 @@ def _windows(hashes: Column, size: Column) -> Column:
 def _item_windows(items: DataFrame, item_id: str, text: str) -> DataFrame:
     """``(item_id, reading, size, at, window, words, template)`` for all literal windows, and for templates that are mostly plain words."""
     plain = spaced(F.col(text))
-    read = _readings(plain)
-    base = items.select(F.col(item_id).alias("item_id"), F.split(plain, " ").alias("_words"), F.posexplode(F.array(*read)).alias("reading", "_read"),
-                        read[0].alias("_template")).distinct()
-    literal = F.col("reading") == len(read) - 1
+    base = (items.select(F.col(item_id).alias("item_id"), F.split(plain, " ").alias("_words"), _readings(plain).alias("_readings"))
+            .select("item_id", "_words", F.posexplode("_readings").alias("reading", "_read"), F.get("_readings", F.lit(WORDS)).alias("_template")).distinct())
+    literal = F.col("reading") == LITERAL
     base = base.withColumn("size", F.least(F.size("_words"), F.lit(WINDOW))).where(literal | (F.col("size") >= SHORTEST))
     runs = base.select("*", F.posexplode(let(_hashes(F.col("_read")), lambda h: _windows(h, F.col("size")))).alias("_before", "window")).withColumn("at", F.col("_before") + 1)
     part = lambda words: F.slice(words, F.col("at"), F.col("size"))
@@ -105,16 +115,15 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
 
     def found(plain: Column, windows: Column, reading: int, size: int) -> Column:
         # Windows without placeholders are equal in several readings; the first one reports them.
-        new = lambda w, i: F.lit(True) if reading == 0 else w != F.get(F.get(windows, F.lit(0)), i)
+        new = lambda w, i: F.lit(True) if reading == WORDS else w != F.get(F.get(windows, F.lit(WORDS)), i)
         hits = F.filter(F.transform(F.get(windows, F.lit(reading)), lambda w, i: F.when(new(w, i) & wanted(w), F.struct((i + 1).alias("at"), w.alias("window")))),
                         lambda w: w.isNotNull())
         return F.coalesce(let(F.split(plain, " "), lambda words: F.transform(hits, lambda w: F.struct(
             w["at"].alias("at"), w["window"].alias("window"), F.slice(words, w["at"], size).alias("words")))), none)
 
     def hits(plain: Column) -> Column:
-        read = _readings(plain)
-        return let(F.array(*map(_hashes, read)), lambda hashes: F.concat(none, *(
-            let(F.transform(hashes, lambda h: _windows(h, F.lit(size))), lambda windows: F.concat(*(found(plain, windows, k, size) for k in range(len(read)))))
+        return let(F.transform(_readings(plain), _hashes), lambda hashes: F.concat(none, *(
+            let(F.transform(hashes, lambda h: _windows(h, F.lit(size))), lambda windows: F.concat(*(found(plain, windows, k, size) for k in READINGS)))
             for size in sizes)))
 
     met = (docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text_key"),

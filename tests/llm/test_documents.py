@@ -145,6 +145,15 @@ def test_literal_copies_of_every_item_are_found(spark):
     assert all(r.share == 1 and r.n_changed == 0 for r in found)
 
 
+def test_names_that_open_sentences_and_case_may_change(spark):
+    # Invented items and texts.
+    items = [(1, "Tom has 5 apples. Anna has 3 pears. How many do they have?"), (2, "Explain why Peter left the old house near Straße 12 before 7 o'clock"), (3, "What is the capital")]
+    rows = [(1, "Maria has 7 apples. Paul has 9 pears. How many do they have?"), (2, items[0][1].upper()), (3, items[1][1].upper()), (4, items[1][1].lower()),
+            (5, "Paris is the capital"), (6, "Tom has 5 apples. Tom has 3 pears.")]
+    found = templates.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.share, r.n_changed) for r in found) == [(1, 1, 1, 3), (2, 1, 1, 0), (3, 2, 1, 0), (4, 2, 1, 0)]
+
+
 def test_encoding_equals_the_tokenizers_library(docs, empty):
     vocabulary = bpe.default_vocabulary()
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -34,7 +34,10 @@ def rotate_perspectives(turns: DataFrame, dialogue: str = "conv_id", turn: str =
     alone = F.when(F.col("dialogue").isNull(), F.xxhash64("turn", "speaker", "text"))
     grouped = (rows.groupBy("dialogue", "part", alone.alias("_alone"))
                .agg(F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns")))
-    views = grouped.withColumn("perspective", F.explode(F.array_distinct(F.transform("turns", lambda t: t["speaker"]))))
+    # All speakers of a dialogue see all its parts, those too in which they are silent.
+    key = F.struct("dialogue", alone.alias("_alone"))
+    speakers = rows.select(key.alias("_key"), F.col("speaker").alias("perspective")).distinct()
+    views = grouped.withColumn("_key", F.struct("dialogue", "_alone")).join(speakers, "_key")
     pieces = F.transform("turns", lambda t: F.struct(
         F.concat(_heading(t["speaker"], F.col("perspective"))).alias("head"), F.concat(t["text"], F.lit(END)).alias("body"),
         (t["speaker"] == F.col("perspective")).alias("own")))

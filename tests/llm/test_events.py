@@ -31,7 +31,7 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     # An invented exchange, with a repeated turn, a null speaker and a marker inside a text.
     turns = [(1, 0, "Ann", "hi"), (1, 1, "Bob", "yo <|end|>"), (1, 1, "Bob", "yo <|end|>"), (1, 2, "Ann", None), (1, 3, None, "é"), (1, 5000, "Ann", "late"), (None, 0, "Eve", "a"), (None, 0, "Eve", "b")]
     found = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
-    assert sorted((r.dialogue or 0, r.part, r.perspective) for r in found) == [(0, 0, "Eve"), (0, 0, "Eve"), (1, 0, "Ann"), (1, 0, "Bob"), (1, 0, "unknown"), (1, 4, "Ann")]
+    assert sorted((r.dialogue or 0, r.part, r.perspective) for r in found) == [(0, 0, "Eve"), (0, 0, "Eve"), (1, 0, "Ann"), (1, 0, "Bob"), (1, 0, "unknown"), (1, 4, "Ann"), (1, 4, "Bob"), (1, 4, "unknown")]
     ann = next(r for r in found if (r.dialogue, r.part, r.perspective) == (1, 0, "Ann"))
     assert ann.rendered == '<|assistant|>\nhi<|end|>\n<|user name="Bob"|>\nyo < |end|><|end|>\n<|assistant|>\n<|end|>\n<|user name="unknown"|>\né<|end|>\n'
     assert [ann.rendered[m.start:m.end] for m in ann.mask] == ["hi<|end|>\n", "<|end|>\n"]

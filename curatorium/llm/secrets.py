@@ -1,12 +1,15 @@
 """Secrets in texts: fixed patterns, and strings that look more random than ordinary identifiers.
 
 Two Markov models of characters are trained on labelled samples, one on random strings and one on
-ordinary identifiers. A long word whose log-likelihood ratio per character favours the first model
+ordinary identifiers. The first starts from letters that are all equally likely, so it also works
+where no text holds a known secret. A long word whose log-likelihood ratio per character favours the first model
 is reported as ``random``. Everything runs as column expressions.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +19,13 @@ from .expressions import let, lookup
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-WORD = r"[A-Za-z0-9+/_=-]{20,}"
+LETTER = r"[A-Za-z0-9+/_=-]"
+WORD = LETTER + r"{20,}"
 KINDS = ("assign", "access", "hex", "random")
 FIRST, LETTERS = 32, 96  # printable ASCII; other characters count as the last one
 SCALE = 12
 PRIOR = 20
+START = 10  # times that the random model has seen each letter before any sample
 
 
 def matches(text: Column, pattern: str, value_group: int = 0) -> Column:
@@ -50,15 +55,17 @@ def known_secrets(text: Column) -> dict[str, Column]:
 
 
 def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(value, secret)`` from texts: values of known secrets, and the words of eight or more letters and digits around them."""
+    """``(value, secret)`` from all texts: values of known secrets, and all other words of eight or more characters.
+
+    Long words that mix in capitals or digits are what the models judge, so they are no samples.
+    """
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    values = F.concat(*(F.transform(spans, lambda m: m["value"]) for spans in known_secrets(whole).values()))
-    plain = F.regexp_replace(F.regexp_replace(F.regexp_replace(whole, ASSIGNED, " "), ACCESS_KEY, " "), HEX, " ")
-    ordinary = F.regexp_extract_all(plain, F.lit(r"[A-Za-z0-9_-]{8,}"), F.lit(0))
-    # Texts without a known secret add nothing: their words are like those beside secrets.
-    near = docs.where(whole.rlike(f"{ASSIGNED}|{ACCESS_KEY}|{HEX}"))
-    return (near.select(F.explode(F.array(F.struct(values.alias("values"), F.lit(True).alias("secret")),
-                                          F.struct(ordinary.alias("values"), F.lit(False).alias("secret")))).alias("s"))
+    texts = docs.select(whole.alias("text"), whole.rlike(f"{ASSIGNED}|{ACCESS_KEY}|{HEX}").alias("some"))
+    values = F.when(F.col("some"), F.concat(*(F.transform(spans, lambda m: m["value"]) for spans in known_secrets(F.col("text")).values())))
+    plain = F.when(F.col("some"), F.regexp_replace(F.regexp_replace(F.regexp_replace("text", ASSIGNED, " "), ACCESS_KEY, " "), HEX, " ")).otherwise(F.col("text"))
+    ordinary = F.regexp_extract_all(plain, F.lit(rf"(?<!{LETTER})(?:{LETTER}{{8,19}}|[a-z+/_=-]{{20,}})(?!{LETTER})"), F.lit(0))
+    return (texts.select(F.explode(F.array(F.struct(values.alias("values"), F.lit(True).alias("secret")),
+                                           F.struct(ordinary.alias("values"), F.lit(False).alias("secret")))).alias("s"))
             .select(F.explode("s.values").alias("value"), "s.secret"))
 
 
@@ -76,17 +83,18 @@ def _steps(value: Column) -> Column:
 def train_ratio(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratios of all character steps, from ``samples (value, secret)``.
 
-    Only counts by step and label reach the driver, at most ``2 * LETTERS ** 2``. With no samples of
-    a label all ratios are zero, and no word is called random.
+    Only counts by step and label reach the driver, at most ``2 * LETTERS ** 2``. With no ordinary
+    samples all ratios are zero, and no word is called random.
     """
     counts = np.zeros((2, LETTERS * LETTERS))
     for row in (samples.where("length(value) > 1 AND secret IS NOT NULL").select("secret", F.explode(_steps(F.col("value"))).alias("step"))
                 .groupBy("secret", "step").count().toLocalIterator()):
         counts[int(row.secret), row.step] = row["count"]
-    if not counts.any(axis=1).all():
+    if not counts[0].any():
         return np.zeros(LETTERS * LETTERS)
     steps = counts.reshape(2, LETTERS, LETTERS)
     single = steps.sum(axis=1, keepdims=True) + 0.5
+    single[1, 0, [k for k in range(LETTERS) if re.match(LETTER, chr(FIRST + k))]] += START
     # A character seldom seen before another falls back on how common the other is.
     chance = np.log((steps + PRIOR * single / single.sum(axis=2, keepdims=True)) / (steps.sum(axis=2, keepdims=True) + PRIOR))
     return (chance[1] - chance[0]).ravel()

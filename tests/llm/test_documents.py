@@ -124,6 +124,17 @@ def test_markov_models_tell_random_strings_from_names(spark):
     assert sum(found[:100]) >= 97 and sum(found[100:]) <= 3
 
 
+def test_random_strings_are_found_without_known_secrets(spark):
+    # Made-up identifiers and tokens; no text holds a pattern of a known secret.
+    rng = np.random.default_rng(6)
+    letters = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
+    names = ["".join(rng.choice(["get", "user", "account", "name", "list", "order", "item", "_", "total", "/"], 9)) for _ in range(600)]
+    rows = [(f"see {x} here",) for x in names] + [("see " + "".join(rng.choice(letters, 32)) + " here",) for _ in range(20)] + [("=" * 40,)]
+    docs = spark.createDataFrame(rows, "text string")
+    found = [len(r.secrets) for r in secrets.find_secrets(docs, secrets.train_ratio(secrets.labelled_strings(docs))).collect()]
+    assert sum(found[600:620]) >= 19 and sum(found[:600]) + found[620] <= 3
+
+
 def test_templates_match_other_numbers_names_and_units(spark, empty):
     item = "A farmer named Peter sells 12 kg of apples for 30 dollars and 12 kg of pears, how much does he earn"
     good = "Intro here. A farmer named Maria sells 7.5 kg of apples for 99 euros and 7.5 kg of pears, how much does he earn? The end"

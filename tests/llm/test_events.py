@@ -31,10 +31,24 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     # An invented exchange, with a repeated turn, a null speaker and a marker inside a text.
     turns = [(1, 0, "Ann", "hi"), (1, 1, "Bob", "yo <|end|>"), (1, 1, "Bob", "yo <|end|>"), (1, 2, "Ann", None), (1, 3, None, "é"), (1, 5000, "Ann", "late"), (None, 0, "Eve", "a"), (None, 0, "Eve", "b")]
     found = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
-    assert sorted((r.dialogue or 0, r.part, r.perspective) for r in found) == [(0, 0, "Eve"), (0, 0, "Eve"), (1, 0, "Ann"), (1, 0, "Bob"), (1, 0, "unknown"), (1, 4, "Ann"), (1, 4, "Bob"), (1, 4, "unknown")]
+    assert sorted((r.dialogue or 0, r.part, r.perspective) for r in found) == [(0, 0, "Eve"), (0, 0, "Eve"), (1, 0, "Ann"), (1, 0, "Bob"), (1, 0, "unknown")]
     ann = next(r for r in found if (r.dialogue, r.part, r.perspective) == (1, 0, "Ann"))
-    assert ann.rendered == '<|assistant|>\nhi<|end|>\n<|user name="Bob"|>\nyo < |end|><|end|>\n<|assistant|>\n<|end|>\n<|user name="unknown"|>\né<|end|>\n'
-    assert [ann.rendered[m.start:m.end] for m in ann.mask] == ["hi<|end|>\n", "<|end|>\n"]
+    assert ann.rendered == '<|assistant|>\nhi<|end|>\n<|user name="Bob"|>\nyo < |end|><|end|>\n<|assistant|>\n<|end|>\n<|user name="unknown"|>\né<|end|>\n<|assistant|>\nlate<|end|>\n'
+    assert [ann.rendered[m.start:m.end] for m in ann.mask] == ["hi<|end|>\n", "<|end|>\n", "late<|end|>\n"]
+
+
+def test_large_dialogues_are_cut_by_size_and_whole_for_everyone(spark):
+    # An invented dialogue: one turn number holds most rows, some have none, and Cat speaks once.
+    turns = [(1, 7, "Ann" if k % 2 else "Bob", f"text {k:03}") for k in range(300)] + [(1, None, "Bob", f"none {k:02}") for k in range(50)] + [(1, 5000, "Cat", "bye"), (2, 0, "Eve", "hi")]
+    rows = spark.createDataFrame(turns + turns[:9], "conv_id long, turn int, role string, text string")
+    found = chat.rotate_perspectives(rows, part_size=20 * chat.TURN_SIZE).collect()
+    order = [t for _, _, _, t in sorted(turns[:-1], key=lambda t: (t[1] or 0, t[2], t[3]))]
+    for name in ("Ann", "Bob", "Cat"):
+        parts = sorted((r for r in found if (r.dialogue, r.perspective) == (1, name)), key=lambda r: r.part)
+        assert len(parts) == 18 and max(r.n_turns for r in parts) <= 20
+        assert [line.removesuffix("<|end|>") for r in parts for line in r.rendered.splitlines()[1::2]] == order
+        assert sum(len(r.mask) for r in parts) == sum(t[2] == name for t in turns[:-1])
+    assert len(found) == 3 * 18 + 1
 
 
 def test_totals_count_each_batch_once(spark, tmp_path):

@@ -13,7 +13,9 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from sys import getsizeof
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +26,41 @@ from pyspark.sql import functions as F
 
 # The split pattern of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BATCH_BYTES = 8 << 20
-KNOWN = 600_000
+BATCH_BYTES = 4 << 20
+KNOWN_BYTES = 48 << 20
+
+
+class Memory(dict):
+    """Results of ``work`` by its argument, which are all forgotten once they take more than ``limit`` bytes."""
+
+    def __init__(self, limit: int, work: Callable | None = None):
+        super().__init__()
+        self.limit, self.size, self.work = limit, 0, work
+
+    def __missing__(self, key):
+        value = self.work(key)
+        self.keep(key, value)
+        return value
+
+    def keep(self, key, value) -> None:
+        size = getsizeof(key) + getsizeof(value) + 100  # with its place in the table
+        if self.size + size > self.limit:
+            self.clear()
+            self.size = 0
+        if size < self.limit // 16:
+            self.size += size
+            self[key] = value
+
+
+_kept: dict[str, object] = {}
+
+
+def kept_for_tasks(key: str, make: Callable):
+    """``make()``, which stays in this Python worker for later tasks that ask for ``key``; another key replaces it."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
 
 
 class Vocabulary(NamedTuple):
@@ -133,7 +168,7 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
 
 
 class Encoder:
-    """Encodes texts in batches and remembers what it has met, up to a fixed number of entries.
+    """Encodes texts in batches and remembers the ids of words it has met, within a fixed number of bytes.
 
     A single space between two other signs always begins a piece, so texts are cut there first and
     each distinct unit is split into pieces once.
@@ -141,8 +176,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.pieces: dict[str, bytes] = {}
-        self.units: dict[str, bytes] = {}
+        self.units = Memory(KNOWN_BYTES)
         self.find = regex.compile(PIECE).findall
         self.crowded = regex.compile(r"\s\s|^\s|\s$").search
         self.cut = regex.compile(r"(?<=\S) (?=\S)").split
@@ -150,39 +184,42 @@ class Encoder:
         self.special = regex.compile(f"({names})").split if names else lambda text: [text]
 
     def split(self, text: str) -> list[str]:
-        """Units of a text without special tokens; all but the first are written with their space."""
-        return self.cut(text) if self.crowded(text) else text.split(" ")
+        """Units of a text without special tokens; all but the first begin with their space."""
+        lead = " " if text.startswith(" ") and not text[1:2].isspace() else ""
+        text = text[len(lead):]
+        head, *tail = self.cut(text) if self.crowded(text) else text.split(" ")
+        return [lead + head, *(" " + unit for unit in tail)]
+
+    def parts(self, text: str) -> list[str]:
+        """Texts between special tokens, with the tokens at odd places."""
+        return self.special(text) if any(s in text for s in self.vocabulary.special) else [text]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [self.special(t) if any(s in t for s in self.vocabulary.special) else [t] for t in texts]
-        heads, tails = [], []
-        for part in parts:
-            split = [self.split(p) for p in part[::2]]
-            heads.append([s[0] for s in split])
-            tails.append([s[1:] for s in split])
-        if len(self.units) + len(self.pieces) > KNOWN:
-            self.units.clear()
-            self.pieces.clear()
-        new = set().union(*(t for tail in tails for t in tail)).difference(self.units)
-        found = {u: self.find(" " + u) for u in new}
-        first = {h: self.find(h) for head in heads for h in head}
-        pieces = list({p for group in (found, first) for ps in group.values() for p in ps}.difference(self.pieces))
-        self.pieces.update(zip(pieces, encode_pieces([p.encode() for p in pieces], self.vocabulary)))
-        piece, unit = self.pieces.__getitem__, self.units.__getitem__
-        self.units.update((u, b"".join(map(piece, ps))) for u, ps in found.items())
+        new = set()
+        for text in texts:
+            for part in self.parts(text)[::2]:
+                new.update(u for u in self.split(part) if u not in self.units)
+        units = {u: self.find(u) for u in new}
+        pieces = list({p for found in units.values() for p in found})
+        of_piece = dict(zip(pieces, encode_pieces([p.encode() for p in pieces], self.vocabulary))).__getitem__
+        fresh = {u: b"".join(map(of_piece, found)) for u, found in units.items()}
+        known = self.units.get
         out = []
-        for part, head, tail in zip(parts, heads, tails):
+        for text in texts:
             ids = []
-            for k, (h, t) in enumerate(zip(head, tail)):
-                if k:
-                    ids.append(np.array([self.vocabulary.special[part[2 * k - 1]]], "<u4").tobytes())
-                ids += map(piece, first[h])
-                ids += map(unit, t)
+            for k, part in enumerate(self.parts(text)):
+                if k % 2:
+                    ids.append(np.array([self.vocabulary.special[part]], "<u4").tobytes())
+                else:
+                    ids += [fresh[u] if u in fresh else known(u) for u in self.split(part)]
             out.append(b"".join(ids))
+        for unit, ids in fresh.items():
+            self.units.keep(unit, ids)
         return out
 
 
-def _slices(texts: pa.Array) -> Iterator[list[str]]:
+def slices(texts: pa.Array) -> Iterator[list[str]]:
+    """Consecutive texts of about ``BATCH_BYTES`` characters; nulls become empty, and no text is cut."""
     held, size = [], 0
     for text in texts:
         held.append(text.as_py() or "")
@@ -194,28 +231,38 @@ def _slices(texts: pa.Array) -> Iterator[list[str]]:
         yield held
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids") -> DataFrame:
+def decode_ids(ids: bytes, vocabulary: Vocabulary) -> str:
+    """The text that token ids stand for; bytes that are not UTF-8 become U+FFFD."""
+    return b"".join(map(vocabulary.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text; null and empty texts have none.
 
-    Special tokens written out in a text are encoded as such. A column named ``output`` is replaced.
+    With ``decoded``, the text decoded from the ids is added under that name in the same step.
+    Special tokens written out in a text are encoded as such. Columns of these names are replaced.
     """
-    @F.arrow_udf("binary")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
+    key = uuid.uuid4().hex
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = kept_for_tasks(key, lambda: Encoder(vocabulary))
         for batch in batches:
-            yield pa.array([x for part in _slices(batch) for x in encoder.encode(part)], pa.binary())
+            ids = [x for texts in slices(batch) for x in encoder.encode(texts)]
+            back = [decode_ids(x, vocabulary) for x in ids] if decoded else [None] * len(ids)
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.string())], names=["ids", "decoded"])
 
-    return docs.withColumn(output, ids(F.col(text).cast("string")))
+    both = docs.select("*", coded(F.col(text).cast("string")).alias("_coded_text"))
+    columns = {output: F.col("_coded_text.ids")} | ({decoded: F.col("_coded_text.decoded")} if decoded else {})
+    return both.withColumns(columns).drop("_coded_text")
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
     """``docs`` with the text that token ids stand for; bytes that are not UTF-8 become U+FFFD."""
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        get = vocabulary.tokens.__getitem__
         for batch in batches:
-            yield pa.array([b"".join(map(get, np.frombuffer(x.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace") for x in batch],
-                           pa.string())
+            yield pa.array([decode_ids(x.as_py() or b"", vocabulary) for x in batch], pa.string())
 
     return docs.withColumn(output, texts(F.col(ids)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, jaccard, quality, rules, secrets, sharding, templates
+from . import alignment, bpe, chat, filters, jaccard, prefix_bpe, quality, rules, secrets, sharding, templates
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -67,11 +67,33 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Number of tokens of every document, with digests of its token ids and of the text decoded from them."""
     vocabulary = bpe.default_vocabulary()
-    coded = bpe.decode(bpe.encode(table(spark, base, "documents"), vocabulary), vocabulary)
+    coded = bpe.encode(table(spark, base, "documents").select("doc_id", "text"), vocabulary, decoded="decoded")
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def piece_encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Number of scored-piece tokens of every document, with digests of its token ids and of the text decoded from them."""
+    coded = prefix_bpe.encode(table(spark, base, "documents").select("doc_id", "text"), prefix_bpe.default_pieces())
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of two tokenizers aligned within every document, with how common their links are in all documents."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    found = alignment.align(docs, bpe.default_vocabulary(), prefix_bpe.default_pieces()).select("doc_id", "alignment.*")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    scored = alignment.score_links(found.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def filter_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five quality filters removes in every order of applying them, by language, with its Shapley share."""
+    return filters.audit(filters.failed_rows(table(spark, base, "documents"), table(spark, base, "labels"), part="lang"))
+
+
 def rotated_dialogues(spark: SparkSession, base: str) -> DataFrame:
     """Every dialogue from the perspective of each of its participants, with training masks."""
     return chat.rotate_perspectives(table(spark, base, "conversations"))

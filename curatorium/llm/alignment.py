@@ -9,6 +9,7 @@ shift. All pairs of tokens within a group are linked.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -17,9 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
+from sentencepiece import SentencePieceProcessor
 
-from . import bpe, prefix_bpe
+from .bpe import kept_for_tasks
+from .prefix_bpe import piece_bytes
+from .ranks import RankEncoder
 from .tables import written
+from .words import chunks
 
 SCHEMA = "struct<n_a: long, n_b: long, n_groups: long, n_links: long, groups: string, links: array<long>, times: array<long>>"
 FREQUENT = 1 << 17
@@ -70,29 +76,31 @@ NOTHING = Aligned(*(np.zeros(0, np.int64) for _ in range(4)))
 
 
 class Aligner:
-    """Encodes texts with both tokenizers and aligns them; ``a`` also gets the space that ``b`` puts before a text."""
-
-    def __init__(self, a: bpe.Vocabulary, b: prefix_bpe.Pieces):
-        self.encode_a, self.encode_b = bpe.Encoder(a._replace(special={})).encode, prefix_bpe.PrefixEncoder(b).encode
-        self.tokens_a, self.tokens_b = a.tokens, b.tokens
-        self.size_a, self.size_b = (np.fromiter(map(len, t), np.int64, len(t)) for t in (a.tokens, b.tokens))
-        self.names_a, self.names_b = (np.array([str(i) for i in range(len(t))], object) for t in (a.tokens, b.tokens))
-
-    def align(self, texts: list[str]) -> list[Aligned]:
-        """An alignment for each text; an empty one for empty texts and where the tokens' bytes are not the text's."""
-        out = []
-        for text, ids in zip(texts, self.encode_a([" " + t for t in texts])):
-            a, b = np.frombuffer(ids, "<u4").astype(np.int64), np.frombuffer(self.encode_b(text), "<i4").astype(np.int64)
-            whole = (" " + text).encode()
-            if not text or any(b"".join(map(tokens.__getitem__, x.tolist())) != whole for tokens, x in ((self.tokens_a, a), (self.tokens_b, b))):
-                out.append(NOTHING)
-                continue
-            begins_a, begins_b = np.ones(len(a), bool), np.ones(len(b), bool)
-            for i, k, j, m in irregular_groups(np.cumsum(self.size_a[a]).tolist(), np.cumsum(self.size_b[b]).tolist()):
-                begins_a[i + 1:k] = False
-                begins_b[j + 1:m] = False
-            out.append(Aligned(a, b, np.flatnonzero(begins_a), np.flatnonzero(begins_b)))
-        return out
+    """Encodes texts by token ranks (a) and a piece model (b) and aligns them; a also gets the space that b puts before a text."""
+
+    def __init__(self, ranks: dict[bytes, int], model: bytes):
+        self.encode_a = RankEncoder(ranks).encode
+        processor = SentencePieceProcessor(model_proto=model)
+        self.encode_b = processor.encode
+        self.tokens_a = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.tokens_a[i] = token
+        self.tokens_b = piece_bytes(processor)
+        self.size_a, self.size_b = (np.fromiter(map(len, t), np.int64, len(t)) for t in (self.tokens_a, self.tokens_b))
+        self.names_a, self.names_b = (np.array([str(i) for i in range(len(t))], object) for t in (self.tokens_a, self.tokens_b))
+
+    def align(self, text: str) -> Aligned:
+        """The alignment of a text; an empty one for an empty text and where the tokens' bytes are not the text's."""
+        a, b = self.encode_a(" " + text), self.encode_b(text)
+        whole = (" " + text).encode()
+        if not text or b"".join(map(self.tokens_a.__getitem__, a)) != whole or b"".join(map(self.tokens_b.__getitem__, b)) != whole:
+            return NOTHING
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        inner_a, inner_b = [], []
+        for i, k, j, m in irregular_groups(np.cumsum(self.size_a[a]).tolist(), np.cumsum(self.size_b[b]).tolist()):
+            inner_a += range(i + 1, k)
+            inner_b += range(j + 1, m)
+        return Aligned(a, b, *(np.delete(np.arange(len(ids)), inner) for ids, inner in ((a, inner_a), (b, inner_b))))
 
     def written_groups(self, x: Aligned) -> str:
         """``a1,a2|b1;a3|b2,b3``: the ids of each group."""
@@ -126,32 +134,39 @@ def links(x: Aligned) -> tuple[np.ndarray, np.ndarray]:
     return pairs, np.bincount(place, weights=times_a[left] * times_b[right]).astype(np.int64)
 
 
-def align(docs: DataFrame, a: bpe.Vocabulary, b: prefix_bpe.Pieces, text: str = "text", output: str = "alignment") -> DataFrame:
+def align(docs: DataFrame, ranks: dict[bytes, int], model: bytes, text: str = "text", output: str = "alignment") -> DataFrame:
     """``docs`` with the alignment of each whole text: numbers of tokens, groups and links, the groups' ids, and distinct links.
 
-    Null and empty texts have no tokens, nor do texts that either tokenizer changes. Special tokens
-    written out in a text are plain text. A column named ``output`` is replaced.
+    ``ranks`` are a byte-level vocabulary, ``model`` is the content of a piece model. Null and empty
+    texts have no tokens, nor do texts that either tokenizer changes. Special tokens written out in a
+    text are plain text. A column named ``output`` is replaced.
     """
     key = uuid.uuid4().hex
+    docs = docs.drop(output).withColumn(text, F.col(text).cast("string"))
 
-    @F.arrow_udf(SCHEMA)
-    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        aligner = bpe.kept_for_tasks(key, lambda: Aligner(a, b))
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = kept_for_tasks(key, lambda: Aligner(ranks, model))
         for batch in batches:
-            counts, groups, found = [], [], []
-            for texts in bpe.slices(batch):
-                for x in aligner.align(texts):
+            for part in chunks(batch, text):
+                counts, groups, found = [], [], []
+                for value in part.column(text):
+                    x = aligner.align(value.as_py() or "")
                     found.append(links(x))
                     counts.append((len(x.a), len(x.b), len(x.first_a), int(found[-1][1].sum())))
                     groups.append(aligner.written_groups(x))
-            ends = pa.array(np.cumsum([0, *(len(p) for p, _ in found)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *x]))) for x in zip(*found)] if found else [
-                pa.array([], pa.list_(pa.int64()))] * 2
-            numbers = np.array(counts, np.int64).reshape(-1, 4).T
-            yield pa.StructArray.from_arrays([*map(pa.array, numbers), pa.array(groups, pa.string()), *lists],
-                                             names=["n_a", "n_b", "n_groups", "n_links", "groups", "links", "times"])
-
-    return docs.withColumn(output, aligned(F.col(text).cast("string")))
+                ends = pa.array(np.cumsum([0, *(len(pairs) for pairs, _ in found)]), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x))) for x in zip(*found)]
+                new = pa.StructArray.from_arrays([*map(pa.array, np.array(counts, np.int64).T), pa.array(groups, pa.string()), *lists],
+                                                 names=["n_a", "n_b", "n_groups", "n_links", "groups", "links", "times"])
+                yield pa.RecordBatch.from_arrays([*part.columns, new], names=[*part.schema.names, output])
+
+    return docs.mapInArrow(aligned, StructType([*docs.schema.fields, StructField(output, DataType.fromDDL(SCHEMA))]))
+
+
+def read_model(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:
+    """The content of the piece model ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
 
 
 def score_links(aligned: DataFrame, links: str = "links", times: str = "times") -> DataFrame:

@@ -15,7 +15,6 @@ import json
 import os
 import uuid
 from collections.abc import Callable, Iterator
-from sys import getsizeof
 from typing import NamedTuple
 
 import numpy as np
@@ -27,29 +26,26 @@ from pyspark.sql import functions as F
 # The split pattern of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BATCH_BYTES = 4 << 20
-KNOWN_BYTES = 48 << 20
+KNOWN = 150_000
+LONGEST = 64
 
 
 class Memory(dict):
-    """Results of ``work`` by its argument, which are all forgotten once they take more than ``limit`` bytes."""
+    """Results of ``work`` by text, at most ``KNOWN`` of them and only for texts of up to ``LONGEST`` characters."""
 
-    def __init__(self, limit: int, work: Callable | None = None):
+    def __init__(self, work: Callable | None = None):
         super().__init__()
-        self.limit, self.size, self.work = limit, 0, work
+        self.work = work
 
-    def __missing__(self, key):
-        value = self.work(key)
-        self.keep(key, value)
-        return value
+    def __missing__(self, text: str):
+        found = self.work(text)
+        self.keep({text: found})
+        return found
 
-    def keep(self, key, value) -> None:
-        size = getsizeof(key) + getsizeof(value) + 100  # with its place in the table
-        if self.size + size > self.limit:
+    def keep(self, found: dict) -> None:
+        if len(self) + len(found) > KNOWN:
             self.clear()
-            self.size = 0
-        if size < self.limit // 16:
-            self.size += size
-            self[key] = value
+        self.update((text, x) for text, x in found.items() if len(text) <= LONGEST)
 
 
 _kept: dict[str, object] = {}
@@ -168,7 +164,7 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
 
 
 class Encoder:
-    """Encodes texts in batches and remembers the ids of words it has met, within a fixed number of bytes.
+    """Encodes texts in batches and remembers the ids of words it has met, within fixed bounds.
 
     A single space between two other signs always begins a piece, so texts are cut there first and
     each distinct unit is split into pieces once.
@@ -176,7 +172,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.units = Memory(KNOWN_BYTES)
+        self.units = Memory()
         self.find = regex.compile(PIECE).findall
         self.crowded = regex.compile(r"\s\s|^\s|\s$").search
         self.cut = regex.compile(r"(?<=\S) (?=\S)").split
@@ -213,8 +209,7 @@ class Encoder:
                 else:
                     ids += [fresh[u] if u in fresh else known(u) for u in self.split(part)]
             out.append(b"".join(ids))
-        for unit, ids in fresh.items():
-            self.units.keep(unit, ids)
+        self.units.keep(fresh)
         return out
 
 

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from .bpe import Memory, kept_for_tasks, slices
 
 SPACE = "▁"
-KNOWN_BYTES = 48 << 20
+KNOWN_PAIRS = 500_000
+NEVER = float("-inf")
 # Ways to cut texts, the finest first: letters and other signs, each with the spaces before them; words; not at all.
 UNITS = [regex.compile(pattern, regex.DOTALL).findall for pattern in (
     rf"{SPACE}*\p{{L}}+|{SPACE}*[^\p{{L}}{SPACE}]+|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", ".+")]
@@ -46,20 +47,47 @@ class Pieces(NamedTuple):
     tokens: list[bytes]
 
 
+def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """The bytes that each id of a model stands for in a text."""
+    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    tokens = [bytes([int(n[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
+    tokens[model.unk_id()] = " ⁇ ".encode()
+    return tokens
+
+
 def read_pieces(path: str) -> Pieces:
     """Read a BPE model with byte tokens that leaves texts as they are but for the space before them."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    byte_ids = [i for i in range(len(names)) if model.is_byte(i)]
-    sample = "  ﬁ Å\t ½  x "
+    every, tokens = range(model.get_piece_size()), piece_bytes(model)
+    byte_ids = sorted(filter(model.is_byte, every), key=tokens.__getitem__)
+    sample = "  ﬁ Å\t ½  x "
     if len(byte_ids) != 256 or model.decode(model.encode(sample)) != sample:
         raise ValueError(f"{path} changes texts or lacks byte tokens")
-    plain = {n: i for i, n in enumerate(names) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-    tokens = [b"" if model.is_control(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
-    tokens[model.unk_id()] = " ⁇ ".encode()
-    for i in byte_ids:
-        tokens[i] = bytes([int(names[i][3:5], 16)])
-    return Pieces(plain, {n: model.get_score(i) for n, i in plain.items()}, sorted(byte_ids, key=tokens.__getitem__), tokens)
+    plain = {model.id_to_piece(i): i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+    return Pieces(plain, {piece: model.get_score(i) for piece, i in plain.items()}, byte_ids, tokens)
+
+
+class Before(dict):
+    """Whether ``piece`` can follow each token; tried once for each."""
+
+    def __init__(self, piece: str, scores: dict[str, float]):
+        super().__init__()
+        self.piece, self.scores = piece, scores
+
+    def __missing__(self, token: str) -> bool:
+        """Merge the characters of both by score, the leftmost first, and see whether just these two are left."""
+        parts, score = [*token, *self.piece], self.scores.get
+        found = [score(a + b, NEVER) for a, b in pairwise(parts)]
+        while found and (best := max(found)) > NEVER:
+            k = found.index(best)
+            parts[k] += parts.pop(k + 1)
+            del found[k]
+            if k:
+                found[k - 1] = score(parts[k - 1] + parts[k], NEVER)
+            if k < len(found):
+                found[k] = score(parts[k] + parts[k + 1], NEVER)
+        self[token] = parts == ([token, self.piece] if token else [self.piece])
+        return self[token]
 
 
 class PrefixEncoder:
@@ -67,32 +95,19 @@ class PrefixEncoder:
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
-        self.units = Memory(KNOWN_BYTES, self.encode_unit)
-        self.fits = Memory(KNOWN_BYTES, self.splits_into)
+        self.units = Memory(self.encode_unit)
         self.cut = next(cut for cut in UNITS if all(len(cut(piece)) == 1 for piece in pieces.ids))
+        self.before = [Before(piece, pieces.scores) for piece in pieces.ids if len(piece) > 1]
         self.automaton = ahocorasick.Automaton()
-        for piece in pieces.ids:
-            if len(piece) > 1:
-                self.automaton.add_word(piece, (len(piece) - 1, piece))
+        for before in self.before:
+            self.automaton.add_word(before.piece, (len(before.piece) - 1, before.piece, before))
         self.automaton.make_automaton()
 
-    def splits_into(self, tokens: tuple[str, str]) -> bool:
-        """Whether merging the characters of both tokens by score, the leftmost first, ends in just these two."""
-        left, right = tokens
-        parts, scores = [*left, *right], self.pieces.scores
-        while True:
-            found = [(scores[a + b], -k) for k, (a, b) in enumerate(pairwise(parts)) if a + b in scores]
-            if not found:
-                return parts == ([left, right] if left else [right])
-            k = -max(found)[1]
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
-
     def encode_unit(self, unit: str) -> bytes:
         """Ids of a unit, as little-endian 32-bit integers."""
-        fits = self.fits
         last = ["", *unit]  # the last token of each prefix: a single character unless a longer piece fits
-        for end, (back, piece) in self.automaton.iter(unit):
-            if fits[last[end - back], piece]:
+        for end, (back, piece, fits) in self.automaton.iter(unit):
+            if fits[last[end - back]]:
                 last[end + 1] = piece
         ids, at, known = [], len(unit), self.pieces.ids
         while at:
@@ -104,6 +119,12 @@ class PrefixEncoder:
             at -= len(token)
         return array("i", reversed(ids)).tobytes()
 
+    def forget(self) -> None:
+        """Drop tried neighbours once there are many."""
+        if sum(map(len, self.before)) > KNOWN_PAIRS:
+            for before in self.before:
+                before.clear()
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as little-endian 32-bit integers."""
         return b"".join(map(self.units.__getitem__, self.cut(SPACE + text.replace(" ", SPACE)))) if text else b""
@@ -136,6 +157,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", output: str = "t
         for batch in batches:
             ids, back = [], []
             for texts in slices(batch):
+                encoder.forget()
                 ids += map(encoder.encode, texts)
                 back += (decode_ids(np.frombuffer(x, "<i4").tolist(), pieces) for x in ids[len(back):])
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4

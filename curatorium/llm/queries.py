@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import alignment, bpe, chat, filters, jaccard, prefix_bpe, quality, rules, secrets, sharding, templates
+from .ranks import read_ranks
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -83,7 +84,7 @@ def piece_encoded_documents(spark: SparkSession, base: str) -> DataFrame:
 def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of two tokenizers aligned within every document, with how common their links are in all documents."""
     docs = table(spark, base, "documents").select("doc_id", "text")
-    found = alignment.align(docs, bpe.default_vocabulary(), prefix_bpe.default_pieces()).select("doc_id", "alignment.*")
+    found = alignment.align(docs, read_ranks(), alignment.read_model()).select("doc_id", "alignment.*")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     scored = alignment.score_links(found.withColumn("groups_sha256", digest).drop("groups"))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -9,12 +9,13 @@ is reported as ``random``. Everything runs as column expressions.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .expressions import let, lookup
+from .expressions import let, lookup, running
 
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -25,6 +26,7 @@ KINDS = ("assign", "access", "hex", "random")
 FIRST, LETTERS = 32, 96  # printable ASCII; other characters count as the last one
 SCALE = 12
 PRIOR = 20
+BLOCK = 4096
 START = 10  # times that the random model has seen each letter before any sample
 
 
@@ -37,15 +39,11 @@ def matches(text: Column, pattern: str, value_group: int = 0) -> Column:
     found = F.arrays_zip(F.regexp_extract_all(text, regex, F.lit(0)).alias("whole"),
                          F.regexp_extract_all(text, regex, F.lit(value_group)).alias("value"),
                          F.split(text, pattern, -1).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
-
-    def add(done: Column, m: Column) -> Column:
-        begin = done["at"] + F.char_length(m["gap"])
-        end = begin + F.char_length(m["whole"])
-        return F.struct(end.alias("at"), F.array_append(done["spans"], F.struct(begin.alias("start"), end.alias("end"), m["value"].alias("value"))).alias("spans"))
-
-    spans = F.aggregate(F.filter(found, lambda m: m["whole"].isNotNull()), start, add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(start["spans"])
+    reach = lambda m: F.transform(m, lambda x: F.char_length(x["gap"]) + F.char_length(x["whole"]))
+    spans = let(F.filter(found, lambda m: m["whole"].isNotNull()), lambda m: let(
+        running(reach(m), lambda size, before: size + F.coalesce(before, F.lit(0))),
+        lambda ends: F.transform(m, lambda x, i: F.struct((F.get(ends, i) - F.char_length(x["whole"])).alias("start"), F.get(ends, i).alias("end"), x["value"].alias("value")))))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
 def known_secrets(text: Column) -> dict[str, Column]:
@@ -110,7 +108,8 @@ def random_words(text: Column, ratios: np.ndarray, cut: float = 0.5) -> Column:
 def find_secrets(docs: DataFrame, ratios: np.ndarray, text: str = "text", output: str = "secrets") -> DataFrame:
     """``docs`` with an array of ``(start, kind, end)`` for all secrets, by start and kind.
 
-    ``kind`` is the position in ``KINDS``. Random words that overlap a known secret are left out.
+    ``kind`` is the position in ``KINDS``. Random words are sought outside the known secrets, so what
+    is left of a word beside one is judged by itself.
     Null and empty texts have no secrets. A column named ``output`` is replaced.
     """
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
@@ -118,10 +117,8 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, text: str = "text", output
     def numbered(spans: Column, kind: int) -> Column:
         return F.transform(spans, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
 
-    known = F.concat(*(numbered(spans, k) for k, spans in enumerate(known_secrets(whole).values())))
-    words = numbered(random_words(whole, ratios), len(KINDS) - 1)
-    spans = let(known, lambda base: F.concat(base, F.filter(words, lambda w: ~F.exists(
-        base, lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))))
+    known = F.array_sort(F.concat(*(numbered(spans, k) for k, spans in enumerate(known_secrets(whole).values()))))
+    spans = let(known, lambda base: F.concat(base, numbered(random_words(_covered(whole, base), ratios), len(KINDS) - 1)))
     return docs.withColumn(output, F.array_sort(spans))
 
 
@@ -131,14 +128,31 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every span replaced by ``mark``; overlapping spans become one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+def _replaced(text: Column, spans: Column, fill: Callable[[Column, Column, Column], Column]) -> Column:
+    """``text`` with ``fill(start, end, covered)`` for each of the sorted spans, ``covered`` being where earlier spans end.
+
+    The text is cut into blocks first, so that each part is found without reading the text from its start.
+    """
+    def rebuilt(blocks: Column, ends: Column) -> Column:
+        def part(begin: Column, end: Column) -> Column:
+            first, last = (F.floor(x / BLOCK).cast("int") for x in (begin, end))
+            near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.when(end > begin, F.substring(near, begin - first * BLOCK + 1, end - begin)).otherwise("")
 
-    def cut(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        parts = F.when(s["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(gap, F.lit(mark))))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.alias("parts"))
+        covered = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+        parts = F.transform(spans, lambda s, i: F.concat(part(covered(i), s["start"]), fill(s["start"], s["end"], covered(i))))
+        return F.concat(F.array_join(parts, ""), part(covered(F.size(ends)), F.char_length(text)))
 
-    whole = F.aggregate(spans, start, cut, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.char_length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    furthest = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, let(cut, lambda blocks: let(furthest, lambda ends: rebuilt(blocks, ends)))).otherwise(text)
+
+
+def _covered(text: Column, spans: Column) -> Column:
+    """``text`` with a space for each character of a span."""
+    return _replaced(text, spans, lambda start, end, covered: F.repeat(F.lit(" "), end - F.greatest(start, covered)))
+
+
+def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """``text`` with every span replaced by ``mark``; overlapping spans become one."""
+    return _replaced(text, spans, lambda start, end, covered: F.when((start >= covered), F.lit(mark)).otherwise(""))

@@ -9,6 +9,8 @@ block, and each block is put in random order. Every order of all rows is equally
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,25 +19,74 @@ from pyspark.sql.window import Window
 
 from .tables import written
 
-EXACT_LIMIT = 10**9
+SMALL = np.array([math.lgamma(k + 1) - k * math.log(k) + k if k else 0.0 for k in range(16)])
+
+
+def _rest(x: np.ndarray) -> np.ndarray:
+    """``log(x!) - x log(x) + x`` without loss for large ``x``."""
+    y = np.maximum(x, 16).astype(float)
+    series = 0.5 * np.log(2 * np.pi * y) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+    return np.where(x < 16, SMALL[np.minimum(x, 15)], series)
+
+
+def _deviance(x: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """``x log(x / mean) + mean - x`` without loss where both are close."""
+    t = (x - mean) / mean
+    near = np.where(abs(t) < 0.01, t, 0)
+    series = sum((-near) ** k / (k * (k - 1)) for k in range(2, 9))
+    far = (1 + t) * np.log1p(np.maximum(t, -1 + 1e-300), where=t > -1, out=np.zeros_like(t)) - t
+    return mean * np.where(abs(t) < 0.01, series, far)
+
+
+def log_chance(x: np.ndarray, good: np.ndarray, bad: np.ndarray, take: np.ndarray) -> np.ndarray:
+    """Log-probability that ``take`` draws without replacement hold ``x`` good ones.
+
+    The four counts of the table are compared with their means, so sizes beyond 10**9 lose no precision.
+    """
+    total = good + bad
+    cells = [(x, good, take), (good - x, good, total - take), (take - x, bad, take), (bad - take + x, bad, total - take)]
+    margins = _rest(good) + _rest(bad) + _rest(take) + _rest(total - take) - _rest(total)
+    return margins - sum(_deviance(n.astype(float), side * (part / total)) + _rest(n) for n, side, part in cells)
+
+
+def hypergeometric(rng: np.random.Generator, good: np.ndarray, bad: np.ndarray, take: np.ndarray) -> np.ndarray:
+    """Good ones among ``take`` draws without replacement, for arrays of any sizes, by exact rejection.
+
+    Log-concave laws lie below a flat top of the mode's height with exponential tails.
+    """
+    low, high = np.maximum(0, take - bad), np.minimum(good, take)
+    out, open_ = low.copy(), np.flatnonzero(low < high)
+    mode = ((take + 1).astype(object) * (good + 1) // (good + bad + 2)).astype(np.int64)
+    top = np.zeros(len(out))
+    top[open_] = log_chance(*(v[open_] for v in (mode, good, bad, take)))
+    while len(open_):
+        peak, n = np.exp(top[open_]), len(open_)
+        width = 1 + peak / 2
+        flat = rng.random(n) <= width / (1 + width)
+        far = np.where(flat, rng.random(n) * width, width + rng.exponential(size=n)) / peak
+        x = mode[open_] + np.where(rng.random(n) < 0.5, -1, 1) * np.rint(far).astype(np.int64)
+        inside = np.flatnonzero((x >= low[open_]) & (x <= high[open_]))
+        at = open_[inside]
+        bound = np.log(rng.random(len(at))) + np.minimum(0, (width - peak * far)[inside])
+        taken = bound <= log_chance(x[inside], good[at], bad[at], take[at]) - top[at]
+        out[at[taken]] = x[inside[taken]]
+        open_ = np.setdiff1d(open_, at[taken], assume_unique=True)
+    return out
 
 
 def draw(rng: np.random.Generator, sizes: np.ndarray, take: int) -> np.ndarray:
     """How many of ``take`` rows, drawn without replacement, come from each block of ``sizes`` rows.
 
-    From ``EXACT_LIMIT`` rows on, beyond the exact sampler's range, each count is drawn from the
-    normal limit of its law; the counts still add up exactly.
+    The blocks are halved again and again, and each half gets its hypergeometric share.
     """
-    total = int(sizes.sum())
-    if total < EXACT_LIMIT:
-        return rng.multivariate_hypergeometric(sizes, take, method="marginals")
-    out = np.zeros(len(sizes), np.int64)
-    for k, size in enumerate(sizes.tolist()):
-        rest, share = total - size, take / max(total, 1)
-        spread = (size * share * (1 - share) * rest / max(total - 1, 1)) ** 0.5
-        out[k] = min(max(round(rng.normal(size * share, spread)), take - rest, 0), size, take)
-        total, take = rest, take - int(out[k])
-    return out
+    levels = [np.concatenate([sizes, np.zeros((1 << max(len(sizes) - 1, 0).bit_length()) - len(sizes), np.int64)])]
+    while len(levels[-1]) > 1:
+        levels.append(levels[-1].reshape(-1, 2).sum(axis=1))
+    counts = np.array([take], np.int64)
+    for level in levels[-2::-1]:
+        left = hypergeometric(rng, level[::2], level[1::2], counts)
+        counts = np.column_stack([left, counts - left]).ravel()
+    return counts[:len(sizes)]
 
 
 def sent(rows: np.ndarray, blocks: np.ndarray, partition: int, seed: int) -> np.ndarray:

@@ -8,31 +8,27 @@ one committed attempt for each batch, so a batch that failed halfway or ran twic
 
 from __future__ import annotations
 
-import base64
-import os
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .ranks import RankEncoder, read_ranks
+
 GROUP = ("source", "lang", "tokenizer")
 DELTAS = "batch string, attempt string, source string, lang string, tokenizer string, documents long, tokens long"
 COMMITS = "batch string, attempt string"
-# The split pattern that belongs to the rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def token_count(text: Column, tokenizer: str = "byte_bpe_50k", folder: str | None = None) -> Column:
     """Number of tokens of each whole text by a rank file in ``folder`` (by default ``TOKENIZER_DIR``); null and empty texts have 0."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{tokenizer}.tiktoken"), "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    ranks = read_ranks(tokenizer, folder)
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tiktoken.Encoding(tokenizer, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encode = RankEncoder(ranks).encode
         for batch in batches:
             yield pa.array([len(encode(t.as_py() or "")) for t in batch], pa.int64())
 

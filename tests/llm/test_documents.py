@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
@@ -78,6 +79,19 @@ def test_communication_matrix_has_its_margins():
     assert huge.sum() == 10**9 and abs(huge[0] - 2 / 3 * 10**9) < 10**6
 
 
+def test_draws_follow_the_exact_law():
+    rng, n = np.random.default_rng(7), 40_000
+    for good, bad, take in ((6, 9, 7), (3, 40, 20), (30, 20, 45)):
+        found = Counter(sharding.hypergeometric(rng, *(np.full(n, v) for v in (good, bad, take))).tolist())
+        law = {k: comb(good, k) * comb(bad, take - k) / comb(good + bad, take) for k in range(max(0, take - bad), min(good, take) + 1)}
+        assert found.keys() <= law.keys()
+        assert all(abs(found[k] - n * p) < 5 * (n * p * (1 - p)) ** 0.5 + 1 for k, p in law.items())
+        assert np.allclose([float(sharding.log_chance(*(np.array([v]) for v in (k, good, bad, take)))[0]) for k in law], np.log([*law.values()]))
+    huge = sharding.hypergeometric(rng, *(np.full(n, v * 10**11) for v in (4, 6, 5)))
+    spread = (5e11 * 0.4 * 0.6 * 0.5) ** 0.5
+    assert abs(huge.mean() - 2e11) < 5 * spread / n**0.5 and abs(huge.std() / spread - 1) < 0.02
+
+
 def test_rule_counts_equal_a_plain_reading(docs, empty):
     for r in rules.measure(docs).collect():
         w, text = words(r.text), r.text or ""
@@ -113,6 +127,16 @@ def test_known_secrets_equal_a_plain_scan(docs, empty):
     assert secrets.find_secrets(empty, np.zeros(secrets.LETTERS**2)).count() == 0
 
 
+def test_texts_with_very_many_secrets(spark):
+    # Made-up strings: 100,000 long hexadecimal ones, and a random word that runs on after a known secret.
+    text = "".join(f"{k:032x}\n" for k in range(100_000)) + "é AKIA" + "Q7" * 9 + "/" + "x" * 40
+    found = secrets.find_secrets(spark.createDataFrame([(text,)], "text string"), np.ones(secrets.LETTERS**2))
+    spans, clean = found.select("secrets", secrets.redact(F.col("text"), F.col("secrets"))).first()
+    key = 33 * 100_000 + 2
+    assert [tuple(s) for s in spans] == [*((33 * k, 2, 33 * k + 32) for k in range(100_000)), (key, 1, key + 22), (key + 22, 3, key + 63)]
+    assert clean == "[secret]\n" * 100_000 + "é [secret][secret]"
+
+
 def test_markov_models_tell_random_strings_from_names(spark):
     rng = np.random.default_rng(5)
     letters = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))

@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from curatorium.llm import alignment, bpe, filters, prefix_bpe
+from curatorium.llm.ranks import LONG_RUN, RankEncoder, read_ranks
 
 SCHEMA = "doc_id long, text string, lang string, decoded string, token_ids string, n_best string"
 TEXTS = [None, "", " ", "  a  b ", "\n\n\ta", "▁x ▁", "ﬁ Å é́ x\0y \U0001F600 　z", "<s>x</s><unk> <0x41><|endoftext|>", "a" * 3000, " " * 3000,
@@ -75,7 +76,7 @@ def plain_alignment(text, library):
 
 def test_alignment_and_link_scores_equal_a_plain_reading(docs, empty, library, monkeypatch):
     monkeypatch.setattr(alignment, "FREQUENT", 30)  # some pairs are sent to all tasks, others shuffled
-    args = bpe.default_vocabulary(), prefix_bpe.default_pieces()
+    args = read_ranks(), alignment.read_model()
     aligned = alignment.align(docs, *args).select("doc_id", "text", "alignment.*")
     scored = alignment.score_links(aligned).collect()
     plain = [plain_alignment(r.text or "", library) for r in scored]
@@ -147,3 +148,11 @@ def test_filter_audit_equals_running_every_order(spark, empty):
     assert got.keys() == want.keys()
     assert all([*r[3:9]] == want[k] and r.shapley == shares[k[0], k[1][k[2] - 1]] for k, r in got.items())
     assert filters.audit(filters.failed_rows(empty, spark.createDataFrame([], "doc_id long, quality int, toxic int"), "lang")).count() == 0
+
+
+def test_very_long_white_space_is_counted_exactly():
+    encode, spaces = RankEncoder(read_ranks()).encode, " " * 1_200_000
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("a b" + " \n" * LONG_RUN + "c d", " " * (LONG_RUN + 5), "\n" * LONG_RUN + "x" + "\u3000 " * LONG_RUN + "\ty"):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encode("one" + spaces + "two") == [*encode("one"), *[encode(" ")[0]] * (len(spaces) - 1), *encode(" two")]

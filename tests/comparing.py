@@ -50,8 +50,9 @@ def assert_same(df, con, sql, expect_rows=True):
     got, want = spark_rows(df), duck_rows(con, sql)
     if expect_rows:
         assert want, "reference query returned no rows"
-    missing = [r for r in want if r not in set(got)]
-    extra = [r for r in got if r not in set(want)]
+    in_got, in_want = set(got), set(want)
+    missing = [r for r in want if r not in in_got]
+    extra = [r for r in got if r not in in_want]
     assert got == want, f"{len(got)} vs {len(want)} rows; missing {missing[:3]}; extra {extra[:3]}"
 
 

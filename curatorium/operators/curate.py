@@ -157,15 +157,6 @@ def apply_edits(page_text: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.select("page_id", text.alias("text"), changed.alias("changed"))
 
 
-def next_revisions(applied: DataFrame, plan: DataFrame, first_rev_id: int, as_of, user: str) -> DataFrame:
-    """Revision rows for changed pages, numbered from ``first_rev_id`` in page order within partitions."""
-    changed = applied.where("changed").select("page_id").join(plan.select("page_id", "comment"), "page_id")
-    return changed.select(
-        (F.lit(first_rev_id) + F.monotonically_increasing_id()).alias("rev_id"),
-        F.col("page_id").alias("rev_page"), F.lit(as_of).cast("timestamp").alias("rev_timestamp"),
-        F.lit(user).alias("rev_user_text"), F.col("comment").alias("rev_comment"), F.lit(False).alias("rev_minor"))
-
-
 # Title of a JPEG that carries an accession number such as ``_(N123)``.
 ACCESSION_IN_TITLE = r"_\(N\d+\)"
 TIFF_SUFFIXES = ("_original.tif", "_original.tiff")

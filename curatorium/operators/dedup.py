@@ -274,6 +274,12 @@ def duplicate_tag_plan(kept: DataFrame, wiki_page: DataFrame, page_text: DataFra
                         F.lit(f"Tagging exact duplicate ({marker})").alias("comment"))
 
 
+def tag_duplicates(image: DataFrame, wiki_page: DataFrame, page_text: DataFrame, revision: DataFrame) -> DataFrame:
+    """The tagging plan for all files with equal hashes whose pages don't name each other."""
+    kept = exclude_linked(duplicate_groups(image), wiki_page, page_text)
+    return duplicate_tag_plan(kept, wiki_page, page_text, revision)
+
+
 def blocked_duplicate_tag_plan(labelled: DataFrame, wiki_page: DataFrame, page_text: DataFrame,
                                revision: DataFrame, marker: str = "dup-hash-tag",
                                category: str = "Duplicates_within_block") -> DataFrame:

@@ -75,13 +75,13 @@ def mark_new(named: DataFrame, wiki_page: DataFrame) -> DataFrame:
             .withColumn("is_new", F.col("_known").isNull()).drop("_t", "_known"))
 
 
-def feed_frontier(entries: DataFrame, marked: DataFrame) -> DataFrame:
+def feed_frontier(pages: DataFrame, entries: DataFrame, marked: DataFrame) -> DataFrame:
     """``(year, page, position, self_link)``: new entries on the pages before each year's first
-    page with nothing new. The per-page flags are one aggregation; the frontier is a
+    page with nothing new, a page without entries among them. The per-page flags are one aggregation; the frontier is a
     per-year minimum over pages, so no window spans a whole year's entries."""
     entry_new = marked.groupBy("url", "position").agg(F.max(F.col("is_new").cast("int")).alias("_new"))
     flagged = entries.join(entry_new, ["url", "position"], "left")
-    per_page = (flagged.groupBy("year", "page")
+    per_page = (flagged.select("year", "page", "_new").union(pages.select("year", "page", F.lit(0))).groupBy("year", "page")
                 .agg(F.max(F.coalesce(F.col("_new"), F.lit(0))).alias("_page_new")))
     frontier = per_page.where(F.col("_page_new") == 0).groupBy("year").agg(F.min("page").alias("_frontier"))
     return (flagged.where(F.col("_new") == 1).join(frontier, "year", "left")

@@ -226,6 +226,25 @@ def exclude_known_ids(records: DataFrame, mentions: DataFrame, key: str, max_hit
     return records.join(hits, key, "left_anti")
 
 
+def photo_id_mentions(photo: DataFrame, wiki_page: DataFrame, page_text: DataFrame, new_page: DataFrame) -> DataFrame:
+    """``(id, hits, keep)``: how many catalog files mention each photo's id in their title or text.
+
+    A mention is a whole run of digits. Runs are taken from all titles and texts, and those as long as
+    some id are joined with the ids, so only mentions of known photos meet their file pages.
+    """
+    ids = photo.select("id").distinct()
+    shortest, longest = ids.agg(F.min(F.length("id")), F.max(F.length("id"))).first()
+    is_file = F.col("page_namespace") == NS_FILE
+    new = new_page.where(is_file)
+    written = (wiki_page.where(is_file).select("page_id", F.col("page_title").alias("s")).union(page_text.select("page_id", "text"))
+               .union(new.select("page_id", F.concat_ws(" ", "page_title", "text"))))
+    runs = (written.select("page_id", F.explode(F.array_distinct(F.regexp_extract_all("s", F.lit("[0-9]+"), F.lit(0)))).alias("id"))
+            .where(F.length("id").between(shortest or 0, longest or 0)))
+    files = wiki_page.where(is_file).select("page_id").union(new.select("page_id"))
+    hits = runs.join(ids, "id").join(files, "page_id", "left_semi").groupBy("id").agg(F.count_distinct("page_id").alias("hits"))
+    return ids.join(hits, "id", "left").select("id", F.coalesce("hits", F.lit(0)).alias("hits"), F.col("hits").isNull().alias("keep"))
+
+
 def run_summary(outcomes: DataFrame, outcome: str = "outcome") -> DataFrame:
     """``(outcome, n)``: records per outcome ('accepted' or a reject reason)."""
     return outcomes.groupBy(outcome).agg(F.count(F.lit(1)).alias("n"))

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import validate
+from ..operators import tree, validate
 from ..session import work_path
 from ..sources.catalog import CATALOG_TABLES, Catalog
 
@@ -31,3 +31,9 @@ def load_and_validate(spark: SparkSession, base: str, out: str) -> DataFrame:
 
 def catalog_load_validate(spark: SparkSession, base: str) -> DataFrame:
     return load_and_validate(spark, base, work_path(spark, "catalog"))
+
+
+def category_tree_issues(spark: SparkSession, base: str) -> DataFrame:
+    """Categories in cycles, members of redirected categories, and members of categories without a page."""
+    cat = Catalog(spark, base)
+    return tree.category_tree_issues(cat.wiki_page, cat.page_text, cat.categorylinks, cat.new_page)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import dedup
 from ..sources.catalog import Catalog
+from .curation import written_plan
 
 MAX_BLOCK = 9900  # files in a block that one review run takes on
 
@@ -56,15 +57,13 @@ def exclude_linked(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_tag_plan(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalog(spark, base)
-    groups = dedup.duplicate_groups(cat.image)
-    kept = dedup.exclude_linked(groups, cat.wiki_page, cat.page_text)
-    return dedup.duplicate_tag_plan(kept, cat.wiki_page, cat.page_text, cat.revision)
+    return written_plan(dedup.tag_duplicates(cat.image, cat.wiki_page, cat.page_text, cat.revision), "duplicate-tags")
 
 
 def blocked_duplicate_tag_plan(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalog(spark, base)
     labelled = dedup.dual_hash_groups(cat.wiki_page, cat.page_text, cat.image, max_files=MAX_BLOCK)
-    return dedup.blocked_duplicate_tag_plan(labelled, cat.wiki_page, cat.page_text, cat.revision)
+    return written_plan(dedup.blocked_duplicate_tag_plan(labelled, cat.wiki_page, cat.page_text, cat.revision), "block-duplicate-tags")
 
 
 def skipped_blocks(spark: SparkSession, base: str) -> DataFrame:

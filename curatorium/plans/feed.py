@@ -16,8 +16,12 @@ MANIFEST_COMMENT = "Batch upload of harbour orders"
 RESUME_AT = 45
 
 
+def pages(cat: Catalog) -> DataFrame:
+    return src.good_pages(src.latest_feed_pages(cat.payload))
+
+
 def entries(cat: Catalog) -> DataFrame:
-    return src.feed_entries(src.good_pages(src.latest_feed_pages(cat.payload)))
+    return src.feed_entries(pages(cat))
 
 
 def feed_entries(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +49,7 @@ def build_feed_filenames(spark: SparkSession, base: str) -> DataFrame:
 def _frontier(cat: Catalog) -> tuple[DataFrame, DataFrame, DataFrame]:
     e = entries(cat)
     marked = ops.mark_new(ops.named_renditions(e), cat.wiki_page)
-    return e, marked, ops.feed_frontier(e, marked)
+    return e, marked, ops.feed_frontier(pages(cat), e, marked)
 
 
 def feed_frontier(spark: SparkSession, base: str) -> DataFrame:

@@ -40,4 +40,4 @@ def feed_incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalog(spark, base)
     table = incremental.ingest_feed(spark, base, cat.wiki_page, work_path(spark, "feed-manifest"),
                                     work_path(spark, "feed-checkpoint"))
-    return table.read().drop("batch_id")
+    return incremental.first_sightings(table)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import curate, ingest, render
+from ..sources import responses
 from ..sources.catalog import Catalog
 
 MANIFEST_COMMENT = "Batch upload of photos from the photo archive"
@@ -79,6 +80,21 @@ def clean_markup(spark: SparkSession, base: str) -> DataFrame:
     return photos.select("id", ingest.clean_markup("description").alias("clean_description"))
 
 
+def assemble_records(spark: SparkSession, base: str) -> DataFrame:
+    """One wide record for each photo that the raw API answers describe."""
+    return responses.assemble_records(Catalog(spark, base).photo_response)
+
+
+def unusable_photo_answers(spark: SparkSession, base: str) -> DataFrame:
+    """API answers about photos that failed or are malformed, with the reason."""
+    return responses.unusable_answers(Catalog(spark, base).photo_response)
+
+
+def exclude_known_photo_ids(spark: SparkSession, base: str) -> DataFrame:
+    cat = Catalog(spark, base)
+    return ingest.photo_id_mentions(cat.photo, cat.wiki_page, cat.page_text, cat.new_page)
+
+
 def outcomes(cat: Catalog) -> DataFrame:
     """``(id, filename, outcome, duplicate_of)`` for every distinct photo."""
     photos = prepared(cat.photo)
@@ -110,7 +126,8 @@ def render_descriptions(spark: SparkSession, base: str) -> DataFrame:
 def photo_ingest_manifest(spark: SparkSession, base: str, batch_id: int = 1) -> DataFrame:
     """``(batch_id, id, source, filename, description, comment, outcome)`` for every photo.
 
-    Accepted photos carry their original-size URL as ``source`` and a rendered description;
+    Accepted photos carry their original-size URL as ``source`` and a rendered description; a photo whose
+    id some catalog file mentions is rejected as ``known_id``;
     rejected ones keep their reason in ``outcome`` and have neither, so a run's manifest
     accounts for every listed photo.
     """
@@ -118,7 +135,10 @@ def photo_ingest_manifest(spark: SparkSession, base: str, batch_id: int = 1) ->
     photos = prepared(cat.photo)
     cats = curate.suggest_categories(cat.photo, cat.wiki_page, cat.page_text)
     accepted = F.col("outcome") == "accepted"
-    return (photos.join(outcomes(cat).select("id", "outcome"), "id").join(cats, "id", "left")
+    known = exclude_known_photo_ids(spark, base).where("NOT keep").select("id", F.lit("known_id").alias("mentioned"))
+    judged = (outcomes(cat).select("id", "outcome").join(known, "id", "left")
+              .select("id", F.when(accepted, F.coalesce("mentioned", "outcome")).otherwise(F.col("outcome")).alias("outcome")))
+    return (photos.join(judged, "id").join(cats, "id", "left")
             .select(F.lit(batch_id).cast("long").alias("batch_id"), "id",
                     F.when(accepted, F.get(F.col("sizes"), F.size("sizes") - 1)["source"]).alias("source"),
                     "filename",

@@ -47,6 +47,10 @@ SCHEMAS: dict[str, T.StructType] = {
                       ("modified", TS)),
     "upload_attempt": _struct(("batch_id", L), ("filename", S), ("attempt", I), ("code", S), ("message", S),
                               ("attempted_at", TS)),
+    "new_page": _struct(("page_id", L), ("page_namespace", I), ("page_title", S), ("text", S), ("redirect_to", S),
+                        ("categories", T.ArrayType(S)), ("created_at", TS)),
+    "photo_response": _struct(("photo_id", S), ("method", S), ("body", S), ("fetched_at", TS)),
+    "album_media": _struct(("thumb", S), ("sha1", S), ("size", L), ("landed_at", TS)),
 }
 
 CATALOG_TABLES = ("wiki_page", "categorylinks", "revision", "image", "globalimagelinks")

@@ -16,7 +16,7 @@ from ..functions import underscored
 from ..operators import feed as feed_ops
 from ..operators import ingest, reports
 from ..sources import feed as feed_src
-from ..sources.catalog import NS_FILE, SCHEMAS, latest_payloads
+from ..sources.catalog import NS_FILE, SCHEMAS
 from . import BatchTable, run_available, stream_table
 
 SCREEN_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("reject_reason", T.StringType())])
@@ -80,32 +80,42 @@ def current_counts(table: BatchTable) -> DataFrame:
 
 
 FEED_MANIFEST_SCHEMA = T.StructType([T.StructField("filename", T.StringType()), T.StructField("href", T.StringType()),
-                                     T.StructField("self_link", T.StringType())])
+                                     T.StructField("self_link", T.StringType()),
+                                     T.StructField("fetched_at", T.TimestampType())])
 
 
 def ingest_feed(spark: SparkSession, base: str, wiki_page: DataFrame, out: str, checkpoint: str,
                 max_files_per_trigger: int = 1) -> BatchTable:
-    """Streamed feed ingest: each micro-batch adds the renditions whose file name is neither a
-    catalog file nor already in an earlier batch; a name's first sighting (by fetch time) wins.
+    """Streamed feed ingest: each micro-batch adds the renditions whose file name no catalog file has.
 
-    The catalog is a static table; earlier batches are read back from the output, and each
-    batch overwrites only its own partition, so a replay or restart adds nothing twice.
+    A name seen again is added again only if that fetch is earlier than all before, as files may
+    arrive out of order; ``first_sightings`` reads one row per name. The catalog is a static table,
+    earlier batches are read back from the output, and each batch overwrites only its own partition,
+    so a replay or restart adds nothing twice.
     """
     table = BatchTable(spark, out, FEED_MANIFEST_SCHEMA)
     files = wiki_page.where(F.col("page_namespace") == NS_FILE).select(F.col("page_title").alias("_t"))
     stream = stream_table(spark, base, "payload", max_files_per_trigger).where(F.col("source") == "feed")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        pages = feed_src.good_pages(feed_src.parse_pages(latest_payloads(df, tie="longest")))
-        named = feed_ops.named_renditions(feed_src.feed_entries(pages))
-        entries = feed_src.feed_entries(pages).select("url", "position", "fetched_at")
-        first = (named.join(entries, ["url", "position"])
-                 .groupBy("filename").agg(F.min(F.struct("fetched_at", "url", "position", "ordinal", "href",
-                                                         "self_link")).alias("s"))
-                 .select("filename", F.col("s.href").alias("href"), F.col("s.self_link").alias("self_link")))
-        fresh = (first.withColumn("_t", underscored("filename")).join(files, "_t", "left_anti").drop("_t")
-                 .join(table.before(batch_id).select("filename"), "filename", "left_anti"))
+        # Every fetch counts as a page of its own, also of the same address.
+        fetches = df.distinct().withColumn("url", F.concat_ws(" ", "url", F.col("fetched_at").cast("string"), F.xxhash64("body").cast("string")))
+        entries = feed_src.feed_entries(feed_src.good_pages(feed_src.parse_pages(fetches)))
+        seen = _earliest(feed_ops.named_renditions(entries).join(entries.select("url", "position", "fetched_at"), ["url", "position"]))
+        known = table.before(batch_id).groupBy("filename").agg(F.min("fetched_at").alias("_known"))
+        fresh = (seen.withColumn("_t", underscored("filename")).join(files, "_t", "left_anti").join(known, "filename", "left")
+                 .where("_known IS NULL OR fetched_at < _known").drop("_t", "_known"))
         table.write(fresh, batch_id)
 
     run_available(stream, handle, checkpoint)
     return table
+
+
+def _earliest(sightings: DataFrame) -> DataFrame:
+    first = sightings.groupBy("filename").agg(F.min(F.struct("fetched_at", "href", "self_link")).alias("s"))
+    return first.select("filename", "s.href", "s.self_link", "s.fetched_at")
+
+
+def first_sightings(table: BatchTable) -> DataFrame:
+    """``(filename, href, self_link)`` of each name's earliest fetch."""
+    return _earliest(table.read()).drop("fetched_at")

@@ -11,31 +11,34 @@ from pyspark.sql import functions as F
 from .expressions import lookup
 
 BITS = 1 << 19
+MOST = 1 << 24
 
 
-def _positions(value: Column) -> list[Column]:
-    return [F.pmod(value, F.lit(BITS)), F.pmod(F.shiftright(value, 32), F.lit(BITS))]
+def bits_for(n_keys: int) -> int:
+    """Bits that let about one in sixty other values through, within ``BITS`` and ``MOST``."""
+    return min(max(BITS, 1 << (16 * n_keys).bit_length()), MOST)
 
 
-def membership(keys: DataFrame, column: str, inside_loops: bool = False) -> Callable[[Column], Column]:
+def membership(keys: DataFrame, column: str, inside_loops: bool = False, bits: int = BITS) -> Callable[[Column], Column]:
     """A condition that holds for every value of ``keys[column]`` (a 64-bit hash) and few others.
 
-    Each key sets two bits. Whatever the number of keys, ``BITS`` bits reach the driver and the
-    tasks; a fuller bitmap only lets more rows through to the join that follows. The bitmap is a
-    scalar subquery, which keeps it out of plan texts, or with ``inside_loops`` a literal, which
-    functions over array elements can read.
+    Each key sets two bits. Whatever the number of keys, ``bits`` bits (a power of two) reach the
+    driver and the tasks; a fuller bitmap only lets more rows through to the join that follows. The
+    bitmap is a scalar subquery, which keeps it out of plan texts, or with ``inside_loops`` a literal,
+    which functions over array elements can read.
     """
-    bits = keys.where(F.col(column).isNotNull()).select(F.explode(F.array(*_positions(F.col(column)))).alias("bit"))
-    cells = (bits.select(F.floor(F.col("bit") / 4).cast("int").alias("cell"), (F.col("bit") % 4).cast("int").alias("at"))
+    # Four bits a byte, offset by 64: each byte is an ASCII character.
+    places = lambda value: [(F.shiftright(v, 2).bitwiseAND(F.lit(bits // 4 - 1)), v.bitwiseAND(F.lit(3)).cast("int")) for v in (value, F.shiftright(value, 32))]
+    marks = F.array(*(F.struct(cell.cast("int").alias("cell"), at.alias("at")) for cell, at in places(F.col(column))))
+    cells = (keys.where(F.col(column).isNotNull()).select(F.explode(marks).alias("mark")).select("mark.cell", "mark.at")
              .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1, at)")).alias("mask")).toPandas())
-    packed = np.zeros(BITS // 4, dtype=np.uint8)
+    packed = np.zeros(bits // 4, dtype=np.uint8)
     packed[cells["cell"].to_numpy(dtype=np.int64)] = cells["mask"].to_numpy(dtype=np.uint8)
-    # Four bits a byte, offset by 64: each byte is an ASCII character.
     table = bytearray((packed + 64).tobytes())
     read = lookup(F.lit(table) if inside_loops else keys.sparkSession.createDataFrame([(table,)], "packed binary").scalar())
 
     def test(value: Column) -> Column:
-        first, second = (F.getbit(read(F.shiftright(at, 2)), (at % 4).cast("int")) == 1 for at in _positions(value))
+        first, second = (F.getbit(read(cell), at) == 1 for cell, at in places(value))
         return first & second
 
     return test

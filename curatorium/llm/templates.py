@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .bitmap import membership
+from .bitmap import bits_for, membership
 from .expressions import let
 from .tables import written
 
@@ -76,10 +76,20 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _windows(hashes: Column, size: Column) -> Column:
-    """Hashes of all runs of ``size`` words, in order, from those of the words; none if there are fewer words."""
-    return F.when(F.size(hashes) >= size, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(hashes) - size + 1, F.lit(1))), lambda i: F.xxhash64(size, F.slice(hashes, i, size))))
+def _windows(hashes: Column, size: int) -> Column:
+    """Hashes of all runs of ``size`` words, in order, from those of the words; none if there are fewer words.
+
+    Runs are doubled, and get one more word for each further binary digit of ``size`` that is set.
+    """
+    def longer(runs: Column, more: Column, reach: int) -> Column:
+        return let(runs, lambda r: F.transform(r, lambda run, i: F.xxhash64(run, F.get(r if more is runs else more, i + reach))))
+
+    runs, reach = hashes, 1
+    for digit in f"{size:b}"[1:]:
+        runs, reach = longer(runs, runs, reach), 2 * reach
+        if digit == "1":
+            runs, reach = longer(runs, hashes, reach), reach + 1
+    return F.when(F.size(hashes) >= size, F.slice(runs, 1, F.greatest(F.size(hashes) - size + 1, F.lit(0))))
 
 
 def _item_windows(items: DataFrame, item_id: str, text: str) -> DataFrame:
@@ -89,7 +99,8 @@ def _item_windows(items: DataFrame, item_id: str, text: str) -> DataFrame:
             .select("item_id", "_words", F.posexplode("_readings").alias("reading", "_read"), F.get("_readings", F.lit(WORDS)).alias("_template")).distinct())
     literal = F.col("reading") == LITERAL
     base = base.withColumn("size", F.least(F.size("_words"), F.lit(WINDOW))).where(literal | (F.col("size") >= SHORTEST))
-    runs = base.select("*", F.posexplode(let(_hashes(F.col("_read")), lambda h: _windows(h, F.col("size")))).alias("_before", "window")).withColumn("at", F.col("_before") + 1)
+    runs = base.select("*", F.posexplode(let(_hashes(F.col("_read")), lambda h: F.coalesce(*(
+        F.when(F.col("size") == k, _windows(h, k)) for k in range(1, WINDOW + 1))))).alias("_before", "window")).withColumn("at", F.col("_before") + 1)
     part = lambda words: F.slice(words, F.col("at"), F.col("size"))
     plain_words = F.size(F.filter(part("_read"), lambda w: ~w.isin("", *PLACEHOLDERS)))
     return (runs.where(plain_words >= F.when(literal, 1).otherwise(F.ceil(0.6 * F.col("size"))))
@@ -109,7 +120,7 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
     ``xxhash64``; equal rows are reported once. Other columns are not read.
     """
     known = written(_item_windows(items, item_id, item_text), "item-windows")
-    wanted = membership(known, "window", inside_loops=True)
+    wanted = membership(known, "window", inside_loops=True, bits=bits_for(known.count()))
     sizes = sorted(r["size"] for r in known.select("size").distinct().collect())  # eight values at most
     none = F.array().cast("array<struct<at:int,window:bigint,words:array<string>>>")
 
@@ -123,7 +134,7 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
 
     def hits(plain: Column) -> Column:
         return let(F.transform(_readings(plain), _hashes), lambda hashes: F.concat(none, *(
-            let(F.transform(hashes, lambda h: _windows(h, F.lit(size))), lambda windows: F.concat(*(found(plain, windows, k, size) for k in READINGS)))
+            let(F.transform(hashes, lambda h: _windows(h, size)), lambda windows: F.concat(*(found(plain, windows, k, size) for k in READINGS)))
             for size in sizes)))
 
     met = (docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text_key"),

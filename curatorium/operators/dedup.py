@@ -91,8 +91,25 @@ def masked_pairs(hashes: DataFrame, masks: list[int], tolerance: int) -> DataFra
             .distinct())
 
 
+def choose_blocks(n_hashes: int, tolerance: int, crowd: int = 4, bits: int = 64) -> int:
+    """The fewest bit blocks whose keys are shared by about ``crowd`` of ``n_hashes`` even hashes or fewer.
+
+    More blocks give longer keys, so fewer hashes meet by chance, but also more keys for each hash.
+    """
+    blocks = tolerance + 1
+    while n_hashes >> (bits * (blocks - tolerance) // blocks) > crowd and blocks < bits:
+        blocks += 1
+    return blocks
+
+
 def near_duplicate_pairs(hashes: DataFrame, tolerance: int = 6, blocks: int | None = None) -> DataFrame:
-    """Every unordered pair of distinct hashes within ``tolerance`` bits: equal to an all-pairs scan."""
+    """Every unordered pair of distinct hashes within ``tolerance`` bits: equal to an all-pairs scan.
+
+    Any number of ``blocks`` above the tolerance gives the same pairs; by default it follows from the
+    number of hashes, so that the comparisons for each hash stay few however many there are.
+    """
+    if blocks is None:
+        blocks = choose_blocks(hashes.agg(F.approx_count_distinct("hash")).first()[0], tolerance)
     return masked_pairs(hashes.select("hash").distinct(), pigeonhole_masks(tolerance, blocks), tolerance)
 
 

@@ -210,6 +210,23 @@ def exclude_known_content(records: DataFrame, image: DataFrame, digest: str = "m
             .drop("_sha1", "_copy", "first_id"))
 
 
+def known_landed_files(items: DataFrame, media: DataFrame, image: DataFrame) -> DataFrame:
+    """``(url, position, status, duplicate_of)``: whether each item's landed file is new.
+
+    ``media`` gives the digest of the file landed from an item's ``thumb``. An item is a 'duplicate' of the
+    smallest catalog file with its digest, else of the batch's earliest item with it, named ``batch:<thumb>``;
+    it is 'unchecked' without a landed file or digest.
+    """
+    landed = items.select("url", "position", "thumb").join(media.select("thumb", F.lower("sha1").alias("_sha1")), "thumb", "left")
+    catalog = image.groupBy(F.lower("img_sha1").alias("_sha1")).agg(F.min("img_name").alias("_copy"))
+    firsts = landed.where(F.col("_sha1").isNotNull()).groupBy("_sha1").agg(F.min(F.struct("url", "position", "thumb")).alias("_first"))
+    earlier = (F.col("_first.url") != F.col("url")) | (F.col("_first.position") != F.col("position"))
+    status = F.when(F.col("_sha1").isNull(), "unchecked").when(F.col("duplicate_of").isNotNull(), "duplicate").otherwise("new")
+    return (landed.join(catalog, "_sha1", "left").join(firsts, "_sha1", "left")
+            .withColumn("duplicate_of", F.coalesce("_copy", F.when(earlier, F.concat(F.lit("batch:"), F.col("_first.thumb")))))
+            .select("url", "position", status.alias("status"), "duplicate_of"))
+
+
 def mentioned_ids(wiki_page: DataFrame, page_text: DataFrame, pattern: str = r"\d{6,}") -> DataFrame:
     """``(token, n_files)``: number of file pages whose title or text mentions each ID token."""
     files = wiki_page.where(F.col("page_namespace") == NS_FILE).select("page_id", "page_title")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reports, scope
+from ..operators import reports, scope, uploads
 from ..session import work_path
 from ..sources.catalog import Catalog
 from ..streaming import incremental
@@ -41,3 +41,9 @@ def feed_incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
     table = incremental.ingest_feed(spark, base, cat.wiki_page, work_path(spark, "feed-manifest"),
                                     work_path(spark, "feed-checkpoint"))
     return incremental.first_sightings(table)
+
+
+def upload_retry_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The retry queue, kept by a stream over the upload log."""
+    table = incremental.fold_attempts(spark, base, work_path(spark, "upload-states"), work_path(spark, "upload-states-checkpoint"))
+    return uploads.retry_queue(incremental.latest_states(table))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -15,6 +15,10 @@ RECORDING_COMMENT = "Batch upload of bird recordings"
 ALBUM_COMMENT = "Batch upload of album photos"
 # Album licence: the item licence text that is accepted, and its template.
 ALBUM_LICENCE = ("by-sa", "{{Cc-by-sa-3.0}}")
+WHITE_SPACE = r"\p{IsWhite_Space}"
+# Replacements in album file names, applied in order, each to the previous output.
+ALBUM_SUBSTITUTIONS = (("\u3000", " "), (" _", " "), (r"[\t:]", " "), ("#", "-"), (WHITE_SPACE + "{2,}", " "), ("IMG_?", ""),
+                       (r"[\[{「]", "("), (r"[\]}」]", ")"), (" _", " "))
 
 
 def recordings(cat: Catalog) -> DataFrame:
@@ -121,39 +125,63 @@ def number_within(spark: SparkSession, base: str) -> DataFrame:
     return album_records(spark, base).select("url", "position", F.row_number().over(w).cast("int").alias("ordinal"))
 
 
-def album_ingest_manifest(spark: SparkSession, base: str, batch_id: int = 1) -> DataFrame:
-    """``(batch_id, url, position, source, filename, description, comment, outcome)`` for every item.
+def album_filename(title: Column, album: Column, ordinal: Column) -> Column:
+    """The item's title, the album's and the item's number; items with a camera's title have the album's only."""
+    title, album = F.coalesce(title, F.lit("")), F.coalesce(album, F.lit(""))
+    own = ingest.trim_ends(F.regexp_replace(title, r"\.jpg|\.JPG", ""), rf"{WHITE_SPACE}_")
+    stem = F.when(title.contains("DSC"), ingest.trim_ends(album, rf"{WHITE_SPACE}_")).otherwise(F.concat(own, F.lit(" "), album))
+    return ingest.rewrite_text(F.concat(stem, F.lit(" "), ordinal.cast("string"), F.lit(".jpg")), ALBUM_SUBSTITUTIONS)
 
-    The licence must name ``by-sa``; a camera-default title becomes the album name; the file
-    name is the title without extension, the album and the item's ordinal. Names that exist
-    as file pages, or repeat an earlier item's name in the batch, are skipped.
-    """
-    cat = Catalog(spark, base)
-    items = api.album_items(cat.payload)
+
+def named_album_items(payload: DataFrame) -> DataFrame:
+    """Album items with their number within the album and their target file name."""
     w = Window.partitionBy("url").orderBy("thumb", "position")
-    stem = F.regexp_replace("title", r"\.[^.]*$", "")
-    title = F.when(F.coalesce(F.col("title"), F.lit("")).rlike(ingest.CAMERA_TITLE), F.col("album")).otherwise(stem)
-    named = (items.withColumn("ordinal", F.row_number().over(w))
-             .withColumn("filename", F.concat(ingest.rewrite_text(title), F.lit(" ("), F.col("album"), F.lit(" "),
-                                              F.col("ordinal").cast("string"), F.lit(").jpg")))
-             .withColumn("order_ms", F.unix_millis("taken"))
-             .withColumn("id", F.concat_ws("#", "url", F.col("position").cast("string"))))
-    known = ingest.exclude_known_names(named.select("id", "filename", "order_ms"), cat.wiki_page)
+    return (api.album_items(payload).withColumn("ordinal", F.row_number().over(w))
+            .withColumn("filename", album_filename(F.col("title"), F.col("album"), F.col("ordinal"))))
+
+
+def album_filenames(spark: SparkSession, base: str) -> DataFrame:
+    return named_album_items(Catalog(spark, base).payload).select("url", "position", "filename")
+
+
+def exclude_known_album_items(spark: SparkSession, base: str) -> DataFrame:
+    cat = Catalog(spark, base)
+    return ingest.known_landed_files(api.album_items(cat.payload), cat.album_media, cat.image)
+
+
+def album_uploads(cat: Catalog) -> DataFrame:
+    """Album items with file name, description and ``outcome``: 'accepted', 'licence' (it must name ``by-sa``),
+    or 'duplicate' or 'unchecked' after their landed file."""
+    items = named_album_items(cat.payload)
+    content = ingest.known_landed_files(items, cat.album_media, cat.image)
     accepted_licence = F.coalesce(F.col("cc").contains(ALBUM_LICENCE[0]), F.lit(False))
-    outcome = (F.when(~accepted_licence, F.lit("licence"))
-               .when(F.col("status") != "new", F.col("status")).otherwise(F.lit("accepted")))
-    ok = outcome == "accepted"
+    outcome = F.when(~accepted_licence, "licence").when(F.col("status") != "new", F.col("status")).otherwise("accepted")
     description = F.concat_ws("\n", F.lit("{{Information"),
                               F.concat(F.lit("|description="), ingest.clean_markup(F.coalesce("caption", F.lit("")))),
                               F.concat(F.lit("|date="), F.date_format("taken", "yyyy-MM-dd")),
                               F.concat(F.lit("|source="), F.col("url")),
                               F.concat(F.lit("|author="), F.coalesce("author", F.lit(""))),
                               F.lit("}}"), F.lit(ALBUM_LICENCE[1]))
-    return (named.join(known.select("id", "status"), "id")
+    return (items.join(content, ["url", "position"])
+            .withColumn("outcome", outcome).withColumn("description", F.when(F.col("outcome") == "accepted", description)))
+
+
+def album_ingest_manifest(spark: SparkSession, base: str, batch_id: int = 1) -> DataFrame:
+    """``(batch_id, url, position, source, filename, description, comment, outcome)`` for every item.
+
+    Beside items that ``album_uploads`` refuses, those are skipped whose name a file page has or an
+    earlier accepted item takes.
+    """
+    cat = Catalog(spark, base)
+    items = (album_uploads(cat).withColumn("order_ms", F.unix_millis("taken"))
+             .withColumn("id", F.concat_ws("#", "url", F.col("position").cast("string"))))
+    known = ingest.exclude_known_names(items.where("outcome = 'accepted'").select("id", "filename", "order_ms"), cat.wiki_page)
+    ok = F.coalesce(F.col("name_status") == "new", F.lit(False))
+    return (items.join(known.select("id", F.col("status").alias("name_status")), "id", "left")
             .select(F.lit(batch_id).cast("long").alias("batch_id"), "url", "position",
                     F.when(ok, F.regexp_replace("thumb", "/s72/", "/s0/")).alias("source"), "filename",
-                    F.when(ok, description).alias("description"), F.lit(ALBUM_COMMENT).alias("comment"),
-                    outcome.alias("outcome")))
+                    F.when(ok, F.col("description")).alias("description"), F.lit(ALBUM_COMMENT).alias("comment"),
+                    F.when(ok | F.col("name_status").isNull(), F.col("outcome")).otherwise(F.col("name_status")).alias("outcome")))
 
 
 def harvest_links(spark: SparkSession, base: str) -> DataFrame:

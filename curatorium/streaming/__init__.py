@@ -48,11 +48,9 @@ class BatchTable:
         self.schema = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace the partition of ``batch_id`` with ``df``; other batches are left intact."""
-        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .select(*[f.name for f in self.schema.fields])
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
+        """Replace the partition of ``batch_id`` with ``df``, also by no rows; other batches are left intact."""
+        (df.select(*[f.name for f in self.schema.fields if f.name != "batch_id"])
+         .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
 
     def read(self) -> DataFrame:
         if not is_directory(self.spark, self.path):

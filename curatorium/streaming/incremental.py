@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ..functions import underscored
 from ..operators import feed as feed_ops
-from ..operators import ingest, reports
+from ..operators import ingest, reports, uploads
 from ..sources import feed as feed_src
 from ..sources.catalog import NS_FILE, SCHEMAS
 from . import BatchTable, run_available, stream_table
@@ -79,6 +79,27 @@ def current_counts(table: BatchTable) -> DataFrame:
     return all_rows.join(latest, "batch_id", "left_semi").drop("batch_id")
 
 
+FILE_STATE_SCHEMA = T.StructType([T.StructField("filename", T.StringType()), T.StructField("finished", T.BooleanType()),
+                                  T.StructField("n_attempts", T.LongType()), T.StructField("action", T.StringType()),
+                                  T.StructField("attempted_at", T.TimestampType()), T.StructField("wait_s", T.IntegerType())])
+
+
+def fold_attempts(spark: SparkSession, base: str, out: str, checkpoint: str, max_files_per_trigger: int = 1) -> BatchTable:
+    """Keep each file's upload state current at ``out`` as log rows stream in.
+
+    Each trigger writes the state of the files it touched; ``latest_states`` reads the newest one per file.
+    """
+    table = BatchTable(spark, out, FILE_STATE_SCHEMA)
+    states = uploads.file_states(stream_table(spark, base, "upload_attempt", max_files_per_trigger))
+    run_available(states, lambda df, batch_id: table.write(df, batch_id), checkpoint, output_mode="update")
+    return table
+
+
+def latest_states(table: BatchTable) -> DataFrame:
+    state = F.struct(*[f.name for f in FILE_STATE_SCHEMA.fields[1:]])
+    return table.read().groupBy("filename").agg(F.max_by(state, "batch_id").alias("s")).select("filename", "s.*")
+
+
 FEED_MANIFEST_SCHEMA = T.StructType([T.StructField("filename", T.StringType()), T.StructField("href", T.StringType()),
                                      T.StructField("self_link", T.StringType()),
                                      T.StructField("fetched_at", T.TimestampType())])

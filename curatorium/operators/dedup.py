@@ -310,3 +310,34 @@ def blocked_duplicate_tag_plan(labelled: DataFrame, wiki_page: DataFrame, page_t
                         F.col("s.hash_hex"), F.lit("]]"))
     return first.select("page_id", new_text.alias("new_text"),
                         F.lit(f"Tagging block duplicate ({marker})").alias("comment"))
+
+
+def merge_copies(image: DataFrame, wiki_page: DataFrame, categorylinks: DataFrame, globalimagelinks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The copies of byte-identical files to be given up, and the uses to change for them.
+
+    The first is ``(filename, keep, n_uses, categories)``: ``categories`` are those of the copy's page that
+    the page of ``keep`` lacks. The second holds each distinct use of a copy with the file to ``keep``.
+    """
+    copies = (sha1_duplicate_groups(image).select(F.explode("titles").alias("filename"), "keep").where(F.col("filename") != F.col("keep")))
+    uses = globalimagelinks.join(copies.withColumnRenamed("filename", "gil_to"), "gil_to").distinct()
+    names = copies.select("filename").union(copies.select("keep")).distinct()
+    held = (wiki_page.where(F.col("page_namespace") == NS_FILE).select("page_id", F.col("page_title").alias("filename")).join(names, "filename", "left_semi")
+            .join(categorylinks.select(F.col("cl_from").alias("page_id"), F.col("cl_to").alias("category")), "page_id").select("filename", "category").distinct())
+    gained = (copies.join(held, "filename").join(held.withColumnRenamed("filename", "keep"), ["keep", "category"], "left_anti")
+              .groupBy("filename").agg(F.sort_array(F.collect_set("category")).alias("categories")))
+    counts = uses.groupBy(F.col("gil_to").alias("filename")).agg(F.count(F.lit(1)).alias("n_uses"))
+    merged = (copies.join(counts, "filename", "left").join(gained, "filename", "left")
+              .select("filename", "keep", F.coalesce("n_uses", F.lit(0).cast("long")).alias("n_uses"), F.coalesce("categories", F.array().cast("array<string>")).alias("categories")))
+    return merged, uses
+
+
+def merge_edits(merged: DataFrame, wiki_page: DataFrame, page_text: DataFrame) -> DataFrame:
+    """``(page_id, new_text, comment)``: copies redirect to the file that stays, which gains their categories."""
+    pages = (wiki_page.where(F.col("page_namespace") == NS_FILE).select("page_id", F.col("page_title").alias("title"))
+             .join(page_text.select("page_id", "text"), "page_id", "left"))
+    redirects = merged.select(F.col("filename").alias("title"), F.concat(F.lit("#REDIRECT [[File:"), F.col("keep"), F.lit("]]")).alias("redirect"))
+    added = (merged.select(F.col("keep").alias("title"), F.explode("categories").alias("c")).groupBy("title")
+             .agg(F.array_join(F.transform(F.sort_array(F.collect_set("c")), lambda c: F.concat(F.lit("\n[[Category:"), c, F.lit("]]"))), "").alias("added")))
+    comment = F.lit("Merging identical files").alias("comment")
+    return (pages.join(redirects, "title").select("page_id", F.col("redirect").alias("new_text"), comment)
+            .union(pages.join(added, "title").select("page_id", F.concat(F.coalesce("text", F.lit("")), "added"), comment)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions import top_k_per
 from ..sources.catalog import NS_FILE
@@ -201,3 +202,33 @@ def approx_distinct_contributors(members: DataFrame, revision: DataFrame, bot_pa
     files = files_only(members).select("project", F.col("page_id").alias("rev_page"))
     return (pairs.join(files, "rev_page").groupBy("project")
             .agg(F.approx_count_distinct("user", rsd).alias("approx_users")))
+
+
+def utc_month(time: Column) -> Column:
+    """First day of a timestamp's month in UTC, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int")), "month")
+
+
+def project_history(members: DataFrame, image: DataFrame, revision: DataFrame, bot_pattern: str = BOT_PATTERN) -> DataFrame:
+    """``(project, month, uploads, files_total, edits, editors, new_editors)``: how each project grew.
+
+    Months run without gaps from the project's first upload or edit to its last. Edits are those of
+    ``contributor_counts``; an editor is new in the month of their first edit in the project.
+    """
+    files = files_only(members).select("project", "page_id", "page_title")
+    uploads = (image.select(F.col("img_name").alias("page_title"), utc_month(F.col("img_timestamp")).alias("month"))
+               .join(files, "page_title").groupBy("project", "month").agg(F.count(F.lit(1)).alias("uploads")))
+    # Only edits of the projects' files are compared for repeats.
+    edits = (revision.where(human_edits(revision, bot_pattern) & F.col("rev_timestamp").isNotNull())
+             .join(files.select(F.col("page_id").alias("rev_page")), "rev_page", "left_semi").dropDuplicates(["rev_id"])
+             .join(files.select("project", F.col("page_id").alias("rev_page")), "rev_page")
+             .groupBy("project", "rev_user_text", utc_month(F.col("rev_timestamp")).alias("month")).agg(F.count(F.lit(1)).alias("edits")))
+    active = edits.groupBy("project", "month").agg(F.sum("edits").alias("edits"), F.count(F.lit(1)).alias("editors"))
+    joined = (edits.groupBy("project", "rev_user_text").agg(F.min("month").alias("month"))
+              .groupBy("project", "month").agg(F.count(F.lit(1)).alias("new_editors")))
+    known = uploads.join(active, ["project", "month"], "full").join(joined, ["project", "month"], "left")
+    months = (known.groupBy("project").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+              .select("project", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    so_far = Window.partitionBy("project").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = months.join(known, ["project", "month"], "left").fillna(0, ["uploads", "edits", "editors", "new_editors"])
+    return filled.select("project", "month", "uploads", F.sum("uploads").over(so_far).alias("files_total"), "edits", "editors", "new_editors")

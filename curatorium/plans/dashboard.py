@@ -80,6 +80,12 @@ def largest_images(spark: SparkSession, base: str) -> DataFrame:
     return reports.largest_images(_scope(cat)[1], cat.image)
 
 
+def project_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each project's uploads, edits and editors by month."""
+    cat = Catalog(spark, base)
+    return reports.project_history(_scope(cat)[1], cat.image, cat.revision)
+
+
 def approx_distinct_contributors(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalog(spark, base)
     return reports.approx_distinct_contributors(_scope(cat)[1], cat.revision)

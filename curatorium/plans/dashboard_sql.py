@@ -108,3 +108,20 @@ LARGEST_IMAGES_SQL = SCOPE_CTES + r"""
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY project ORDER BY pixels DESC, page_title) AS INTEGER) AS rank FROM sized)
 SELECT project, rank, page_title, width, height, pixels, (pixels + 500000) // 1000000 AS megapixels FROM ranked WHERE rank <= 24
 """
+
+PROJECT_HISTORY_SQL = SCOPE_CTES + r"""
+, uploads AS (SELECT f.project, CAST(date_trunc('month', i.img_timestamp) AS DATE) AS month, count(*) AS uploads
+              FROM files f JOIN image i ON i.img_name = f.page_title GROUP BY ALL),
+counted AS (SELECT DISTINCT f.project, r.rev_id, r.rev_user_text AS u, CAST(date_trunc('month', r.rev_timestamp) AS DATE) AS month
+            FROM revision r JOIN files f ON f.page_id = r.rev_page
+            WHERE r.rev_user_text IS NOT NULL AND NOT contains(r.rev_user_text, 'bot') AND NOT contains(r.rev_user_text, 'Bot')),
+started AS (SELECT project, u, min(month) AS month FROM counted GROUP BY ALL),
+span AS (SELECT project, min(month) AS a, max(month) AS b FROM (SELECT project, month FROM uploads UNION ALL SELECT project, month FROM counted) GROUP BY project),
+months AS (SELECT project, CAST(unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS DATE) AS month FROM span)
+SELECT m.project, m.month, coalesce(p.uploads, 0) AS uploads,
+  CAST(sum(coalesce(p.uploads, 0)) OVER (PARTITION BY m.project ORDER BY m.month) AS BIGINT) AS files_total,
+  (SELECT count(*) FROM counted c WHERE c.project = m.project AND c.month = m.month) AS edits,
+  (SELECT count(DISTINCT u) FROM counted c WHERE c.project = m.project AND c.month = m.month) AS editors,
+  (SELECT count(*) FROM started s WHERE s.project = m.project AND s.month = m.month) AS new_editors
+FROM months m LEFT JOIN uploads p ON p.project = m.project AND p.month = m.month
+"""

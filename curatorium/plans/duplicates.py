@@ -69,3 +69,13 @@ def blocked_duplicate_tag_plan(spark: SparkSession, base: str) -> DataFrame:
 def skipped_blocks(spark: SparkSession, base: str) -> DataFrame:
     """Blocks left out of the blocked job because they are too small or too large to compare."""
     return candidate_blocks(spark, base).where(F.col("status") != "ok")
+
+
+def duplicate_merge_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Copies of byte-identical files to be given up; writes the merge, its page edits and the uses to change."""
+    cat = Catalog(spark, base)
+    merged, uses = dedup.merge_copies(cat.image, cat.wiki_page, cat.categorylinks, cat.globalimagelinks)
+    merged = written_plan(merged, "merged-copies")
+    written_plan(dedup.merge_edits(merged, cat.wiki_page, cat.page_text), "merge-edits")
+    written_plan(uses, "merge-uses")
+    return merged

@@ -132,3 +132,13 @@ SELECT page_id,
   'Tagging block duplicate (dup-hash-tag)' AS comment
 FROM first
 """
+
+DUPLICATE_MERGE_PLAN_SQL = f"""
+WITH g AS ({SHA1_DUPLICATE_GROUPS_SQL}),
+copies AS (SELECT * FROM (SELECT unnest(titles) AS filename, keep FROM g) WHERE filename <> keep),
+held AS (SELECT DISTINCT p.page_title AS title, c.cl_to AS category FROM wiki_page p JOIN categorylinks c ON c.cl_from = p.page_id WHERE p.page_namespace = 6)
+SELECT filename, keep, (SELECT count(*) FROM (SELECT DISTINCT * FROM globalimagelinks) u WHERE u.gil_to = filename) AS n_uses,
+  coalesce((SELECT list(h.category ORDER BY h.category) FROM held h WHERE h.title = filename
+            AND NOT EXISTS (SELECT 1 FROM held k WHERE k.title = keep AND k.category = h.category)), []::VARCHAR[]) AS categories
+FROM copies
+"""

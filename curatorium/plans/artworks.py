@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import entities, ingest
+from ..session import work_path
 from ..sources.catalog import Catalog
+from .curation import written_plan
 
 DIR_REGEX = "^0[0-4]"
 AS_OF = dt.date(2027, 1, 1)
@@ -31,9 +33,13 @@ def last_per_key(spark: SparkSession, base: str) -> DataFrame:
     return entities.last_per_key(Catalog(spark, base).entity)
 
 
-def upsert_entities(spark: SparkSession, base: str) -> DataFrame:
+def upsert_entities(spark: SparkSession, base: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """Accepted artworks with their entities. Writes the next entity snapshot, which adds the new ones, to ``out``."""
     cat = Catalog(spark, base)
-    return entities.upsert_entities(cat.artwork, cat.entity).drop("url")
+    upserted = written_plan(entities.upsert_entities(cat.artwork, cat.entity), "upserted-artworks")
+    no_claims = entities.missing_claims(upserted, cat.entity, as_of).where(F.lit(False))
+    entities.next_snapshot(cat.entity, upserted, no_claims, as_of).write.parquet(out or f"{work_path(spark, 'entities')}/snapshot")
+    return upserted.drop("url")
 
 
 def missing_claims(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:

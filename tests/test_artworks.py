@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from comparing import assert_same
 from curatorium.operators import entities
 from curatorium.plans import artworks, artworks_sql
-from curatorium.sources.catalog import SCHEMAS
+from curatorium.sources.catalog import SCHEMAS, Catalog
 
 CASES = ["read_json_tree", "screen_artworks", "last_per_key", "missing_claims", "normalize_case", "triage_failures"]
 
@@ -51,3 +51,12 @@ def test_screen_order(spark):
     df = spark.createDataFrame(rows, SCHEMAS["artwork"])
     got = {r.acno: r.reject_reason for r in entities.screen_artworks(df).collect()}
     assert got == {"A1": "no_medium", "A2": "no_artist", "A3": "medium", "A4": "title", "A5": None}
+
+
+def test_written_snapshot_holds_the_new_entities(spark, small_base, tmp_path):
+    out = str(tmp_path / "entities")
+    new = artworks.upsert_entities(spark, small_base, out=out).where("is_new")
+    snapshot = spark.read.parquet(out)
+    assert new.count() > 0 and new.join(snapshot, "entity_id", "left_anti").isEmpty()
+    assert snapshot.count() == Catalog(spark, small_base).entity.count() + new.count()
+    assert entities.upsert_entities(Catalog(spark, small_base).artwork, snapshot).where("is_new").isEmpty()

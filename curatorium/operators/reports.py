@@ -39,6 +39,11 @@ def distinct_revisions(revision: DataFrame) -> DataFrame:
     return revision.select("rev_id", "rev_page", "rev_user_text").dropDuplicates(["rev_id"])
 
 
+def edits_of(members: DataFrame, revision: DataFrame) -> DataFrame:
+    """Revisions of member pages only, so that later shuffles leave out the rest of the history."""
+    return revision.join(members.select(F.col("page_id").alias("rev_page")), "rev_page", "left_semi")
+
+
 def edits_per_page_user(revision: DataFrame, bot_pattern: str | None = BOT_PATTERN) -> DataFrame:
     """``(rev_page, user, edits)``: distinct revisions per page and user, bots optionally removed."""
     rev = revision if bot_pattern is None else revision.where(human_edits(revision, bot_pattern))
@@ -65,8 +70,9 @@ def contributor_counts(members: DataFrame, revision: DataFrame, bot_pattern: str
                        files: bool = True) -> DataFrame:
     """``(project, user, edits)``: distinct revisions per non-bot user on the project's files
     (or on all its pages when ``files`` is false)."""
-    per_page = edits_per_page_user(revision, bot_pattern)
-    files = (files_only(members) if files else members).select("project", F.col("page_id").alias("rev_page"))
+    files = (files_only(members) if files else members).select("project", "page_id")
+    per_page = edits_per_page_user(edits_of(files, revision), bot_pattern)
+    files = files.withColumnRenamed("page_id", "rev_page")
     return (per_page.join(files, "rev_page")
             .groupBy("project", "user").agg(F.sum("edits").alias("edits")))
 
@@ -170,10 +176,10 @@ def least_categorized(members: DataFrame, categorylinks: DataFrame, k: int = 10)
 def most_edited(members: DataFrame, revision: DataFrame, k: int = 24, files: bool = True) -> DataFrame:
     """``(project, rank, page_title, edits)``: files (or all pages) with the most distinct revisions,
     bots included."""
-    per_page = (distinct_revisions(revision).groupBy(F.col("rev_page").alias("page_id"))
+    files = (files_only(members) if files else members).select("project", "page_id", "page_title")
+    per_page = (distinct_revisions(edits_of(files, revision)).groupBy(F.col("rev_page").alias("page_id"))
                 .agg(F.count(F.lit(1)).alias("edits")))
-    files = (files_only(members) if files else members).select("project", "page_id", "page_title") \
-        .join(per_page, "page_id")
+    files = files.join(per_page, "page_id")
     return (top_k_per(files, ["project"], [F.col("edits").desc(), F.col("page_title").asc()], k)
             .select("project", "rank", "page_title", "edits"))
 
@@ -218,9 +224,7 @@ def project_history(members: DataFrame, image: DataFrame, revision: DataFrame, b
     files = files_only(members).select("project", "page_id", "page_title")
     uploads = (image.select(F.col("img_name").alias("page_title"), utc_month(F.col("img_timestamp")).alias("month"))
                .join(files, "page_title").groupBy("project", "month").agg(F.count(F.lit(1)).alias("uploads")))
-    # Only edits of the projects' files are compared for repeats.
-    edits = (revision.where(human_edits(revision, bot_pattern) & F.col("rev_timestamp").isNotNull())
-             .join(files.select(F.col("page_id").alias("rev_page")), "rev_page", "left_semi").dropDuplicates(["rev_id"])
+    edits = (edits_of(files, revision.where(human_edits(revision, bot_pattern) & F.col("rev_timestamp").isNotNull())).dropDuplicates(["rev_id"])
              .join(files.select("project", F.col("page_id").alias("rev_page")), "rev_page")
              .groupBy("project", "rev_user_text", utc_month(F.col("rev_timestamp")).alias("month")).agg(F.count(F.lit(1)).alias("edits")))
     active = edits.groupBy("project", "month").agg(F.sum("edits").alias("edits"), F.count(F.lit(1)).alias("editors"))

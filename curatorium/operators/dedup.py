@@ -2,7 +2,7 @@
 
 Hashes are 64-bit values stored as signed longs. Near-duplicate search never compares all
 pairs: each hash is keyed by masked bit blocks and only hashes sharing a key are compared,
-with the distance computed JVM-side as ``bit_count(a ^ b)``.
+many at once with NumPy.
 
 Exact search (``near_duplicate_pairs``) uses the pigeonhole principle: split the 64 bits into
 m blocks; two hashes within distance t differ in at most t blocks, so they agree on at least
@@ -16,7 +16,10 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -78,17 +81,75 @@ def distinct_hashes(image: DataFrame, hash_col: str = "img_phash") -> DataFrame:
     return eligible_images(image, hash_col).select(F.col(hash_col).alias("hash")).distinct()
 
 
+MAX_PENDING = 1 << 16  # pairs found before they are passed on
+
+
+def _first_shared(a: np.ndarray, b: np.ndarray, table: np.ndarray, masks: np.ndarray) -> pa.RecordBatch:
+    """The pairs that share no key of an earlier table, so that each is reported once."""
+    differing = a ^ b
+    new = np.ones(len(a), dtype=bool)
+    for t in range(int(table.max(initial=0))):
+        new &= (table <= t) | ((differing & masks[t]) != 0)
+    a, b = a[new], b[new]
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b).view(np.int64)), pa.array(np.maximum(a, b).view(np.int64)),
+                                       pa.array(np.bitwise_count(a ^ b).astype(np.int32))], names=["hash_a", "hash_b", "distance"])
+
+
+def _pairs_in_buckets(bucket: np.ndarray, hashes: np.ndarray, masks: np.ndarray, tolerance: int) -> Iterator[pa.RecordBatch]:
+    """Pairs within ``tolerance`` among rows whose ``bucket`` (table and key) is the same; equal buckets are adjacent.
+
+    Row i meets row i + 1, i + 2 and so on to the end of its bucket, each step for all rows at once.
+    Buckets of similar size are taken together, so that few rows are looked at after their bucket has ended.
+    """
+    starts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]).any(axis=1)])
+    sizes = np.diff(np.r_[starts, len(bucket)])
+    rows_in_bucket, number = np.repeat(sizes, sizes), np.repeat(np.arange(len(starts)), sizes)
+    size_class = np.where(rows_in_bucket > 1, np.frexp(rows_in_bucket)[1], 0)
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for c in np.unique(size_class[size_class > 0]):
+        member = size_class == c
+        group, table, value = number[member], bucket[member, 0], hashes[member]
+        for step in range(1, rows_in_bucket[member].max()):
+            near = np.flatnonzero(np.bitwise_count(value[step:] ^ value[:-step]) <= tolerance)
+            near = near[group[near] == group[near + step]]
+            if len(near):
+                found.append((value[near], value[near + step], table[near]))
+                if sum(len(f[0]) for f in found) >= MAX_PENDING or len(found) >= 256:
+                    yield _first_shared(*map(np.concatenate, zip(*found)), masks)
+                    found = []
+    if found:
+        yield _first_shared(*map(np.concatenate, zip(*found)), masks)
+
+
 def masked_pairs(hashes: DataFrame, masks: list[int], tolerance: int) -> DataFrame:
-    """``(hash_a, hash_b, distance)`` for hashes that share a masked key and lie within tolerance."""
-    keyed = (hashes.select("hash", F.posexplode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("t", "mask"))
+    """``(hash_a, hash_b, distance)`` for distinct ``hashes`` that share a masked key and lie within tolerance.
+
+    Hashes are shuffled once, so that those with a key in common are next to each other, and compared there.
+    """
+    keyed = (hashes.where(F.col("hash").isNotNull()).select("hash", F.posexplode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("t", "mask"))
              .select("t", F.col("hash").bitwiseAND(F.col("mask")).alias("key"), "hash"))
-    a = keyed.select("t", "key", F.col("hash").alias("hash_a"))
-    b = keyed.select("t", "key", F.col("hash").alias("hash_b"))
-    return (a.join(b, ["t", "key"])
-            .where(unsigned_order("hash_a") < unsigned_order("hash_b"))
-            .select("hash_a", "hash_b", hamming("hash_a", "hash_b").alias("distance"))
-            .where(F.col("distance").between(1, tolerance))
-            .distinct())
+    unsigned = np.array(masks, dtype=np.int64).view(np.uint64)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []  # the last bucket so far, which may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            bucket = np.column_stack([batch.column(i).to_numpy().astype(np.int64) for i in (0, 1)])
+            values = batch.column(2).to_numpy().view(np.uint64)
+            others = np.flatnonzero((bucket != bucket[-1]).any(axis=1))
+            end = others[-1] + 1 if len(others) else 0
+            if waiting and (end or (waiting[-1][0][-1] != bucket[0]).any()):
+                ended = [*waiting, (bucket[:end], values[:end])]
+                yield from _pairs_in_buckets(np.concatenate([b for b, _ in ended]), np.concatenate([v for _, v in ended]), unsigned, tolerance)
+                waiting = []
+            elif end:
+                yield from _pairs_in_buckets(bucket[:end], values[:end], unsigned, tolerance)
+            waiting.append((bucket[end:], values[end:]))
+        if waiting:
+            yield from _pairs_in_buckets(np.concatenate([b for b, _ in waiting]), np.concatenate([v for _, v in waiting]), unsigned, tolerance)
+
+    return keyed.repartition("t", "key").sortWithinPartitions("t", "key").mapInArrow(compare, "hash_a long, hash_b long, distance int")
 
 
 def choose_blocks(n_hashes: int, tolerance: int, crowd: int = 4, bits: int = 64) -> int:
@@ -106,7 +167,8 @@ def near_duplicate_pairs(hashes: DataFrame, tolerance: int = 6, blocks: int | No
     """Every unordered pair of distinct hashes within ``tolerance`` bits: equal to an all-pairs scan.
 
     Any number of ``blocks`` above the tolerance gives the same pairs; by default it follows from the
-    number of hashes, so that the comparisons for each hash stay few however many there are.
+    number of hashes. A comparison costs far less than a key that is shuffled and sorted, so some
+    hundreds of hashes may share a key.
     """
     if blocks is None:
         blocks = choose_blocks(hashes.agg(F.approx_count_distinct("hash")).first()[0], tolerance)

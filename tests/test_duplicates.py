@@ -121,3 +121,14 @@ def test_exclude_linked_cases(spark):
     groups = dedup.duplicate_groups(image)
     kept = {r.page_title for r in dedup.exclude_linked(groups, pages, texts).collect()}
     assert kept == {"C d.jpg", "F.png", "G.jpg"}
+
+
+def test_pairs_sharing_many_keys_come_once_from_one_shuffle(spark):
+    rng = random.Random(11)
+    hashes = [_signed(rng.getrandbits(6)) for _ in range(90)]  # all share their upper bits, so nearly every key
+    df = spark.createDataFrame([(h,) for h in hashes], "hash long").repartition(3)
+    pairs = dedup.approx_near_duplicate_pairs(df)
+    got = [tuple(r) for r in pairs.collect()]
+    assert len(got) == len(set(got)) and set(got) == _brute(hashes, 12)
+    plan = pairs._jdf.queryExecution().toString()
+    assert "Join" not in plan and "Broadcast" not in plan  # keys are many times the hashes: no task or driver may hold them all

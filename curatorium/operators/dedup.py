@@ -81,6 +81,7 @@ def distinct_hashes(image: DataFrame, hash_col: str = "img_phash") -> DataFrame:
     return eligible_images(image, hash_col).select(F.col(hash_col).alias("hash")).distinct()
 
 
+CROWD = 256  # hashes that may share a key by chance
 MAX_PENDING = 1 << 16  # pairs found before they are passed on
 
 
@@ -171,7 +172,7 @@ def near_duplicate_pairs(hashes: DataFrame, tolerance: int = 6, blocks: int | No
     hundreds of hashes may share a key.
     """
     if blocks is None:
-        blocks = choose_blocks(hashes.agg(F.approx_count_distinct("hash")).first()[0], tolerance)
+        blocks = choose_blocks(hashes.agg(F.approx_count_distinct("hash")).first()[0], tolerance, CROWD)
     return masked_pairs(hashes.select("hash").distinct(), pigeonhole_masks(tolerance, blocks), tolerance)
 
 

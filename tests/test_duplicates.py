@@ -132,3 +132,8 @@ def test_pairs_sharing_many_keys_come_once_from_one_shuffle(spark):
     assert len(got) == len(set(got)) and set(got) == _brute(hashes, 12)
     plan = pairs._jdf.queryExecution().toString()
     assert "Join" not in plan and "Broadcast" not in plan  # keys are many times the hashes: no task or driver may hold them all
+
+
+def test_keys_per_hash_stay_few_for_millions_of_hashes():
+    blocks = dedup.choose_blocks(10_000_000, 6, dedup.CROWD)
+    assert len(dedup.pigeonhole_masks(6, blocks)) <= 28

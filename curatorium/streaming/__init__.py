@@ -26,15 +26,25 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+BYTES_PER_TRIGGER = 512 * 1024 ** 2
+
+
+def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over table ``name`` under ``base``, with its declared schema.
 
-    A table stored as a folder of part files is streamed file by file; a single-file table is
+    A micro-batch takes the files that have landed up to ``BYTES_PER_TRIGGER`` (one file at least), or
+    ``max_files_per_trigger`` if given. Each one costs a round over all of the stream's state, so many
+    small files should share it.
+
+    A table stored as a folder of part files is streamed from there; a single-file table is
     picked out of its parent folder with a glob filter.
     """
     path = table_path(base, name)
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

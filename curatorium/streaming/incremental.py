@@ -24,7 +24,7 @@ COUNTS_SCHEMA = T.StructType([T.StructField("project", T.StringType()), T.Struct
                               T.StructField("edits", T.LongType())])
 
 
-def load_revisions(spark: SparkSession, base: str, out: str, checkpoint: str, max_files_per_trigger: int = 1) -> BatchTable:
+def load_revisions(spark: SparkSession, base: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> BatchTable:
     """Append each new distinct revision (by ``rev_id``) to the table at ``out``."""
     table = BatchTable(spark, out, SCHEMAS["revision"])
     stream = stream_table(spark, base, "revision", max_files_per_trigger).dropDuplicates(["rev_id"])
@@ -33,7 +33,7 @@ def load_revisions(spark: SparkSession, base: str, out: str, checkpoint: str, ma
 
 
 def screen_photos(spark: SparkSession, base: str, out: str, checkpoint: str,
-                  max_files_per_trigger: int = 1) -> tuple[BatchTable, BatchTable]:
+                  max_files_per_trigger: int | None = None) -> tuple[BatchTable, BatchTable]:
     """Screen each photo once as it arrives; accepted and rejected IDs go to separate tables."""
     accepted = BatchTable(spark, f"{out.rstrip('/')}/accepted", SCREEN_SCHEMA)
     rejected = BatchTable(spark, f"{out.rstrip('/')}/rejected", SCREEN_SCHEMA)
@@ -53,7 +53,7 @@ def screen_photos(spark: SparkSession, base: str, out: str, checkpoint: str,
 
 
 def contributor_counts(spark: SparkSession, base: str, files_in_scope: DataFrame, out: str, checkpoint: str,
-                       bot_pattern: str = reports.BOT_PATTERN, max_files_per_trigger: int = 1) -> BatchTable:
+                       bot_pattern: str = reports.BOT_PATTERN, max_files_per_trigger: int | None = None) -> BatchTable:
     """Keep ``(project, user, edits)`` current at ``out`` as revisions stream in.
 
     ``files_in_scope`` is the static ``(project, page_id)`` table. Each revision is counted
@@ -84,7 +84,7 @@ FILE_STATE_SCHEMA = T.StructType([T.StructField("filename", T.StringType()), T.S
                                   T.StructField("attempted_at", T.TimestampType()), T.StructField("wait_s", T.IntegerType())])
 
 
-def fold_attempts(spark: SparkSession, base: str, out: str, checkpoint: str, max_files_per_trigger: int = 1) -> BatchTable:
+def fold_attempts(spark: SparkSession, base: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> BatchTable:
     """Keep each file's upload state current at ``out`` as log rows stream in.
 
     Each trigger writes the state of the files it touched; ``latest_states`` reads the newest one per file.
@@ -106,7 +106,7 @@ FEED_MANIFEST_SCHEMA = T.StructType([T.StructField("filename", T.StringType()),
 
 
 def ingest_feed(spark: SparkSession, base: str, wiki_page: DataFrame, out: str, checkpoint: str,
-                max_files_per_trigger: int = 1) -> BatchTable:
+                max_files_per_trigger: int | None = None) -> BatchTable:
     """Streamed feed ingest: each micro-batch adds the renditions whose file name no catalog file has.
 
     A name seen again is added again only if that fetch is earlier than all before, as files may

@@ -46,3 +46,11 @@ def test_replayed_batch_replaces_its_partition(spark, tmp_path):
     table.write(_revs(spark, [3, 4]), 1)  # the same batch written again after a failure
     assert sorted((r.batch_id, r.rev_id) for r in table.read().collect()) == [(0, 1), (0, 2), (1, 3), (1, 4)]
     assert sorted(r.rev_id for r in table.before(1).collect()) == [1, 2]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    for i in range(4):  # four arrivals that repeat each other's last row
+        _revs(spark, [i, i + 1]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/src/revision.parquet")
+    rows = streams.load_revisions(spark, f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ckpt").read().collect()
+    assert sorted(r.rev_id for r in rows) == [0, 1, 2, 3, 4]
+    assert {r.batch_id for r in rows} == {0}

@@ -12,6 +12,7 @@ from ..operators import reports, scope, uploads
 from ..session import work_path
 from ..sources.catalog import Catalog
 from ..streaming import incremental
+from .curation import written_plan
 
 
 def revision_incremental_load(spark: SparkSession, base: str) -> DataFrame:
@@ -30,7 +31,8 @@ def contributor_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalog(spark, base)
     expanded = scope.expand_project_scope(cat.projects, cat.wiki_page, cat.categorylinks)
     files = reports.files_only(scope.scope_members(expanded, cat.wiki_page, cat.categorylinks))
-    table = incremental.contributor_counts(spark, base, files.select("project", "page_id"),
+    in_scope = written_plan(files.select("project", "page_id"), "files-in-scope")  # every micro-batch reads it
+    table = incremental.contributor_counts(spark, base, in_scope,
                                            work_path(spark, "contributor-counts"),
                                            work_path(spark, "contributor-counts-checkpoint"))
     return incremental.current_counts(table)

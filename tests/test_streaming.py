@@ -54,3 +54,16 @@ def test_small_files_share_a_batch(spark, tmp_path):
     rows = streams.load_revisions(spark, f"{tmp_path}/src", f"{tmp_path}/out", f"{tmp_path}/ckpt").read().collect()
     assert sorted(r.rev_id for r in rows) == [0, 1, 2, 3, 4]
     assert {r.batch_id for r in rows} == {0}
+
+
+def _land_apart(df, path):
+    """Each row in a file of its own, as small arrivals leave them."""
+    df.repartition(4, df.columns[0]).write.parquet(path)
+    df.coalesce(1).write.mode("append").parquet(path)  # and all of them again
+
+
+def test_counts_of_small_files_come_from_one_batch(spark, tmp_path):
+    _land_apart(_revs(spark, range(6)), f"{tmp_path}/revision.parquet")
+    scope = spark.createDataFrame([("p", 0), ("p", 1)], "project string, page_id long")
+    table = streams.contributor_counts(spark, str(tmp_path), scope, f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    assert [tuple(r) for r in table.read().collect()] == [("p", "u", 4, 0)]

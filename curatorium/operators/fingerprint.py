@@ -30,60 +30,64 @@ def _dct_basis(n: int) -> np.ndarray:
 _DCT32 = _dct_basis(32)
 
 
-def _sample(img: np.ndarray, rows: int, cols: int) -> np.ndarray:
-    """Area-averaged resampling to ``rows`` x ``cols`` by splitting the image into near-equal blocks."""
-    r_edges = np.linspace(0, img.shape[0], rows + 1).astype(int)
-    c_edges = np.linspace(0, img.shape[1], cols + 1).astype(int)
-    out = np.empty((rows, cols))
-    for i in range(rows):
-        r0, r1 = r_edges[i], max(r_edges[i + 1], r_edges[i] + 1)
-        for j in range(cols):
-            c0, c1 = c_edges[j], max(c_edges[j + 1], c_edges[j] + 1)
-            out[i, j] = img[min(r0, img.shape[0] - 1):r1, min(c0, img.shape[1] - 1):c1].mean()
-    return out
-
-
-def _bits_to_long(bits: np.ndarray) -> int:
-    value = 0
-    for b in bits.ravel():
-        value = (value << 1) | int(b)
-    return value - (1 << 64) if value >= 1 << 63 else value
+def _block_sums(images: np.ndarray, axis: int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums over ``blocks`` near-equal runs of ``axis``, and how many lines each run has."""
+    size = images.shape[axis]
+    edges = np.linspace(0, size, blocks + 1).astype(int)
+    starts, ends = np.minimum(edges[:-1], size - 1), np.maximum(edges[1:], edges[:-1] + 1)
+    sums = [images.take(range(s, e), axis).sum(axis) for s, e in zip(starts, ends)]
+    return np.stack(sums, axis), ends - starts
+
+
+def _sample(images: np.ndarray, rows: int, cols: int) -> np.ndarray:
+    """Area-averaged resampling of each image to ``rows`` x ``cols`` by splitting it into near-equal blocks."""
+    by_row, heights = _block_sums(images, 1, rows)
+    sums, widths = _block_sums(by_row, 2, cols)
+    return sums / (heights[:, None] * widths[None, :])
+
+
+def _bits_to_longs(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits.reshape(len(bits), 64), axis=1).view(">i8").astype(np.int64).ravel()
+
+
+def _phashes(images: np.ndarray) -> np.ndarray:
+    low = (_DCT32 @ _sample(images, 32, 32) @ _DCT32.T)[:, :8, :8].reshape(-1, 64)
+    return _bits_to_longs(low > np.median(low, axis=1, keepdims=True))
+
+
+def _dhashes(images: np.ndarray) -> np.ndarray:
+    small = _sample(images, 8, 9)
+    return _bits_to_longs(small[:, :, 1:] > small[:, :, :-1])
 
 
 def phash(img: np.ndarray) -> int:
-    small = _sample(img, 32, 32)
-    coeffs = _DCT32 @ small @ _DCT32.T
-    low = coeffs[:8, :8]
-    return _bits_to_long(low > np.median(low))
+    return int(_phashes(img[None])[0])
 
 
 def dhash(img: np.ndarray) -> int:
-    small = _sample(img, 8, 9)
-    return _bits_to_long(small[:, 1:] > small[:, :-1])
+    return int(_dhashes(img[None])[0])
 
 
-def _decode(width, height, pixels) -> np.ndarray | None:
-    if width is None or height is None or pixels is None or width <= 0 or height <= 0:
-        return None
-    arr = np.asarray(pixels, dtype=np.float64)
-    if arr.size != width * height:
-        return None
-    return arr.reshape(height, width)
+MAX_PIXELS = 1 << 21  # of images hashed at a time
 
 
 def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes the readable images of each batch, those of equal size together."""
     for batch in batches:
-        cols = batch.to_pydict()
-        titles, ph, dh = [], [], []
-        for title, w, h, px in zip(cols["title"], cols["width"], cols["height"], cols["pixels"]):
-            img = _decode(w, h, px)
-            if img is None:
-                continue
-            titles.append(title)
-            ph.append(phash(img))
-            dh.append(dhash(img))
-        yield pa.RecordBatch.from_arrays([pa.array(titles, pa.string()), pa.array(ph, pa.int64()),
-                                          pa.array(dh, pa.int64())], names=["title", "phash", "dhash"])
+        title, width, height, pixels = (batch.column(name) for name in ("title", "width", "height", "pixels"))
+        w, h, n = (column.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for column in (width, height, pixels.value_lengths()))
+        ends, levels = np.cumsum(n), pixels.flatten()
+        readable = np.flatnonzero((w > 0) & (h > 0) & (n == w * h))
+        hashes = np.zeros((2, len(n)), dtype=np.int64)
+        for size in np.unique(np.column_stack([h, w])[readable], axis=0):
+            alike = readable[(h[readable] == size[0]) & (w[readable] == size[1])]
+            area = int(size.prod())
+            for part in np.array_split(alike, -(-len(alike) * area // MAX_PIXELS)):
+                images = np.stack([levels.slice(end - area, area).to_numpy(zero_copy_only=False) for end in ends[part]])
+                images = images.astype(np.float64).reshape(-1, *size)
+                hashes[:, part] = _phashes(images), _dhashes(images)
+        yield pa.RecordBatch.from_arrays([title.take(pa.array(readable)), pa.array(hashes[0, readable]), pa.array(hashes[1, readable])],
+                                         names=["title", "phash", "dhash"])
 
 
 def fingerprint_images(thumbnails: DataFrame) -> DataFrame:

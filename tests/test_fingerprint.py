@@ -34,3 +34,9 @@ def test_read_media_digest_and_size_cap(spark, tmp_path):
     assert rows["a.bin"] == (5, "aaf4c61ddcc5e8a2dabede0f3b482cd9aea9434d") and rows["b.bin"][0] == 100
     capped = {r.path.rsplit("/", 1)[1] for r in read_media(spark, str(tmp_path), max_bytes=10).collect()}
     assert capped == {"a.bin"}
+
+
+def test_images_of_one_size_are_hashed_together():
+    images = np.random.default_rng(3).integers(0, 256, size=(50, 20, 31)).astype(float)
+    assert fingerprint._phashes(images).tolist() == [fingerprint.phash(i) for i in images]
+    assert fingerprint._dhashes(images).tolist() == [fingerprint.dhash(i) for i in images]

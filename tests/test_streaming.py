@@ -67,3 +67,10 @@ def test_counts_of_small_files_come_from_one_batch(spark, tmp_path):
     scope = spark.createDataFrame([("p", 0), ("p", 1)], "project string, page_id long")
     table = streams.contributor_counts(spark, str(tmp_path), scope, f"{tmp_path}/out", f"{tmp_path}/ckpt")
     assert [tuple(r) for r in table.read().collect()] == [("p", "u", 4, 0)]
+
+
+def test_small_photo_files_share_a_batch(spark, base, tmp_path):
+    _land_apart(spark.read.parquet(f"{base}/photo.parquet").limit(20), f"{tmp_path}/photo.parquet")
+    accepted, rejected = streams.screen_photos(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    rows = accepted.read().union(rejected.read()).collect()
+    assert rows and len({r.id for r in rows}) == len(rows) and {r.batch_id for r in rows} == {0}

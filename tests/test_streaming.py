@@ -74,3 +74,9 @@ def test_small_photo_files_share_a_batch(spark, base, tmp_path):
     accepted, rejected = streams.screen_photos(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/ckpt")
     rows = accepted.read().union(rejected.read()).collect()
     assert rows and len({r.id for r in rows}) == len(rows) and {r.batch_id for r in rows} == {0}
+
+
+def test_small_log_files_share_a_batch(spark, base, tmp_path):
+    _land_apart(spark.read.parquet(f"{base}/upload_attempt.parquet").limit(20), f"{tmp_path}/upload_attempt.parquet")
+    rows = streams.fold_attempts(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/ckpt").read().collect()
+    assert rows and {r.batch_id for r in rows} == {0}

@@ -137,3 +137,8 @@ def test_pairs_sharing_many_keys_come_once_from_one_shuffle(spark):
 def test_keys_per_hash_stay_few_for_millions_of_hashes():
     blocks = dedup.choose_blocks(10_000_000, 6, dedup.CROWD)
     assert len(dedup.pigeonhole_masks(6, blocks)) <= 28
+
+
+def test_sets_shuffle_the_keys_once(spark, base):
+    plan = duplicates.near_duplicate_sets(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("posexplode") == 1

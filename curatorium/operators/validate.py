@@ -1,63 +1,35 @@
 """Catalog loading with validation: exact repeats dropped, dangling rows quarantined, counts kept.
 
-Each table is de-duplicated on all of its columns (a hash aggregation that combines map-side)
-and then checked against ``wiki_page`` with left semi and anti joins, so a quarantined row is
-never joined more than once and no table is ever collected.
+Each table is shuffled once, by the column that names a page: rows meet their page there, and equal
+rows meet each other, so the repeats need no shuffle of their own. No table is ever collected.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.catalog import CATALOG_TABLES, NS_FILE
+from ..sources.catalog import NS_FILE
 
 
-@dataclass
-class Checked:
-    name: str
-    rows_in: DataFrame
-    clean: DataFrame
-    quarantined: DataFrame  # the table's columns plus ``reason``
+def check_table(name: str, df: DataFrame, wiki_page: DataFrame) -> DataFrame:
+    """The distinct rows of table ``name`` with the number of their ``copies`` and the ``reason`` to send them aside, or null."""
+    found = F.col("_page").isNotNull()
+    if name == "image":
+        key, reason = "img_name", "no_file_page"
+        pages = wiki_page.where(F.col("page_namespace") == NS_FILE).select(F.col("page_title").alias("_page"))
+    elif name in ("categorylinks", "revision"):
+        key, reason = {"categorylinks": "cl_from", "revision": "rev_page"}[name], "missing_page"
+        pages = wiki_page.select(F.col("page_id").alias("_page"))
+    else:
+        return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("reason", F.lit(None).cast("string"))
+    judged = df.join(pages.distinct(), F.col(key) == F.col("_page"), "left").withColumn("reason", F.when(~found, reason)).drop("_page")
+    return judged.groupBy(*df.columns, "reason").agg(F.count(F.lit(1)).alias("copies")).select(*df.columns, "copies", "reason")
 
 
-def check_table(name: str, df: DataFrame, wiki_page: DataFrame) -> Checked:
-    distinct = df.distinct()
-    pages = wiki_page.select(F.col("page_id").alias("_pid"))
-    if name == "categorylinks":
-        key, reason = F.col("cl_from"), "missing_page"
-    elif name == "revision":
-        key, reason = F.col("rev_page"), "missing_page"
-    elif name == "image":
-        pages = wiki_page.where(F.col("page_namespace") == NS_FILE).select(F.col("page_title").alias("_pid"))
-        key, reason = F.col("img_name"), "no_file_page"
-    else:
-        return Checked(name, df, distinct, distinct.limit(0).withColumn("reason", F.lit(None).cast("string")))
-    cond = key == F.col("_pid")
-    clean = distinct.join(pages, cond, "left_semi")
-    bad = distinct.join(pages, cond, "left_anti").withColumn("reason", F.lit(reason))
-    return Checked(name, df, clean, bad)
-
-
-def check_catalog(tables: dict[str, DataFrame]) -> list[Checked]:
-    return [check_table(n, tables[n], tables["wiki_page"]) for n in CATALOG_TABLES]
-
-
-def table_counts(name: str, rows: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """``(table_name, rows_in, repeats, quarantined, rows_out)`` for one table.
-
-    One aggregation over all columns gives both the rows read and the distinct rows; the
-    per-source partial counts are merged by a second, single-row aggregation.
-    """
-    seen = (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_c"))
-            .agg(F.sum("_c").alias("rows_in"), F.count(F.lit(1)).alias("n_distinct"))
-            .select(F.coalesce("rows_in", F.lit(0)).cast("long").alias("rows_in"), "n_distinct",
-                    F.lit(0).cast("long").alias("quarantined")))
-    bad = quarantined.agg(F.count(F.lit(1)).alias("quarantined")).select(
-        F.lit(0).cast("long").alias("rows_in"), F.lit(0).cast("long").alias("n_distinct"), "quarantined")
-    total = seen.unionByName(bad).agg(*[F.sum(c).alias(c) for c in ("rows_in", "n_distinct", "quarantined")])
-    return total.select(F.lit(name).alias("table_name"), "rows_in",
-                        (F.col("rows_in") - F.col("n_distinct")).alias("repeats"), "quarantined",
-                        (F.col("n_distinct") - F.col("quarantined")).alias("rows_out"))
+def table_counts(name: str, checked: DataFrame) -> DataFrame:
+    """``(table_name, rows_in, repeats, quarantined, rows_out)`` of one checked table."""
+    return checked.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows_in"), F.count(F.lit(1)).alias("_distinct"),
+                       F.count("reason").alias("quarantined")).select(
+        F.lit(name).alias("table_name"), "rows_in", (F.col("rows_in") - F.col("_distinct")).alias("repeats"), "quarantined",
+        (F.col("_distinct") - F.col("quarantined")).alias("rows_out"))

@@ -9,23 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import tree, validate
 from ..session import work_path
 from ..sources.catalog import CATALOG_TABLES, Catalog
+from .curation import written_plan
 
 
 def load_and_validate(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write ``out/clean/<table>`` and ``out/quarantine/<table>`` (with ``reason``); return the counts.
 
-    Counts of quarantined rows are taken from what was written, so the report describes the
-    output exactly.
+    Each table is checked once; both outputs and the counts are taken from the same checked rows,
+    so the report describes the output exactly.
     """
     cat = Catalog(spark, base)
-    tables = {name: getattr(cat, name) for name in CATALOG_TABLES}
     counts = []
-    for checked in validate.check_catalog(tables):
-        clean_path, bad_path = f"{out}/clean/{checked.name}", f"{out}/quarantine/{checked.name}"
-        checked.clean.write.parquet(clean_path)
-        checked.quarantined.write.parquet(bad_path)
-        written_bad = spark.read.schema(checked.quarantined.schema).parquet(bad_path)
-        counts.append(validate.table_counts(checked.name, checked.rows_in, written_bad))
+    for name in CATALOG_TABLES:
+        table = getattr(cat, name)
+        checked = validate.check_table(name, table, cat.wiki_page).persist()
+        checked.where("reason IS NULL").select(*table.columns).write.parquet(f"{out}/clean/{name}")
+        checked.where("reason IS NOT NULL").drop("copies").write.parquet(f"{out}/quarantine/{name}")
+        counts.append(written_plan(validate.table_counts(name, checked), f"counts-{name}"))
+        checked.unpersist()
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -121,12 +121,13 @@ def ingest_feed(spark: SparkSession, base: str, wiki_page: DataFrame, out: str,
     def handle(df: DataFrame, batch_id: int) -> None:
         # Every fetch counts as a page of its own, also of the same address.
         fetches = df.distinct().withColumn("url", F.concat_ws(" ", "url", F.col("fetched_at").cast("string"), F.xxhash64("body").cast("string")))
-        entries = feed_src.feed_entries(feed_src.good_pages(feed_src.parse_pages(fetches)))
+        entries = feed_src.feed_entries(feed_src.good_pages(feed_src.parse_pages(fetches))).persist()  # read three times
         seen = _earliest(feed_ops.named_renditions(entries).join(entries.select("url", "position", "fetched_at"), ["url", "position"]))
         known = table.before(batch_id).groupBy("filename").agg(F.min("fetched_at").alias("_known"))
         fresh = (seen.withColumn("_t", underscored("filename")).join(files, "_t", "left_anti").join(known, "filename", "left")
                  .where("_known IS NULL OR fetched_at < _known").drop("_t", "_known"))
         table.write(fresh, batch_id)
+        entries.unpersist()
 
     run_available(stream, handle, checkpoint)
     return table

@@ -80,3 +80,12 @@ def test_small_log_files_share_a_batch(spark, base, tmp_path):
     _land_apart(spark.read.parquet(f"{base}/upload_attempt.parquet").limit(20), f"{tmp_path}/upload_attempt.parquet")
     rows = streams.fold_attempts(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/ckpt").read().collect()
     assert rows and {r.batch_id for r in rows} == {0}
+
+
+def test_small_feed_files_share_a_batch(spark, base, tmp_path):
+    pages = spark.read.parquet(f"{base}/payload.parquet").where("source = 'feed'")
+    _land_apart(pages, f"{tmp_path}/payload.parquet")
+    titles = spark.read.parquet(f"{base}/wiki_page.parquet")
+    table = streams.ingest_feed(spark, str(tmp_path), titles, f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    rows = table.read().collect()
+    assert rows and {r.batch_id for r in rows} == {0} and len({r.filename for r in rows}) == len(rows)

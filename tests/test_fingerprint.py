@@ -1,4 +1,7 @@
+import hashlib
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from curatorium.operators import fingerprint
 from curatorium.sources.media import read_media
@@ -40,3 +43,16 @@ def test_images_of_one_size_are_hashed_together():
     images = np.random.default_rng(3).integers(0, 256, size=(50, 20, 31)).astype(float)
     assert fingerprint._phashes(images).tolist() == [fingerprint.phash(i) for i in images]
     assert fingerprint._dhashes(images).tolist() == [fingerprint.dhash(i) for i in images]
+
+
+def test_small_media_files_share_tasks(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.bin").write_bytes(bytes([i]))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # Spark counts 4 MB for opening a file, so this gives each its own task
+    try:
+        found = read_media(spark, str(tmp_path)).select("sha1", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert {r.sha1 for r in found} == {hashlib.sha1(bytes([i])).hexdigest() for i in range(40)}
+    assert len({r.task for r in found}) <= 4 * spark.sparkContext.defaultParallelism

@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import compress
+from operator import ne
 from typing import NamedTuple
 
 import numpy as np
@@ -31,9 +33,13 @@ SCHEMA = "struct<n_a: long, n_b: long, n_groups: long, n_links: long, groups: st
 FREQUENT = 1 << 17
 
 
+NEAR = 16
+SMALL = 8
+
+
 def stretch(a: list[int], b: list[int], i: int, j: int) -> int:
     """How many ends from ``a[i]`` and ``b[j]`` on are equal, by doubling the compared length and then halving it."""
-    step, same, most = 1, 0, min(len(a) - i, len(b) - j)
+    step, same, most = NEAR, 0, min(len(a) - i, len(b) - j)
     while same < most and a[i + same:i + same + step] == b[j + same:j + same + step]:
         same += step
         step *= 2
@@ -46,19 +52,27 @@ def stretch(a: list[int], b: list[int], i: int, j: int) -> int:
 
 
 def irregular_groups(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Groups ``a[i:k], b[j:m]`` other than one to one, for ascending ends whose last ones are equal."""
+    """Groups ``a[i:k], b[j:m]`` other than one to one, for ascending ends whose last ones are equal.
+
+    Most stretches are short, so the first ``NEAR`` ends of each are compared one by one.
+    """
     i = j = 0
-    while True:
-        same = stretch(a, b, i, j)
+    while i < len(a):
+        same = next(compress(range(NEAR), map(ne, a[i:i + NEAR], b[j:j + NEAR])), None)
+        if same is None:
+            same = stretch(a, b, i, j)
         i, j = i + same, j + same
         if i == len(a):
             return
         k, m = i, j
-        while a[k] != b[m]:
-            if a[k] < b[m]:
+        end_a, end_b = a[k], b[m]
+        while end_a != end_b:
+            if end_a < end_b:
                 k += 1
+                end_a = a[k]
             else:
                 m += 1
+                end_b = b[m]
         yield i, k + 1, j, m + 1
         i, j = k + 1, m + 1
 
@@ -75,63 +89,86 @@ class Aligned(NamedTuple):
 NOTHING = Aligned(*(np.zeros(0, np.int64) for _ in range(4)))
 
 
+def sizes(x: Aligned) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens each group has, for both tokenizations."""
+    return tuple(np.concatenate([first[1:], [len(ids)]]) - first for ids, first in ((x.a, x.first_a), (x.b, x.first_b)))
+
+
+def firsts(inner: list[int], n: int) -> np.ndarray:
+    """The numbers below ``n`` that are not ``inner``."""
+    first = np.ones(n, bool)
+    first[inner] = False
+    return np.flatnonzero(first)
+
+
 class Aligner:
     """Encodes texts by token ranks (a) and a piece model (b) and aligns them; a also gets the space that b puts before a text."""
 
     def __init__(self, ranks: dict[bytes, int], model: bytes):
         self.encode_a = RankEncoder(ranks).encode
         processor = SentencePieceProcessor(model_proto=model)
-        self.encode_b = processor.encode
+        self.encode_b = processor.encode_as_numpy
         self.tokens_a = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.tokens_a[i] = token
         self.tokens_b = piece_bytes(processor)
+        self.bytes_a, self.bytes_b = (np.array(t, object) for t in (self.tokens_a, self.tokens_b))
         self.size_a, self.size_b = (np.fromiter(map(len, t), np.int64, len(t)) for t in (self.tokens_a, self.tokens_b))
-        self.names_a, self.names_b = (np.array([str(i) for i in range(len(t))], object) for t in (self.tokens_a, self.tokens_b))
+        # Each id as written inside a group and at its end.
+        self.names = np.array([f"{i}{sign}" for tokens, signs in ((self.tokens_a, ",|"), (self.tokens_b, ",;")) for sign in signs for i in range(len(tokens))], object)
 
     def align(self, text: str) -> Aligned:
         """The alignment of a text; an empty one for an empty text and where the tokens' bytes are not the text's."""
-        a, b = self.encode_a(" " + text), self.encode_b(text)
+        a, b = (np.array(ids, np.int64) for ids in (self.encode_a(" " + text), self.encode_b(text)))
         whole = (" " + text).encode()
-        if not text or b"".join(map(self.tokens_a.__getitem__, a)) != whole or b"".join(map(self.tokens_b.__getitem__, b)) != whole:
+        if not text or any(b"".join(tokens[ids].tolist()) != whole for tokens, ids in ((self.bytes_a, a), (self.bytes_b, b))):
             return NOTHING
-        a, b = np.array(a, np.int64), np.array(b, np.int64)
         inner_a, inner_b = [], []
         for i, k, j, m in irregular_groups(np.cumsum(self.size_a[a]).tolist(), np.cumsum(self.size_b[b]).tolist()):
             inner_a += range(i + 1, k)
             inner_b += range(j + 1, m)
-        return Aligned(a, b, *(np.delete(np.arange(len(ids)), inner) for ids, inner in ((a, inner_a), (b, inner_b))))
+        return Aligned(a, b, firsts(inner_a, len(a)), firsts(inner_b, len(b)))
 
     def written_groups(self, x: Aligned) -> str:
         """``a1,a2|b1;a3|b2,b3``: the ids of each group."""
-        signs = []
-        for ids, first, names in ((x.a, x.first_a, self.names_a), (x.b, x.first_b, self.names_b)):
-            parts = names[ids]
-            joint = np.full(len(ids), ",", object)
-            joint[first] = ""
-            parts = joint + parts
-            signs.append(parts[first] if len(first) == len(ids) else np.add.reduceat(parts, first))
-        return ";".join(map("|".join, zip(*signs)))
+        if not len(x.a):
+            return ""
+        n_a, n_b = sizes(x)
+        last_a, last_b = x.first_a + n_a - 1, x.first_b + n_b - 1
+        a, b = x.a.copy(), x.b + 2 * len(self.tokens_a)
+        a[last_a] += len(self.tokens_a)
+        b[last_b] += len(self.tokens_b)
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(x.first_b, n_a)] = a
+        order[np.arange(len(b)) + np.repeat(last_a + 1, n_b)] = b
+        return "".join(self.names[order].tolist())[:-1]
 
 
 def links(x: Aligned) -> tuple[np.ndarray, np.ndarray]:
     """Distinct linked id pairs ``a << 32 | b`` and how often each is linked.
 
-    Ids that recur within a group are counted first, so long runs of few tokens stay small.
+    Ids that recur within a group are counted first if a group is not ``SMALL``, so long runs of few tokens stay small.
     """
     if not len(x.a):
         return x.a, x.a
+    n_a, n_b = sizes(x)
+    single = (n_a == 1) & (n_b == 1)
     sides = []
-    for ids, first in ((x.a, x.first_a), (x.b, x.first_b)):
-        group = np.repeat(np.arange(len(first)), np.diff(first, append=len(ids)))
-        key, times = np.unique(group << 32 | ids, return_counts=True)
+    for ids, n in ((x.a, n_a), (x.b, n_b)):
+        several = np.repeat(~single, n)
+        key = np.repeat(np.arange(len(n)), n)[several] << 32 | ids[several]
+        key, times = np.unique(key, return_counts=True) if n.max() > SMALL else (key, np.ones(len(key), np.int64))
         sides.append((key >> 32, key & 0xFFFFFFFF, times))
     (group_a, a, times_a), (group_b, b, times_b) = sides
     begin, end = np.searchsorted(group_b, group_a, "left"), np.searchsorted(group_b, group_a, "right")
     left = np.repeat(np.arange(len(a)), end - begin)
     right = np.arange(len(left)) - np.repeat(np.cumsum(end - begin) - end, end - begin)
-    pairs, place = np.unique(a[left] << 32 | b[right], return_inverse=True)
-    return pairs, np.bincount(place, weights=times_a[left] * times_b[right]).astype(np.int64)
+    pairs = np.concatenate([x.a[x.first_a[single]] << 32 | x.b[x.first_b[single]], a[left] << 32 | b[right]])
+    times = np.concatenate([np.ones(len(pairs) - len(left), np.int64), times_a[left] * times_b[right]])
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    new = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+    return pairs[new], np.add.reduceat(times[order], new)
 
 
 def align(docs: DataFrame, ranks: dict[bytes, int], model: bytes, text: str = "text", output: str = "alignment") -> DataFrame:

@@ -105,6 +105,20 @@ def test_groups_of_random_ends():
         assert [*alignment.irregular_groups(a, b)] == want
 
 
+def test_groups_after_long_regular_stretches():
+    for n in (1, 15, 16, 17, 100, 1000):
+        a = [*range(1, n + 1), n + 3, *range(n + 4, 2 * n + 4)]
+        b = [*range(1, n + 1), n + 2, n + 3, *range(n + 4, 2 * n + 4)]
+        assert [*alignment.irregular_groups(a, b)] == [(n, n + 1, n, n + 2)]
+
+
+def test_large_groups_link_all_their_tokens():
+    for n in (3, alignment.SMALL + 1):  # tokens 5 and 6 take turns within one group, then 7 stands alone
+        x = alignment.Aligned(np.array([5, 6] * n + [7]), np.array([1, 2]), np.array([0, 2 * n]), np.array([0, 1]))
+        pairs, times = alignment.links(x)
+        assert [(p >> 32, p & 0xFFFFFFFF, t) for p, t in zip(pairs.tolist(), times.tolist())] == [(5, 1, n), (6, 1, n), (7, 2, 1)]
+
+
 def test_shapley_weights_are_the_mean_over_all_orders():
     worth = [Fraction(x) for x in np.random.default_rng(2).integers(0, 99, 16)]
     worth[0] = Fraction(0)

@@ -19,26 +19,37 @@ def bits_for(n_keys: int) -> int:
     return min(max(BITS, 1 << (16 * n_keys).bit_length()), MOST)
 
 
-def membership(keys: DataFrame, column: str, inside_loops: bool = False, bits: int = BITS) -> Callable[[Column], Column]:
-    """A condition that holds for every value of ``keys[column]`` (a 64-bit hash) and few others.
+def _places(value: Column, bits: int) -> list[tuple[Column, Column]]:
+    """The two bits of a value. Four bits a byte, offset by 64: each byte is an ASCII character."""
+    return [(F.shiftright(v, 2).bitwiseAND(F.lit(bits // 4 - 1)), v.bitwiseAND(F.lit(3)).cast("int")) for v in (value, F.shiftright(value, 32))]
+
+
+def bitmap(keys: DataFrame, column: str, bits: int = BITS) -> bytearray:
+    """The bitmap of ``keys[column]`` (a 64-bit hash), for :func:`holds`.
 
     Each key sets two bits. Whatever the number of keys, ``bits`` bits (a power of two) reach the
-    driver and the tasks; a fuller bitmap only lets more rows through to the join that follows. The
-    bitmap is a scalar subquery, which keeps it out of plan texts, or with ``inside_loops`` a literal,
-    which functions over array elements can read.
+    driver and the tasks; a fuller bitmap only lets more rows through to the join that follows.
     """
-    # Four bits a byte, offset by 64: each byte is an ASCII character.
-    places = lambda value: [(F.shiftright(v, 2).bitwiseAND(F.lit(bits // 4 - 1)), v.bitwiseAND(F.lit(3)).cast("int")) for v in (value, F.shiftright(value, 32))]
-    marks = F.array(*(F.struct(cell.cast("int").alias("cell"), at.alias("at")) for cell, at in places(F.col(column))))
+    marks = F.array(*(F.struct(cell.cast("int").alias("cell"), at.alias("at")) for cell, at in _places(F.col(column), bits)))
     cells = (keys.where(F.col(column).isNotNull()).select(F.explode(marks).alias("mark")).select("mark.cell", "mark.at")
              .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1, at)")).alias("mask")).toPandas())
     packed = np.zeros(bits // 4, dtype=np.uint8)
     packed[cells["cell"].to_numpy(dtype=np.int64)] = cells["mask"].to_numpy(dtype=np.uint8)
-    table = bytearray((packed + 64).tobytes())
-    read = lookup(F.lit(table) if inside_loops else keys.sparkSession.createDataFrame([(table,)], "packed binary").scalar())
+    return bytearray((packed + 64).tobytes())
+
 
-    def test(value: Column) -> Column:
-        first, second = (F.getbit(read(cell), at) == 1 for cell, at in places(value))
-        return first & second
+def holds(table: Column, value: Column, bits: int = BITS) -> Column:
+    """Whether ``table``, a :func:`bitmap` of ``bits`` bits, may hold ``value``: true for every key and few others."""
+    read = lookup(table)
+    first, second = (F.getbit(read(cell), at) == 1 for cell, at in _places(value, bits))
+    return first & second
 
-    return test
+
+def membership(keys: DataFrame, column: str, bits: int = BITS) -> Callable[[Column], Column]:
+    """A condition that holds for every value of ``keys[column]`` and few others.
+
+    The bitmap is a scalar subquery, which keeps it out of plan texts. Functions over array elements can't
+    hold one; there, bind :func:`bitmap` once as a literal, as each mention is written out in every plan text.
+    """
+    table = keys.sparkSession.createDataFrame([(bitmap(keys, column, bits),)], "packed binary").scalar()
+    return lambda value: holds(table, value, bits)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .bitmap import bits_for, membership
+from .bitmap import bitmap, bits_for, holds
 from .expressions import let
 from .tables import written
 
@@ -120,25 +120,26 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
     ``xxhash64``; equal rows are reported once. Other columns are not read.
     """
     known = written(_item_windows(items, item_id, item_text), "item-windows")
-    wanted = membership(known, "window", inside_loops=True, bits=bits_for(known.count()))
+    bits = bits_for(known.count())
+    wanted = F.lit(bitmap(known, "window", bits))
     sizes = sorted(r["size"] for r in known.select("size").distinct().collect())  # eight values at most
     none = F.array().cast("array<struct<at:int,window:bigint,words:array<string>>>")
 
-    def found(plain: Column, windows: Column, reading: int, size: int) -> Column:
+    def found(plain: Column, table: Column, windows: Column, reading: int, size: int) -> Column:
         # Windows without placeholders are equal in several readings; the first one reports them.
         new = lambda w, i: F.lit(True) if reading == WORDS else w != F.get(F.get(windows, F.lit(WORDS)), i)
-        hits = F.filter(F.transform(F.get(windows, F.lit(reading)), lambda w, i: F.when(new(w, i) & wanted(w), F.struct((i + 1).alias("at"), w.alias("window")))),
+        hits = F.filter(F.transform(F.get(windows, F.lit(reading)), lambda w, i: F.when(new(w, i) & holds(table, w, bits), F.struct((i + 1).alias("at"), w.alias("window")))),
                         lambda w: w.isNotNull())
         return F.coalesce(let(F.split(plain, " "), lambda words: F.transform(hits, lambda w: F.struct(
             w["at"].alias("at"), w["window"].alias("window"), F.slice(words, w["at"], size).alias("words")))), none)
 
-    def hits(plain: Column) -> Column:
+    def hits(plain: Column, table: Column) -> Column:
         return let(F.transform(_readings(plain), _hashes), lambda hashes: F.concat(none, *(
-            let(F.transform(hashes, lambda h: _windows(h, size)), lambda windows: F.concat(*(found(plain, windows, k, size) for k in READINGS)))
+            let(F.transform(hashes, lambda h: _windows(h, size)), lambda windows: F.concat(*(found(plain, table, windows, k, size) for k in READINGS)))
             for size in sizes)))
 
     met = (docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text_key"),
-                       F.explode(let(spaced(F.col(text)), hits)).alias("w"))
+                       F.explode(let(wanted, lambda table: let(spaced(F.col(text)), lambda plain: hits(plain, table)))).alias("w"))
            .select("doc_id", "text_key", F.col("w.at").alias("doc_at"), "w.window", F.col("w.words").alias("doc_words"))
            .join(known, "window"))
     slots = F.filter(F.zip_with(F.zip_with("words", "doc_words", lambda a, b: F.struct(_bare(a).alias("item"), _bare(b).alias("doc"))), "template",

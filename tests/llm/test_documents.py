@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from curatorium.llm import bpe, jaccard, quality, rules, secrets, sharding, templates
+from curatorium.llm import bitmap, bpe, jaccard, quality, rules, secrets, sharding, templates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, kept string, secrets string"
 BASE = [f"word{k % 37} and{k % 11} more{k}" for k in range(60)]
@@ -159,6 +159,14 @@ def test_random_strings_are_found_without_known_secrets(spark):
     assert sum(found[600:620]) >= 19 and sum(found[:600]) + found[620] <= 3
 
 
+def test_the_plan_mentions_the_items_bitmap_once(spark):
+    items = spark.createDataFrame([(1, "how many apples are left in the old basket now"), (2, "name the largest river here")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "how many apples are left in the old basket now")], "doc_id long, text string")
+    found = templates.contaminated(docs, items)
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 1)]
+    assert len(found._jdf.queryExecution().analyzed().toString()) < bitmap.BITS  # written out once, the bitmap takes half of this
+
+
 def test_templates_match_other_numbers_names_and_units(spark, empty):
     item = "A farmer named Peter sells 12 kg of apples for 30 dollars and 12 kg of pears, how much does he earn"
     good = "Intro here. A farmer named Maria sells 7.5 kg of apples for 99 euros and 7.5 kg of pears, how much does he earn? The end"

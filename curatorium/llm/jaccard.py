@@ -66,8 +66,9 @@ def _crowding(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
     counts, waiting, held = np.zeros(CELLS, np.uint8), [], 0
 
     def add() -> None:
-        new = np.bincount(np.concatenate(waiting).astype(np.int64), minlength=CELLS)
-        np.copyto(counts, np.minimum(new + counts, 255), casting="unsafe")
+        new = np.bincount(np.concatenate(waiting).view(np.int64), minlength=CELLS)
+        new += counts
+        np.copyto(counts, np.minimum(new, 255, out=new), casting="unsafe")
         waiting.clear()
 
     for batch in batches:
@@ -102,7 +103,7 @@ def crowding_levels(texts: DataFrame, size: int) -> np.ndarray:
     schema = "block int, cells binary"
     counts = texts.select("text").mapInArrow(partial(_crowding, size=size), schema)
     total = np.zeros(CELLS, np.uint32)
-    for row in counts.repartition(16, "block").mapInArrow(partial(_merged, add=True), schema).toLocalIterator():
+    for row in counts.repartition(16, "block").mapInArrow(partial(_merged, add=True), schema).collect():  # CELLS counters, in one job
         total[row.block * BLOCK:][:BLOCK] = np.frombuffer(row.cells, np.uint32)
     return np.minimum(total * np.float32(16 / max(16.0, float(total.mean()))), 63).astype(np.uint8)
 
@@ -141,7 +142,7 @@ def _gathered(signed: DataFrame, shared: DataFrame) -> DataFrame:
     """
     packed = np.zeros(1 << 22, np.uint8)
     blocks = shared.mapInArrow(_marked, "block int, cells binary").repartition(16, "block").mapInArrow(partial(_merged, add=False), "block int, cells binary")
-    for row in blocks.toLocalIterator():
+    for row in blocks.collect():  # 4 MB at most, in one job
         packed[row.block * BLOCK:][:BLOCK] = np.frombuffer(row.cells, np.uint8)
     members = signed.select("set_id", "n_shingles", "regions").mapInArrow(partial(_members, packed=packed), "region long, set_id long, n long, rest long")
     return members.join(shared.select("region"), "region")
@@ -239,20 +240,23 @@ def _measured(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
                                              names=["a", "b", "n", "m", "common"])
 
 
-def _distances(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+def _met_sets(ids: DataFrame, signed: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(set_id, profile)`` and ``(set_id, text)`` for the sets in ``ids (set_id)``, with one text for each set."""
+    sets = written(signed.join(ids.distinct(), "set_id", "left_semi").groupBy("set_id")
+                   .agg(F.min("text_key").alias("text_key"), F.first("profile").alias("profile")), "met-sets")
+    keys = sets.select("set_id", "text_key")
+    wanted = membership(keys, "text_key")
+    found = texts.where(wanted(F.col("text_key"))).join(keys, "text_key").groupBy("set_id").agg(F.first("text").alias("text"))
+    return sets.select("set_id", "profile"), written(found, "met-texts")
+
+
+def _distances(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """``(a, b, distance)`` for pairs ``(a, b, n, m)`` of sets; pairs proved out of reach are left out."""
-    profiles = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("profile").alias("profile"))
-    near = (pairs.join(profiles.select(F.col("set_id").alias("a"), "profile"), "a")
+    near = (pairs.join(profiles.withColumnRenamed("set_id", "a"), "a")
             .join(profiles.select(F.col("set_id").alias("b"), F.col("profile").alias("other_profile")), "b")
             .mapInArrow(_in_reach, "a long, b long, n long, m long"))
-    near = written(near, "pairs-in-reach")
-    keys = written(near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-                   .join(profiles.select("set_id", "text_key"), "set_id"), "text-keys")
-    wanted = membership(keys, "text_key")
-    found = written(texts.where(wanted(F.col("text_key"))).join(keys, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
-                    .join(keys, "text_key").select("set_id", "text"), "texts-in-reach")
-    both = (near.join(found.withColumnRenamed("set_id", "a"), "a")
-            .join(found.select(F.col("set_id").alias("b"), F.col("text").alias("other")), "b"))
+    both = (near.join(texts.withColumnRenamed("set_id", "a"), "a")
+            .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("other")), "b"))
     measured = both.mapInArrow(partial(_measured, size=size), "a long, b long, n long, m long, common long")
     return measured.select("a", "b", (1 - F.col("common") / (F.col("n") + F.col("m") - F.col("common"))).alias("distance"),
                            (100 * F.col("common") >= 75 * (F.col("n") + F.col("m") - F.col("common"))).alias("linked"))
@@ -261,6 +265,7 @@ def _distances(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int)
 def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """``(a, b)``: links between different sets that connect all sets within the radius of each other."""
     waiting, members = shared_regions(signed)
+    profiles, one_text = _met_sets(waiting.select(F.explode(F.array("a", "b")).alias("set_id")).union(members.select("set_id")), signed, texts)
     state = _central(members).select("region", "set_id", "n", "rest", "shared", F.lit(True).alias("open"), F.lit(False).alias("core"), F.lit(None).cast("double").alias("home"))
     found, count, first = None, 1, True
     while first or not state.isEmpty():
@@ -278,7 +283,7 @@ def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
                          F.when(F.col("set_id") == F.col("a"), F.col("pn")).otherwise(F.col("n")).alias("m")).distinct())
         if first:
             pairs = pairs.union(waiting.select(pairs.columns)).distinct()
-        measured = written(_distances(pairs, signed, texts, size), "distances")
+        measured = written(_distances(pairs, profiles, one_text, size), "distances")
         new = measured.where("linked").select("a", "b")
         found = new if found is None else found.union(new)
         met = written(met.join(measured, ["a", "b"], "left")

@@ -63,6 +63,17 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_counters_come_to_the_driver_in_one_job(spark):
+    texts = spark.createDataFrame([(TEXTS[0],)], "text string")
+    spark.sparkContext.setJobGroup("levels", "crowding levels")
+    try:
+        levels = jaccard.crowding_levels(texts, 5)
+    finally:
+        spark.sparkContext.setJobGroup("other", "")
+    assert levels.any()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("levels")) <= 2  # with the one that shuffles
+
+
 def test_shards_have_exact_sizes_and_keep_every_row(docs, empty):
     found = sharding.shuffle_into_shards(docs, shards=4, rows_per_block=2).collect()
     assert Counter(r.text for r in found) == Counter([*TEXTS, TEXTS[0], TEXTS[0]])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .bitmap import bitmap, bits_for, holds
+from .bitmap import as_literal, bitmap, bits_for, holds
 from .expressions import let
 from .tables import written
 
@@ -121,7 +121,7 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
     """
     known = written(_item_windows(items, item_id, item_text), "item-windows")
     bits = bits_for(known.count())
-    wanted = F.lit(bitmap(known, "window", bits))
+    wanted = as_literal(bitmap(known, "window", bits))
     sizes = sorted(r["size"] for r in known.select("size").distinct().collect())  # eight values at most
     none = F.array().cast("array<struct<at:int,window:bigint,words:array<string>>>")
 

@@ -170,6 +170,14 @@ def test_random_strings_are_found_without_known_secrets(spark):
     assert sum(found[600:620]) >= 19 and sum(found[:600]) + found[620] <= 3
 
 
+def test_bitmap_holds_every_key_and_few_others(spark):
+    hashes = spark.range(20_000).select("id", F.xxhash64("id").alias("h"))
+    for bits in (bitmap.BITS, 4 * bitmap.BITS):
+        table = bitmap.as_literal(bitmap.bitmap(hashes.where("id < 9000"), "h", bits))
+        held = hashes.where(bitmap.holds(table, F.col("h"), bits))
+        assert held.where("id < 9000").count() == 9000 and held.count() < 9100
+
+
 def test_the_plan_mentions_the_items_bitmap_once(spark):
     items = spark.createDataFrame([(1, "how many apples are left in the old basket now"), (2, "name the largest river here")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "how many apples are left in the old basket now")], "doc_id long, text string")

@@ -231,6 +231,15 @@ def decode_ids(ids: bytes, vocabulary: Vocabulary) -> str:
     return b"".join(map(vocabulary.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+def coded_slices(batches: Iterator[pa.Array], encoder: Encoder, decoded: bool) -> Iterator[pa.Array]:
+    """Ids and decoded texts, slice by slice, so that memory does not depend on the size of a batch."""
+    for batch in batches:
+        for texts in slices(batch):
+            ids = encoder.encode(texts)
+            back = [decode_ids(x, encoder.vocabulary) for x in ids] if decoded else [None] * len(ids)
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.string())], names=["ids", "decoded"])
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text; null and empty texts have none.
 
@@ -242,10 +251,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
     @F.arrow_udf("struct<ids: binary, decoded: string>")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept_for_tasks(key, lambda: Encoder(vocabulary))
-        for batch in batches:
-            ids = [x for texts in slices(batch) for x in encoder.encode(texts)]
-            back = [decode_ids(x, vocabulary) for x in ids] if decoded else [None] * len(ids)
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.string())], names=["ids", "decoded"])
+        yield from coded_slices(batches, encoder, decoded is not None)
 
     both = docs.select("*", coded(F.col(text).cast("string")).alias("_coded_text"))
     columns = {output: F.col("_coded_text.ids")} | ({decoded: F.col("_coded_text.decoded")} if decoded else {})

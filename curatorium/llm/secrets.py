@@ -86,7 +86,7 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
     """
     counts = np.zeros((2, LETTERS * LETTERS))
     for row in (samples.where("length(value) > 1 AND secret IS NOT NULL").select("secret", F.explode(_steps(F.col("value"))).alias("step"))
-                .groupBy("secret", "step").count().toLocalIterator()):
+                .groupBy("secret", "step").count().collect()):
         counts[int(row.secret), row.step] = row["count"]
     if not counts[0].any():
         return np.zeros(LETTERS * LETTERS)

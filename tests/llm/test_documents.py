@@ -8,6 +8,7 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -226,6 +227,15 @@ def test_encoding_equals_the_tokenizers_library(docs, empty):
     assert bpe.encode(empty, vocabulary).count() == 0
 
 
+def test_results_leave_a_task_slice_by_slice(monkeypatch):
+    monkeypatch.setattr(bpe, "BATCH_BYTES", 10)
+    encoder = bpe.Encoder(bpe.default_vocabulary())
+    texts = ["two words here", None, "", "and some more of them", "end"]
+    found = list(bpe.coded_slices(iter([pa.array(texts)]), encoder, decoded=True))
+    assert [len(part) for part in found] == [1, 3, 1]
+    assert [x["decoded"] for part in found for x in part.to_pylist()] == [t or "" for t in texts]
+
+
 def test_ordinal_model_on_held_out_texts(spark, empty):
     rng = np.random.default_rng(3)
     plain = [f"w{k}" for k in range(300)]

@@ -242,8 +242,8 @@ def _measured(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 
 def _met_sets(ids: DataFrame, signed: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(set_id, profile)`` and ``(set_id, text)`` for the sets in ``ids (set_id)``, with one text for each set."""
-    sets = written(signed.join(ids.distinct(), "set_id", "left_semi").groupBy("set_id")
-                   .agg(F.min("text_key").alias("text_key"), F.first("profile").alias("profile")), "met-sets")
+    every = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("profile").alias("profile"))
+    sets = written(every.join(ids.distinct(), "set_id", "left_semi"), "met-sets")
     keys = sets.select("set_id", "text_key")
     wanted = membership(keys, "text_key")
     found = texts.where(wanted(F.col("text_key"))).join(keys, "text_key").groupBy("set_id").agg(F.first("text").alias("text"))

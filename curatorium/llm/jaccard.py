@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .bitmap import membership
+from .bitmap import bits_for, membership
 from .tables import written
 from .words import chunks, mix, windows, words
 
@@ -83,13 +83,12 @@ def _crowding(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
     yield from _blocks(counts)
 
 
-def _merged(batches: Iterator[pa.RecordBatch], add: bool) -> Iterator[pa.RecordBatch]:
-    """Blocks of counters added up, or of bits put together."""
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of counters added up."""
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, cells in zip(batch["block"].to_pylist(), batch["cells"].to_pylist()):
-            cells = np.frombuffer(cells, np.uint8)
-            total[k] = total.get(k, 0) + cells.astype(np.uint32) if add else total.get(k, np.uint8(0)) | cells
+            total[k] = total.get(k, 0) + np.frombuffer(cells, np.uint8).astype(np.uint32)
     for k, cells in total.items():
         yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "cells": [cells.tobytes()]})
 
@@ -103,51 +102,11 @@ def crowding_levels(texts: DataFrame, size: int) -> np.ndarray:
     schema = "block int, cells binary"
     counts = texts.select("text").mapInArrow(partial(_crowding, size=size), schema)
     total = np.zeros(CELLS, np.uint32)
-    for row in counts.repartition(16, "block").mapInArrow(partial(_merged, add=True), schema).collect():  # CELLS counters, in one job
+    for row in counts.repartition(16, "block").mapInArrow(_merged, schema).collect():  # CELLS counters, in one job
         total[row.block * BLOCK:][:BLOCK] = np.frombuffer(row.cells, np.uint32)
     return np.minimum(total * np.float32(16 / max(16.0, float(total.mean()))), 63).astype(np.uint8)
 
 
-def _bits(regions: np.ndarray) -> np.ndarray:
-    return (mix(regions.view(np.uint64)) >> np.uint64(64 - 25)).astype(np.int64)
-
-
-def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cells = np.zeros(1 << 25, bool)
-    for batch in batches:
-        cells[_bits(batch["region"].to_numpy())] = True
-    yield from _blocks(np.packbits(cells))
-
-
-def _members(batches: Iterator[pa.RecordBatch], packed: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each region of a set that the bitmap does not rule out.
-
-    ``rest`` counts the set's shingles from the region's own one on, in the order of all shingles.
-    """
-    for batch in batches:
-        regions = pc.list_flatten(batch["regions"]).to_numpy()
-        bits = _bits(regions)
-        keep = packed[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8) & 1 == 1
-        row = pc.list_parent_indices(batch["regions"]).to_numpy()
-        starts = np.searchsorted(row, np.arange(batch.num_rows))
-        place, row = (np.arange(len(row)) - starts[row])[keep], pa.array(row[keep])
-        n = batch["n_shingles"].take(row)
-        yield pa.RecordBatch.from_arrays([pa.array(regions[keep]), batch["set_id"].take(row), n, pc.subtract(n, pa.array(place))], names=["region", "set_id", "n", "rest"])
-
-
-def _gathered(signed: DataFrame, shared: DataFrame) -> DataFrame:
-    """``(region, set_id, n, rest)`` for the regions in ``shared``, once for each set.
-
-    A bitmap of fixed size holds back most rows of other regions before the exact join.
-    """
-    packed = np.zeros(1 << 22, np.uint8)
-    blocks = shared.mapInArrow(_marked, "block int, cells binary").repartition(16, "block").mapInArrow(partial(_merged, add=False), "block int, cells binary")
-    for row in blocks.collect():  # 4 MB at most, in one job
-        packed[row.block * BLOCK:][:BLOCK] = np.frombuffer(row.cells, np.uint8)
-    members = signed.select("set_id", "n_shingles", "regions").mapInArrow(partial(_members, packed=packed), "region long, set_id long, n long, rest long")
-    return members.join(shared.select("region"), "region")
-
-
 def _enough(rest: Column, n: Column, m: Column) -> Column:
     """Whether ``rest`` common shingles would link sets of ``n`` and ``m`` shingles.
 
@@ -169,14 +128,22 @@ def _with_partners(members: DataFrame) -> DataFrame:
 
 
 def shared_regions(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``(a, b, n, m)`` that meet in regions of two texts, and ``(region, set_id, n, rest)`` for larger ones."""
-    counted = written(signed.select(F.explode("regions").alias("region")).groupBy("region").count().where("count > 1"), "shared-regions")
-    one = F.struct("set_id", "n", "rest")
-    couples = (_gathered(signed, counted.where("count = 2")).groupBy("region").agg(F.min(one).alias("_a"), F.max(one).alias("_b"))
-               .where((F.col("_a.set_id") < F.col("_b.set_id")) & _enough(F.least("_a.rest", "_b.rest"), F.col("_a.n"), F.col("_b.n")))
-               .select(F.col("_a.set_id").alias("a"), F.col("_b.set_id").alias("b"), F.col("_a.n").alias("n"), F.col("_b.n").alias("m")).distinct())
-    members = written(_gathered(signed, counted.where("count > 2")).distinct(), "regions")
-    return written(couples, "couples"), written(_with_partners(members), "regions-with-partners")
+    """Pairs ``(a, b, n, m)`` that meet in regions of two texts, and ``(region, set_id, n, rest)`` for larger ones.
+
+    ``rest`` counts a set's shingles from the region's own one on, in the order of all shingles. Every
+    region is shuffled once, and only those that several texts share are written.
+    """
+    every = (signed.select("set_id", F.col("n_shingles").alias("n"), F.posexplode("regions").alias("_place", "region"))
+             .select("region", "set_id", "n", (F.col("n") - F.col("_place")).alias("rest")))
+    order = Window.partitionBy("region").orderBy("set_id")
+    size = F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    found = every.select("*", size.alias("size"), *(F.lead(c).over(order).alias(f"next_{c}") for c in ("set_id", "n", "rest")))
+    couple = (F.col("size") == 2) & (F.col("set_id") < F.col("next_set_id")) & _enough(F.least("rest", "next_rest"), F.col("n"), F.col("next_n"))
+    # Equal sets from several tasks are neighbours here; the last one stays.
+    member = (F.col("size") > 2) & ~F.col("set_id").eqNullSafe(F.col("next_set_id"))
+    shared = written(found.where(couple | member), "shared-regions")
+    couples = shared.where("size = 2").select(F.col("set_id").alias("a"), F.col("next_set_id").alias("b"), "n", F.col("next_n").alias("m")).distinct()
+    return written(couples, "couples"), written(_with_partners(shared.where("size > 2").select("region", "set_id", "n", "rest")), "regions-with-partners")
 
 
 def _central(members: DataFrame) -> DataFrame:
@@ -220,7 +187,7 @@ def _in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose profiles do not rule out a link: profiles differ by no more than the sets do."""
     for batch in batches:
         keep = []
-        for p, q, n, m in zip(*(batch[c].to_pylist() for c in ("profile", "other_profile", "n", "m"))):
+        for p, q, n, m in zip(*(batch[c].to_pylist() for c in ("one", "other", "n", "m"))):
             p, q = np.frombuffer(p, np.uint8).astype(np.int64), np.frombuffer(q, np.uint8).astype(np.int64)
             least = min(len(p), len(q))
             # A range that reached 255 may hold more, so wide ranges built from it prove nothing.
@@ -233,30 +200,36 @@ def _in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _measured(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The number of shingles that both texts of a pair hold."""
     for batch in batches:
-        for part in chunks(batch, "text"):
-            pairs = zip(shingle_sets(part["text"], size), shingle_sets(part["other"], size))
+        for part in chunks(batch, "one"):
+            pairs = zip(shingle_sets(part["one"], size), shingle_sets(part["other"], size))
             common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in pairs]
             yield pa.RecordBatch.from_arrays([part["a"], part["b"], part["n"], part["m"], pa.array(common, pa.int64())],
                                              names=["a", "b", "n", "m", "common"])
 
 
-def _met_sets(ids: DataFrame, signed: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(set_id, profile)`` and ``(set_id, text)`` for the sets in ``ids (set_id)``, with one text for each set."""
+def _met_sets(ids: DataFrame, signed: DataFrame) -> DataFrame:
+    """``(set_id, text_key, profile)`` for the sets in ``ids (set_id)``, with the key of one text for each set."""
     every = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("profile").alias("profile"))
-    sets = written(every.join(ids.distinct(), "set_id", "left_semi"), "met-sets")
-    keys = sets.select("set_id", "text_key")
-    wanted = membership(keys, "text_key")
-    found = texts.where(wanted(F.col("text_key"))).join(keys, "text_key").groupBy("set_id").agg(F.first("text").alias("text"))
-    return sets.select("set_id", "profile"), written(found, "met-texts")
-
-
-def _distances(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """``(a, b, distance)`` for pairs ``(a, b, n, m)`` of sets; pairs proved out of reach are left out."""
-    near = (pairs.join(profiles.withColumnRenamed("set_id", "a"), "a")
-            .join(profiles.select(F.col("set_id").alias("b"), F.col("profile").alias("other_profile")), "b")
-            .mapInArrow(_in_reach, "a long, b long, n long, m long"))
-    both = (near.join(texts.withColumnRenamed("set_id", "a"), "a")
-            .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("other")), "b"))
+    return written(every.join(ids.distinct(), "set_id", "left_semi"), "met-sets")
+
+
+def _texts_of(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(set_id, text)`` for the sets in ``pairs (a, b)``; hardly any other text leaves its task."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    keys = written(sets.select("set_id", "text_key").join(ids, "set_id", "left_semi"), "text-keys")
+    wanted = membership(keys, "text_key", bits_for(keys.count()))
+    once = texts.where(wanted(F.col("text_key"))).groupBy("text_key").agg(F.first("text").alias("text"))
+    return written(once.join(keys, "text_key").select("set_id", "text"), "met-texts")
+
+
+def _distances(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """``(a, b, distance, linked)`` for pairs ``(a, b, n, m)`` of sets; pairs proved out of reach are left out."""
+    # Both sides name their columns anew, so that Spark shuffles the table once for the two joins.
+    side = lambda table, key, column, name: table.select(F.col("set_id").alias(key), F.col(column).alias(name))
+    near = written(pairs.join(side(sets, "a", "profile", "one"), "a").join(side(sets, "b", "profile", "other"), "b")
+                   .mapInArrow(_in_reach, "a long, b long, n long, m long"), "near-pairs")
+    found = _texts_of(near, sets, texts)
+    both = near.join(side(found, "a", "text", "one"), "a").join(side(found, "b", "text", "other"), "b")
     measured = both.mapInArrow(partial(_measured, size=size), "a long, b long, n long, m long, common long")
     return measured.select("a", "b", (1 - F.col("common") / (F.col("n") + F.col("m") - F.col("common"))).alias("distance"),
                            (100 * F.col("common") >= 75 * (F.col("n") + F.col("m") - F.col("common"))).alias("linked"))
@@ -265,7 +238,7 @@ def _distances(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: in
 def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """``(a, b)``: links between different sets that connect all sets within the radius of each other."""
     waiting, members = shared_regions(signed)
-    profiles, one_text = _met_sets(waiting.select(F.explode(F.array("a", "b")).alias("set_id")).union(members.select("set_id")), signed, texts)
+    sets = _met_sets(waiting.select(F.explode(F.array("a", "b")).alias("set_id")).union(members.select("set_id")), signed)
     state = _central(members).select("region", "set_id", "n", "rest", "shared", F.lit(True).alias("open"), F.lit(False).alias("core"), F.lit(None).cast("double").alias("home"))
     found, count, first = None, 1, True
     while first or not state.isEmpty():
@@ -274,16 +247,16 @@ def links(signed: DataFrame, texts: DataFrame, size: int) -> DataFrame:
                   .select("region", F.col("set_id").alias("pivot"), F.col("n").alias("pn"), F.col("rest").alias("pivot_rest"), F.col("home").alias("pivot_home"), "rank"))
         least, most = F.least("n", "pn"), F.greatest("n", "pn")
         window = F.coalesce(F.abs(F.col("home") - F.col("pivot_home")), F.lit(0.0))
-        met = (state.join(pivots, "region")
-               .select("*", F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b"),
-                       F.greatest(1 - least / most, window).alias("apart")))
+        met = written(state.join(pivots, "region")
+                      .select("*", F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b"),
+                              F.greatest(1 - least / most, window).alias("apart")), "meetings")
         # A little slack, for the rounding of distances held as doubles.
         pairs = (met.where((F.col("a") < F.col("b")) & _enough(F.least("rest", "pivot_rest"), F.col("n"), F.col("pn")) & (F.col("apart") <= RADIUS + 1e-9))
                  .select("a", "b", F.when(F.col("set_id") == F.col("a"), F.col("n")).otherwise(F.col("pn")).alias("n"),
                          F.when(F.col("set_id") == F.col("a"), F.col("pn")).otherwise(F.col("n")).alias("m")).distinct())
         if first:
             pairs = pairs.union(waiting.select(pairs.columns)).distinct()
-        measured = written(_distances(pairs, profiles, one_text, size), "distances")
+        measured = written(_distances(pairs, sets, texts, size), "distances")
         new = measured.where("linked").select("a", "b")
         found = new if found is None else found.union(new)
         met = written(met.join(measured, ["a", "b"], "left")

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -64,6 +65,25 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_only_texts_of_possible_links_are_gathered(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = [f"p{k}" for k in range(12)]
+    texts = [" ".join([*passage, *(f"w{rng.randrange(10**6)}" for _ in range(80))]) for _ in range(9)]
+    texts.append(texts[0] + " and more")
+    gathered = []
+
+    def noted(df, name, write=jaccard.written):
+        table = write(df, name)
+        if name == "met-texts":
+            gathered.extend(r.text for r in table.collect())
+        return table
+
+    monkeypatch.setattr(jaccard, "written", noted)
+    found = jaccard.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k % 9 for k in range(10)}
+    assert sorted(gathered) == sorted([texts[0], texts[9]])
+
+
 def test_counters_come_to_the_driver_in_one_job(spark):
     texts = spark.createDataFrame([(TEXTS[0],)], "text string")
     spark.sparkContext.setJobGroup("levels", "crowding levels")

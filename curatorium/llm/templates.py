@@ -52,8 +52,8 @@ def spaced(text: Column) -> Column:
 
 
 def _bare(text: Column) -> Column:
-    # Final sigma is lost in upper case.
-    return F.translate(F.lower(text), "ς" + PUNCTUATION, "σ")
+    # Final sigma is lost in upper case. A pattern is much faster here than translate(), which looks up each character.
+    return F.regexp_replace(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")), f"[{PUNCTUATION}]+", "")
 
 
 def _template(text: Column) -> Column:

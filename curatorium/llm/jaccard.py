@@ -26,7 +26,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -347,10 +346,15 @@ def distinct_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     without words are equal to nothing and all stay, except repeats of a row's id and text.
     """
     key: list[Column] = [F.col(doc_id).alias("_id"), F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("_key")]
-    found = near_duplicates(docs, doc_id, text)
+    found = written(near_duplicates(docs, doc_id, text), "near-duplicates")
     group = F.struct("component_id", F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_key")))
     kept = (found.groupBy(group.alias("_group")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("_best"))
             .select(F.col("_best.doc_id").alias("_kept_id"), F.col("_best.text_key").alias("_kept_key")))
-    marked = docs.select("*", *key)
-    return (marked.join(kept, marked["_id"].eqNullSafe(kept["_kept_id"]) & (marked["_key"] == kept["_kept_key"]), "left_semi")
-            .dropDuplicates(["_id", "_key"]).drop("_id", "_key"))
+    # A row stays where it is if its id is its component's smallest and no other row has it; only the others are looked up.
+    unsure = written(found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(~F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leaves"))
+                     .where("n > 1 OR leaves").select(F.xxhash64("doc_id").alias("id_hash")), "unsure-ids")
+    listed = membership(unsure, "id_hash", bits_for(unsure.count()))(F.xxhash64(F.col(doc_id)))
+    marked = docs.where(listed).select("*", *key)
+    looked_up = (marked.join(kept, marked["_id"].eqNullSafe(kept["_kept_id"]) & (marked["_key"] == kept["_kept_key"]), "left_semi")
+                 .dropDuplicates(["_id", "_key"]).drop("_id", "_key"))
+    return docs.where(~listed).union(looked_up)

@@ -84,6 +84,17 @@ def test_only_texts_of_possible_links_are_gathered(spark, monkeypatch):
     assert sorted(gathered) == sorted([texts[0], texts[9]])
 
 
+def test_distinct_documents_with_repeated_and_missing_ids(spark):
+    long = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, long), (1, long), (1, long + " x"), (2, long + " y"), (3, "three four"), (4, ""), (4, " "), (4, ""), (None, "five six"), (None, long), (5, None),
+            (6, "three four")]
+    kept = jaccard.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = Counter((r.doc_id, r.text) for r in kept)
+    first = [k for k in found if k[0] == 1]
+    assert len(first) == 1 and first[0][1].startswith(long)
+    assert found == Counter([first[0], (3, "three four"), (4, ""), (4, " "), (None, "five six"), (5, None)])
+
+
 def test_counters_come_to_the_driver_in_one_job(spark):
     texts = spark.createDataFrame([(TEXTS[0],)], "text string")
     spark.sparkContext.setJobGroup("levels", "crowding levels")

op7_template_leaks: search texts in blocks before hashing every window

Symptom: the search for benchmark items spends most of its CPU time on texts that hold none.
Evidence: a profile showed about half of the time in hashing, copying and testing a window at every word of three readings of each text.
Fix: test one short block of words in every four, and hash whole windows only around blocks that some item holds; the readings are no longer copied between steps.
Effect: at 0.6 GB of input CPU 956 -> 857 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 72 -> 76 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8562 -> 6238 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.05 GB, longest task 197 -> 146 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 483 -> 365 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -4,12 +4,15 @@ Texts and items are read in three ways. As templates, numbers, names and units t
 placeholders, and a word that opens a sentence counts once as a word and once as a name; literally,
 every word counts as it stands. Punctuation and case go in all of them. Windows of words are joined
 by hash. Where an item and a text run in step, the values behind the placeholders
-must agree: equal values in the item stand for equal values in the text. Everything runs as column
-expressions.
+must agree: equal values in the item stand for equal values in the text. A text is first searched in
+blocks of half a window, and windows are read only around blocks that some item holds. Everything runs
+as column expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +55,10 @@ def spaced(text: Column) -> Column:
 
 
 def _bare(text: Column) -> Column:
-    # Final sigma is lost in upper case. A pattern is much faster here than translate(), which looks up each character.
-    return F.regexp_replace(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")), f"[{PUNCTUATION}]+", "")
+    # Final sigma is lost in upper case. Few texts have one, and contains() is much faster than replace() without a match.
+    lower = let(F.lower(text), lambda t: F.when(t.contains("ς"), F.replace(t, F.lit("ς"), F.lit("σ"))).otherwise(t))
+    # A pattern is much faster here than translate(), which looks up each character.
+    return F.regexp_replace(lower, f"[{PUNCTUATION}]+", "")
 
 
 def _template(text: Column) -> Column:
@@ -65,47 +70,47 @@ def _template(text: Column) -> Column:
     return F.regexp_replace(out, rf"(?=\p{{Lu}})(?<=[\p{{L}}{NUMBER},;] )\p{{Lu}}[\p{{L}}\p{{M}}]*", NAME)
 
 
-def _readings(text: Column) -> Column:
-    """Words of a spaced text in each of the ``READINGS``."""
+def _readings(text: Column, use: Callable[[Column], Column] = lambda readings: readings) -> Column:
+    """``use`` of the words of a text in each of the ``READINGS``; what it returns is all that gets copied."""
     openers = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}])(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}[\p{{L}}\p{{M}}]*"
     words = lambda out: F.split(_bare(out), " ")
-    return let(_template(text), lambda t: F.array(words(t), words(F.regexp_replace(t, openers, NAME)), words(text)))
+    return let(spaced(text), lambda plain: let(_template(plain), lambda t: let(
+        F.array(words(t), words(F.regexp_replace(t, openers, NAME)), words(plain)), use)))
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda w: F.xxhash64(w))
+def _run(words: Column, at: Column, size: int) -> Column:
+    """Hash of ``size`` words from position ``at``, which counts from 1."""
+    return F.xxhash64(*(F.get(words, at + (k - 1)) for k in range(size)))
 
 
-def _windows(hashes: Column, size: int) -> Column:
-    """Hashes of all runs of ``size`` words, in order, from those of the words; none if there are fewer words.
+def _block(size: int) -> int:
+    """Words in each block of a text that is searched for windows of ``size`` words.
 
-    Runs are doubled, and get one more word for each further binary digit of ``size`` that is set.
+    Blocks follow each other from the first word on. They are so short that the first one to begin
+    in a window also ends in it.
     """
-    def longer(runs: Column, more: Column, reach: int) -> Column:
-        return let(runs, lambda r: F.transform(r, lambda run, i: F.xxhash64(run, F.get(r if more is runs else more, i + reach))))
-
-    runs, reach = hashes, 1
-    for digit in f"{size:b}"[1:]:
-        runs, reach = longer(runs, runs, reach), 2 * reach
-        if digit == "1":
-            runs, reach = longer(runs, hashes, reach), reach + 1
-    return F.when(F.size(hashes) >= size, F.slice(runs, 1, F.greatest(F.size(hashes) - size + 1, F.lit(0))))
+    return (size + 1) // 2
 
 
 def _item_windows(items: DataFrame, item_id: str, text: str) -> DataFrame:
-    """``(item_id, reading, size, at, window, words, template)`` for all literal windows, and for templates that are mostly plain words."""
-    plain = spaced(F.col(text))
-    base = (items.select(F.col(item_id).alias("item_id"), F.split(plain, " ").alias("_words"), _readings(plain).alias("_readings"))
-            .select("item_id", "_words", F.posexplode("_readings").alias("reading", "_read"), F.get("_readings", F.lit(WORDS)).alias("_template")).distinct())
+    """``(item_id, reading, size, at, window, blocks, words, template)`` for all literal windows, and for templates that are mostly plain words.
+
+    ``blocks`` are hashes of the runs of words in the window that can be the first block of a text there.
+    """
+    base = (items.select(F.col(item_id).alias("item_id"), _readings(F.col(text)).alias("readings"))
+            .select("item_id", F.posexplode("readings").alias("reading", "_read"), F.get("readings", F.lit(LITERAL)).alias("_words"),
+                    F.get("readings", F.lit(WORDS)).alias("_template")).distinct())
     literal = F.col("reading") == LITERAL
     base = base.withColumn("size", F.least(F.size("_words"), F.lit(WINDOW))).where(literal | (F.col("size") >= SHORTEST))
-    runs = base.select("*", F.posexplode(let(_hashes(F.col("_read")), lambda h: F.coalesce(*(
-        F.when(F.col("size") == k, _windows(h, k)) for k in range(1, WINDOW + 1))))).alias("_before", "window")).withColumn("at", F.col("_before") + 1)
+    runs = base.select("*", F.explode(F.sequence(F.lit(1), F.size("_read") - F.col("size") + 1)).alias("at"))
     part = lambda words: F.slice(words, F.col("at"), F.col("size"))
     plain_words = F.size(F.filter(part("_read"), lambda w: ~w.isin("", *PLACEHOLDERS)))
+    by_size = lambda value: F.coalesce(*(F.when(F.col("size") == k, value(k)) for k in range(1, WINDOW + 1)))
+    run = lambda before, size: _run(F.col("_read"), F.col("at") + before, size)
     return (runs.where(plain_words >= F.when(literal, 1).otherwise(F.ceil(0.6 * F.col("size"))))
-            .select("item_id", "reading", "size", "at", "window", part("_words").alias("words"),
-                    part(F.when(literal, F.col("_template")).otherwise(F.col("_read"))).alias("template")))
+            .select("item_id", "reading", "size", "at", by_size(lambda k: run(0, k)).alias("window"),
+                    by_size(lambda k: F.array(*(run(before, _block(k)) for before in range(_block(k))))).alias("blocks"),
+                    part("_words").alias("words"), part(F.when(literal, F.col("_template")).otherwise(F.col("_read"))).alias("template")))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
@@ -120,29 +125,30 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
     ``xxhash64``; equal rows are reported once. Other columns are not read.
     """
     known = written(_item_windows(items, item_id, item_text), "item-windows")
-    bits = bits_for(known.count())
-    wanted = as_literal(bitmap(known, "window", bits))
+    keys = known.select(F.explode(F.concat(F.array("window"), "blocks")).alias("key"))
+    bits = bits_for(keys.distinct().count())
+    wanted = as_literal(bitmap(keys, "key", bits))
     sizes = sorted(r["size"] for r in known.select("size").distinct().collect())  # eight values at most
     none = F.array().cast("array<struct<at:int,window:bigint,words:array<string>>>")
 
-    def found(plain: Column, table: Column, windows: Column, reading: int, size: int) -> Column:
+    def found(table: Column, readings: Column, reading: int, size: int) -> Column:
+        words, block = F.get(readings, F.lit(reading)), _block(size)
+        last = F.size(words) - size + 1
+        blocks = F.filter(F.sequence(F.lit(1), last + block - 1, F.lit(block)), lambda at: holds(table, _run(words, at, block), bits))
+        starts = F.flatten(F.transform(blocks, lambda at: F.sequence(F.greatest(at - block + 1, F.lit(1)), F.least(at, last))))
+        windows = F.transform(starts, lambda at: F.struct(at.alias("at"), _run(words, at, size).alias("window")))
         # Windows without placeholders are equal in several readings; the first one reports them.
-        new = lambda w, i: F.lit(True) if reading == WORDS else w != F.get(F.get(windows, F.lit(WORDS)), i)
-        hits = F.filter(F.transform(F.get(windows, F.lit(reading)), lambda w, i: F.when(new(w, i) & holds(table, w, bits), F.struct((i + 1).alias("at"), w.alias("window")))),
-                        lambda w: w.isNotNull())
-        return F.coalesce(let(F.split(plain, " "), lambda words: F.transform(hits, lambda w: F.struct(
-            w["at"].alias("at"), w["window"].alias("window"), F.slice(words, w["at"], size).alias("words")))), none)
-
-    def hits(plain: Column, table: Column) -> Column:
-        return let(F.transform(_readings(plain), _hashes), lambda hashes: F.concat(none, *(
-            let(F.transform(hashes, lambda h: _windows(h, size)), lambda windows: F.concat(*(found(plain, table, windows, k, size) for k in READINGS)))
-            for size in sizes)))
-
-    met = (docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text_key"),
-                       F.explode(let(wanted, lambda table: let(spaced(F.col(text)), lambda plain: hits(plain, table)))).alias("w"))
+        new = lambda w: F.lit(True) if reading == WORDS else w["window"] != _run(F.get(readings, F.lit(WORDS)), w["at"], size)
+        hits = F.filter(windows, lambda w: holds(table, w["window"], bits) & new(w))
+        return F.when(last > 0, F.transform(hits, lambda w: F.struct(
+            w["at"].alias("at"), w["window"].alias("window"), F.slice(F.get(readings, F.lit(LITERAL)), w["at"], size).alias("words")))).otherwise(none)
+
+    hits = let(wanted, lambda table: _readings(F.col(text), lambda readings: F.concat(
+        none, *(found(table, readings, reading, size) for size in sizes for reading in READINGS))))
+    met = (docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text_key"), F.explode(hits).alias("w"))
            .select("doc_id", "text_key", F.col("w.at").alias("doc_at"), "w.window", F.col("w.words").alias("doc_words"))
-           .join(known, "window"))
-    slots = F.filter(F.zip_with(F.zip_with("words", "doc_words", lambda a, b: F.struct(_bare(a).alias("item"), _bare(b).alias("doc"))), "template",
+           .join(known.drop("blocks"), "window"))
+    slots = F.filter(F.zip_with(F.zip_with("words", "doc_words", lambda a, b: F.struct(a.alias("item"), b.alias("doc"))), "template",
                                 lambda pair, t: F.when(t.isin(*PLACEHOLDERS), pair)), lambda s: s.isNotNull())
     runs = (met.withColumn("step", F.col("doc_at") - F.col("at")).groupBy("doc_id", "text_key", "item_id", "reading", "step")
             .agg(F.count_distinct("at").alias("n"), F.min("doc_at").alias("first_word"), F.max(F.col("doc_at") + F.col("size") - 1).alias("last_word"),

@@ -239,6 +239,22 @@ def test_literal_copies_of_every_item_are_found(spark):
     assert all(r.share == 1 and r.n_changed == 0 for r in found)
 
 
+def test_items_of_any_length_are_found_wherever_they_begin(spark):
+    items = [(k, " ".join(f"{chr(96 + k)}{chr(97 + i)}x" for i in range(k))) for k in range(1, 11)]
+    rows = [(100 * k + before, "other " * before + text + " other" * after) for k, text in items for before in range(9) for after in (0, 5)]
+    found = templates.contaminated(spark.createDataFrame([*rows, (None, items[4][1]), (-1, None)], "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    want = [(100 * k + before, k, before + 1, before + k) for k, _ in items for before in range(9) for _ in (0, 5)]
+    got = [(r.doc_id, r.item_id, r.first_word, r.last_word) for r in found.collect() if r.share == 1]
+    assert sorted(r for r in got if r[0]) == sorted(want) and [r for r in got if not r[0]] == [(None, 5, 1, 5)]
+
+
+def test_only_windows_beside_a_shared_block_are_read(spark):
+    size = templates._block(templates.WINDOW)
+    assert all(2 * templates._block(k) - 1 <= k for k in range(1, templates.WINDOW + 1)) and size == 4
+    known = templates._item_windows(spark.createDataFrame([(1, " ".join(f"word{k}" for k in range(9)))], "item_id long, text string"), "item_id", "text")
+    assert {len(r.blocks) for r in known.collect()} == {size}
+
+
 def test_names_that_open_sentences_and_case_may_change(spark):
     # Invented items and texts.
     items = [(1, "Tom has 5 apples. Anna has 3 pears. How many do they have?"), (2, "Explain why Peter left the old house near Straße 12 before 7 o'clock"), (3, "What is the capital")]

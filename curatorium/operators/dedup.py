@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import itertools
 import random
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ from ..sources.catalog import NS_FILE
 HASHABLE_EXTENSIONS = "jpg|jpeg|tif|png|gif"
 # Marker found in the text of derivative works, and the gallery tag.
 DERIVATIVE_MARKERS = ("{{Derivative versions", "<gallery")
+# Marks the comments of edits that tag duplicates.
+DUPLICATE_MARKER = "dup-hash-tag"
 CHECK_CATEGORIES = ("[[Category:Files_needing_duplicate_check]]", "[[Category:Files needing duplicate check]]")
 
 
@@ -324,6 +328,17 @@ def exclude_linked(groups: DataFrame, wiki_page: DataFrame, page_text: DataFrame
             .join(dropped_marked, ["phash", "page_title"], "left_anti"))
 
 
+def marked_history(revision: DataFrame, markers: Iterable[str]) -> DataFrame:
+    """``(rev_page, rev_comment, rev_id)``: the pages and comments of revisions that hold one of ``markers``.
+
+    All other revisions become one row without page and comment. The highest ``rev_id`` is kept, so this
+    short table can stand for ``revision`` where processed pages are left out and new ids are given.
+    """
+    marked = reduce(or_, (F.col("rev_comment").contains(marker) for marker in markers))
+    return (revision.groupBy(F.when(marked, F.col("rev_page")).alias("rev_page"), F.when(marked, F.col("rev_comment")).alias("rev_comment"))
+            .agg(F.max("rev_id").alias("rev_id")))
+
+
 def exclude_processed(pages: DataFrame, revision: DataFrame, marker: str, key: str = "page_id") -> DataFrame:
     """Pages with no past revision comment containing ``marker``, reverted edits included."""
     touched = (revision.where(F.col("rev_comment").contains(marker))
@@ -339,7 +354,7 @@ def strip_check_categories(text):
 
 
 def duplicate_tag_plan(kept: DataFrame, wiki_page: DataFrame, page_text: DataFrame, revision: DataFrame,
-                       marker: str = "dup-hash-tag",
+                       marker: str = DUPLICATE_MARKER,
                        category: str = "Exact_duplicates_by_hash") -> DataFrame:
     """``(page_id, new_text, comment)``: tag each kept member with the duplicates category."""
     tag = "[[Category:" + category
@@ -361,7 +376,7 @@ def tag_duplicates(image: DataFrame, wiki_page: DataFrame, page_text: DataFrame,
 
 
 def blocked_duplicate_tag_plan(labelled: DataFrame, wiki_page: DataFrame, page_text: DataFrame,
-                               revision: DataFrame, marker: str = "dup-hash-tag",
+                               revision: DataFrame, marker: str = DUPLICATE_MARKER,
                                category: str = "Duplicates_within_block") -> DataFrame:
     """``(page_id, new_text, comment)``: tag each labelled block member with kind and hash."""
     tag = "[[Category:" + category

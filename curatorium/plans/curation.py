@@ -40,7 +40,7 @@ def exclude_processed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def written_plan(plan: DataFrame, name: str) -> DataFrame:
-    """An edit plan as a table in the shared work folder, which can be applied later."""
+    """An edit plan, or a table that several plans read, in the shared work folder."""
     path = f"{work_path(plan.sparkSession, name)}/plan"
     plan.write.parquet(path)
     return plan.sparkSession.read.schema(plan.schema).parquet(path)
@@ -48,12 +48,12 @@ def written_plan(plan: DataFrame, name: str) -> DataFrame:
 
 def relicense_edit_plan(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalog(spark, base)
-    return written_plan(_relicense_plan(spark, cat, cat.page_text), "relicense")
+    return written_plan(_relicense_plan(spark, cat, cat.page_text, cat.revision), "relicense")
 
 
-def _relicense_plan(spark: SparkSession, cat: Catalog, page_text: DataFrame) -> DataFrame:
+def _relicense_plan(spark: SparkSession, cat: Catalog, page_text: DataFrame, revision: DataFrame) -> DataFrame:
     matched = curate.match_licence_rules(cat.categorylinks, page_text)
-    todo = _exclude_processed(matched, cat.revision, RELICENSE_MARKER)
+    todo = _exclude_processed(matched, revision, RELICENSE_MARKER)
     resolved = curate.resolve_redirects(curate.rules_frame(spark), cat.wiki_page, cat.page_text)
     pages = todo.select("page_id", "priority").join(page_text.select("page_id", "text"), "page_id")
     return curate.relicense(pages, resolved, marker=RELICENSE_MARKER)
@@ -63,7 +63,7 @@ def _relicensed(spark: SparkSession, base: str) -> snapshots.PageTexts:
     """A store of the folder's page texts with the relicensing plan applied."""
     cat = Catalog(spark, base)
     texts = snapshots.create(cat.page_text, work_path(spark, "page-texts"))
-    return texts.apply(_relicense_plan(spark, cat, cat.page_text), cat.revision, RUN_TIME, RELICENSE_USER)
+    return texts.apply(_relicense_plan(spark, cat, cat.page_text, cat.revision), cat.revision, RUN_TIME, RELICENSE_USER)
 
 
 def apply_edits(spark: SparkSession, base: str) -> DataFrame:
@@ -86,15 +86,17 @@ def curation_run(spark: SparkSession, base: str, out: str | None = None) -> Data
     """
     cat = Catalog(spark, base)
     texts = snapshots.create(cat.page_text, out or work_path(spark, "page-texts"))
-    plans = (("relicense_edit_plan", lambda pages: _relicense_plan(spark, cat, pages)),
+    # The long edit history is read once for all plans and edits.
+    history = written_plan(dedup.marked_history(cat.revision, (RELICENSE_MARKER, dedup.DUPLICATE_MARKER)), "history")
+    plans = (("relicense_edit_plan", lambda pages: _relicense_plan(spark, cat, pages, history)),
              ("sync_variant_categories", lambda pages: _sync_plan(cat, pages)),
              ("deduce_categories", lambda pages: curate.deduce_categories(cat.wiki_page, pages)[0].select(
                  "page_id", "new_text", F.concat(F.lit("Add deduced category "), "category").alias("comment"))),
-             ("duplicate_tag_plan", lambda pages: dedup.tag_duplicates(cat.image, cat.wiki_page, pages, cat.revision)))
+             ("duplicate_tag_plan", lambda pages: dedup.tag_duplicates(cat.image, cat.wiki_page, pages, history)))
     for _, plan in plans:
         pages = texts.read()
         edits = plan(pages).join(pages.where("text IS NOT NULL").select("page_id"), "page_id", "left_semi")
-        texts = texts.apply(edits, cat.revision, RUN_TIME, CURATION_USER)
+        texts = texts.apply(edits, history, RUN_TIME, CURATION_USER)
     names = F.array(*(F.lit(name) for name, _ in plans))
     edited = (texts.revisions().groupBy(F.col("rev_page").alias("page_id")).agg(F.array_sort(F.collect_set("version")).alias("versions"))
               .select("page_id", F.transform("versions", lambda v: F.get(names, v - 1)).alias("plans")))

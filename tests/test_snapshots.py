@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import table_df
-from curatorium.operators import snapshots
+from curatorium.operators import dedup, snapshots
 from curatorium.plans import curation
 
 T0 = dt.datetime(2020, 1, 1)
@@ -65,6 +65,19 @@ def test_a_page_keeps_the_edits_of_all_plans(spark, catalog):
         3: ("copy [[Category:A]] [[Category:B]] [[Category:C]]" + tag, [plans[3]])}
 
 
+def test_a_short_history_stands_for_all_revisions(spark):
+    rows = [(1, 1, T0, "u", "by first-run", False), (2, 1, T0, "u", "by first-run", False), (2, 2, T0, "u", "second-run, first-run", False),
+            *((k, 3, T0, "u", None if k % 2 else "typo", False) for k in range(3, 90)), (4, 4, T0, "u", "second-run", False), (90, None, T0, "u", "first-run", False)]
+    revision = table_df(spark, "revision", rows)
+    history = dedup.marked_history(revision, ("first-run", "second-run"))
+    assert history.count() == 5 and history.agg(F.max("rev_id")).first()[0] == 90
+    pages = spark.createDataFrame([(k,) for k in (1, 2, 3, 4, 4, None)], "page_id long")
+    for marker in ("first-run", "second-run"):
+        left = [sorted(str(r.page_id) for r in dedup.exclude_processed(pages, past, marker).collect()) for past in (revision, history)]
+        assert left[0] == left[1]
+    assert dedup.marked_history(revision.limit(0), ("first-run",)).count() == 0
+
+
 def test_relicensing_gives_the_same_revisions_again_and_then_none(spark, catalog, tmp_path):
     first, again = ([tuple(r) for r in curation.relicense_revisions(spark, catalog).collect()] for _ in range(2))
     assert first == again and [(r[1], r[3]) for r in first] == [(1, "RelicenseBot")] and first[0][0] > 9
